@@ -1,0 +1,28 @@
+-- Daily revenue, distinct impressions and calendar attributes per device type,
+-- computed the direct way: materialise the impression x identity x session join.
+WITH joined AS (
+    SELECT strftime(timezone('UTC', a."timestamp"), '%Y-%m-%d') AS date,
+           q.device_type,
+           a.net_value,
+           a.ad_impression_id
+    FROM ad_log a
+    LEFT JOIN ir_df i ON a.user_id = i.user_id
+    LEFT JOIN qoe_df q ON a.user_id = q.user_id
+), grouped AS (
+    SELECT date, device_type,
+           sum(net_value) AS revenue,
+           count(DISTINCT ad_impression_id) AS impressions
+    FROM joined
+    GROUP BY date, device_type
+)
+SELECT date, device_type, revenue, impressions,
+       CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS dayofweek,
+       CAST(weekofyear(d) AS INTEGER) AS weekofyear,
+       CASE WHEN month(d) IN (12, 1, 2) THEN 'Winter'
+            WHEN month(d) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(d) IN (6, 7, 8) THEN 'Summer'
+            WHEN month(d) IN (9, 10, 11) THEN 'Fall' END AS season
+FROM (SELECT *, CAST(date AS DATE) AS d FROM grouped)
