@@ -131,3 +131,24 @@ def model_leaderboard(spark: SparkSession, location: str) -> DataFrame:
 def rolling_origin_backtest(spark: SparkSession, location: str) -> DataFrame:
     """Trend-model errors from six successive origins per series, 6 steps ahead."""
     return evaluate.rolling_origin_backtest(revenue_series(spark, location), KEYS)
+
+
+def forecast_with_model(spark: SparkSession, location: str, model=None) -> DataFrame:
+    """A caller's model run over every monthly series; by default the numpy drift model."""
+    from revcast.operators.custom_models import DriftModel, forecast_with
+
+    return forecast_with(revenue_series(spark, location), KEYS, model or DriftModel())
+
+
+def fit_holt_winters(spark: SparkSession, location: str) -> DataFrame:
+    """Additive Holt-Winters fitted to every monthly series, 12 steps at three levels."""
+    from revcast.operators.custom_models import HoltWinters, forecast_with
+
+    return forecast_with(revenue_series(spark, location), KEYS, HoltWinters(12))
+
+
+def forecast_foundation_model(spark: SparkSession, location: str) -> DataFrame:
+    """Every monthly series forecast by the pretrained network, not fitted to the data."""
+    from revcast.operators.custom_models import FoundationModel, forecast_with
+
+    return forecast_with(revenue_series(spark, location), KEYS, FoundationModel())

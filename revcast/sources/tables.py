@@ -71,14 +71,23 @@ def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
     root = _schema_location(spark, schema)
     if not table_exists(spark, name):
         folder = f"{root}/{table.lower()}"
-        columns = ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields
+        # Partitions already in the folder (from earlier sessions) are kept.
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_by)
+            .parquet(folder)
         )
+        data = [f for f in df.schema.fields if f.name not in partition_by]
+        parts = [df.schema[c] for c in partition_by]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "
             f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{folder}'"
         )
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
+        return
     ordered = [c for c in spark.table(name).columns]
     (
         df.select(*ordered)
