@@ -107,7 +107,8 @@ def model_leaderboard(
         ),
         "left",
     ).select(*[F.col(f"e.{k}").alias(k) for k in keys], F.col("e.model").alias("model"), "s.smape")
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("smape"), F.asc("model"))
+    # Scores equal to 9 decimals (such as a model and its fallback) count as ties.
+    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(F.round("smape", 9)), F.asc("model"))
     return scored.withColumn("rank", F.row_number().over(order).cast("int"))
 
 

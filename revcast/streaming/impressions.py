@@ -38,7 +38,12 @@ def impression_stream(
     return reader.parquet(folder)
 
 
-def _run(stream_writer, checkpoint: str, trigger_once: bool) -> None:
+def _run(spark: SparkSession, stream_writer, checkpoint: str, trigger_once: bool, table: str) -> None:
+    """Start the query; with ``trigger_once`` wait for it and refresh ``table``.
+
+    ``foreachBatch`` writes through a copy of the session, so this session
+    drops its cached view of the table once the query has finished.
+    """
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     query = writer.start()
@@ -46,6 +51,8 @@ def _run(stream_writer, checkpoint: str, trigger_once: bool) -> None:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
 
 
 def daily_revenue_stream(
@@ -62,7 +69,7 @@ def daily_revenue_stream(
         F.sum("net_value").alias("revenue"), F.count(F.lit(1)).alias("records")
     )
     writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
-    _run(writer, checkpoint or new_checkpoint_path(spark, "stream-daily-revenue"), trigger_once)
+    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-daily-revenue"), trigger_once, table)
     return spark.table(table)
 
 
@@ -84,7 +91,7 @@ def approx_impressions_stream(
         .agg(F.approx_count_distinct("ad_impression_id", rsd).alias("impressions"))
     )
     writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
-    _run(writer, checkpoint or new_checkpoint_path(spark, "stream-approx-impressions"), trigger_once)
+    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-approx-impressions"), trigger_once, table)
     return spark.table(table)
 
 
@@ -114,7 +121,7 @@ def dedup_stream(
         write_partitions(batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id")), table, ["batch_id"])
 
     writer = unique.writeStream.outputMode("append").foreachBatch(land)
-    _run(writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once)
+    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once, table)
     return spark.table(table).select(*columns)
 
 
@@ -171,7 +178,7 @@ def forecast_features_stream(
         write_table(spark.read.parquet(current), table)
 
     writer = stream.writeStream.foreachBatch(merge)
-    _run(writer, cp, trigger_once)
+    _run(spark, writer, cp, trigger_once, table)
     return spark.table(table)
 
 
