@@ -32,7 +32,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def date_key(ts: Column | str) -> Column:
     """UTC date of a timestamp as a ``yyyy-MM-dd`` string; NULL for NULL."""
-    return F.date_format(utc_date(ts), "yyyy-MM-dd")
+    return utc_date(ts).cast("string")
 
 
 def as_date(value: Column | str) -> Column:

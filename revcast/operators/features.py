@@ -83,46 +83,33 @@ def impression_pairs(impressions: DataFrame) -> DataFrame:
 
 
 def device_day_totals(impressions: DataFrame, identities: DataFrame, sessions: DataFrame) -> DataFrame:
-    """``date, device_type, revenue, impressions`` over the joined rows, exactly."""
+    """``date, device_type, revenue, impressions`` over the joined rows, exactly.
+
+    Rows of an impression id seen under one (user, date) only are reduced
+    to a per-(user, date) count; an id seen under several keeps the id as
+    ``shared_id`` and is counted with an exact distinct count per
+    (date, device_type).  Both kinds flow through a single aggregation, so
+    the impression table is read and shuffled once.
+    """
     fanout = user_fanout(identities, sessions)
     pairs = impression_pairs(impressions)
     single = (F.col("pairs") == 1) & F.col("ad_impression_id").isNotNull()
-
-    per_user_day = pairs.groupBy("user_id", "date").agg(
+    shared = (F.col("pairs") > 1) & F.col("ad_impression_id").isNotNull()
+    per_user_day = pairs.groupBy(
+        "user_id", "date", F.when(shared, F.col("ad_impression_id")).alias("shared_id")
+    ).agg(
         F.sum("net_value").alias("net_value"),
         F.count(F.when(single, F.lit(1))).alias("single_ids"),
     )
-    totals = (
+    return (
         per_user_day.join(fanout, "user_id", "left")
         .groupBy("date", "device_type")
         .agg(
             F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue"),
-            F.sum("single_ids").alias("single_ids"),
+            (F.sum("single_ids") + F.count_distinct("shared_id")).alias("impressions"),
         )
     )
 
-    shared = pairs.where(~single & F.col("ad_impression_id").isNotNull()).select(
-        "ad_impression_id", "user_id", "date"
-    )
-    shared_counts = (
-        shared.join(fanout.select("user_id", "device_type"), "user_id", "left")
-        .groupBy("date", "device_type")
-        .agg(F.count_distinct("ad_impression_id").alias("shared_ids"))
-        .withColumnsRenamed({"date": "s_date", "device_type": "s_device"})
-    )
-    joined = totals.join(
-        shared_counts,
-        totals["date"].eqNullSafe(shared_counts["s_date"])
-        & totals["device_type"].eqNullSafe(shared_counts["s_device"]),
-        "left",
-    )
-    return joined.select(
-        "date",
-        "device_type",
-        "revenue",
-        (F.col("single_ids") + F.coalesce("shared_ids", F.lit(0))).cast("bigint").alias("impressions"),
-    )
-
 
 def with_calendar(daily: DataFrame) -> DataFrame:
     """Calendar attributes derived from the ``date`` string of each row."""
