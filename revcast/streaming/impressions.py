@@ -154,8 +154,11 @@ def forecast_features_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*kept, date_key("timestamp").alias("date"), F.lit(batch_id).alias("batch_id"))
+        # Cluster by date so each date folder gets few files; adaptive
+        # execution still splits a date that is too large for one task.
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date", "batch_id")
             .parquet(landed)
