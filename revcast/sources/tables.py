@@ -69,15 +69,20 @@ def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
     spark = df.sparkSession
     schema, table = _split(name)
     root = _schema_location(spark, schema)
-    if not table_exists(spark, name):
-        folder = f"{root}/{table.lower()}"
-        # Partitions already in the folder (from earlier sessions) are kept.
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(folder)
-        )
+    exists = table_exists(spark, name)
+    folder = _table_location(spark, name) if exists else f"{root}/{table.lower()}"
+    if exists:
+        stored = spark.table(name).columns
+        df = df.select(*[c for c in stored if c not in partition_by], *partition_by)
+    # Partitions already in the folder (earlier runs or sessions) are kept;
+    # only the ones present in ``df`` are replaced.
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(folder)
+    )
+    if not exists:
         data = [f for f in df.schema.fields if f.name not in partition_by]
         parts = [df.schema[c] for c in partition_by]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
@@ -85,18 +90,15 @@ def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
             f"CREATE TABLE {name} ({columns}) USING parquet "
             f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{folder}'"
         )
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
-        return
-    ordered = [c for c in spark.table(name).columns]
-    (
-        df.select(*ordered)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
-    )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def _table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
 def register_external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Make existing files readable by ``name`` without copying them."""
     schema, _ = _split(name)
