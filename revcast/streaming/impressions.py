@@ -80,15 +80,21 @@ def approx_impressions_stream(
     table: str = f"{DEFAULT_SCHEMA}.stream_approx_impressions",
     files_per_batch: int | None = None,
     trigger_once: bool = True,
-    rsd: float = 0.01,
+    lg_config_k: int = 14,
 ) -> DataFrame:
-    """Approximate distinct impression ids per UTC day; repeated deliveries never add."""
+    """Approximate distinct impression ids per UTC day; repeated deliveries never add.
+
+    The state per day is a HyperLogLog sketch (exact for small days, about
+    0.8% standard error with ``lg_config_k`` 14), so state stays bounded by
+    the number of days however many impressions arrive.
+    """
     stream = impression_stream(spark, folder, files_per_batch=files_per_batch)
     daily = (
         stream.select(utc_date("timestamp").alias("date"), "ad_impression_id")
         .where(F.col("date").isNotNull())
         .groupBy("date")
-        .agg(F.approx_count_distinct("ad_impression_id", rsd).alias("impressions"))
+        .agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))
+        .select("date", F.hll_sketch_estimate("ids").alias("impressions"))
     )
     writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
     _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-approx-impressions"), trigger_once, table)
