@@ -15,7 +15,10 @@ own a large share of all rows.  Instead:
   appear under several users or dates; those go through an exact
   distinct count on their own.
 
-The only full-size shuffle is one exchange by impression id.
+The impression table is read once.  Its rows are combined per
+(impression id, user, date) before the first shuffle, so repeated copies
+never pile up in one task, and then counted per impression id; everything
+after that works on pre-aggregated rows.
 """
 
 from __future__ import annotations
@@ -68,17 +71,14 @@ def impression_pairs(impressions: DataFrame) -> DataFrame:
     """One row per (ad_impression_id, user_id, date) with its summed net value.
 
     ``pairs`` is the number of distinct (user_id, date) pairs of the id.  The
-    rows are hash-partitioned by impression id once, and both the grouping
-    and the per-id count reuse that partitioning.
+    grouping is partially aggregated before its shuffle, so repeated copies
+    of a row collapse on the map side however many there are; the per-id
+    count then runs over one row per distinct pair.
     """
     rows = impressions.select(
         "ad_impression_id", "user_id", date_key("timestamp").alias("date"), "net_value"
     )
-    by_pair = (
-        rows.repartition("ad_impression_id")
-        .groupBy("ad_impression_id", "user_id", "date")
-        .agg(F.sum("net_value").alias("net_value"))
-    )
+    by_pair = rows.groupBy("ad_impression_id", "user_id", "date").agg(F.sum("net_value").alias("net_value"))
     return by_pair.withColumn("pairs", F.count(F.lit(1)).over(Window.partitionBy("ad_impression_id")))
 
 
