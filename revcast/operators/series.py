@@ -46,26 +46,26 @@ def step_date(last: Column, step: Column, freq: str) -> Column:
 
 
 def fill_gaps(series: DataFrame, keys: list[str], freq: str) -> DataFrame:
-    """Every period from each key's first to its last, with value 0 where none is present."""
+    """Every period from each key's first to its last, with value 0 where none is present.
+
+    Each row expands to itself plus the empty periods before the next row of
+    its series (found with ``lead``), so the series is read in one pass.
+    Input has at most one row per key and period.
+    """
     _check_freq(freq)
-    spans = series.groupBy(*keys).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    nxt = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
     if freq == "month":
-        periods = F.transform(
-            F.sequence(F.trunc("first", "MM"), F.trunc("last", "MM"), F.expr("INTERVAL 1 MONTH")),
-            lambda d: F.last_day(d),
-        )
+        start = F.trunc("date", "MM")
+        stop = F.coalesce(F.add_months(F.trunc("next", "MM"), -1), start)
+        periods = F.transform(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")), lambda d: F.last_day(d))
     else:
-        periods = F.sequence(F.col("first"), F.col("last"), F.expr("INTERVAL 1 DAY"))
-    grid = spans.select(*keys, F.explode(periods).alias("date"))
-    g, s = grid.alias("g"), series.alias("s")
-    cond = F.col("g.date") == F.col("s.date")
-    for k in keys:
-        cond = cond & F.col(f"g.{k}").eqNullSafe(F.col(f"s.{k}"))
-    joined = g.join(s, cond, "left")
-    return joined.select(
-        *[F.col(f"g.{k}").alias(k) for k in keys],
-        F.col("g.date").alias("date"),
-        F.coalesce(F.col("s.value"), F.lit(0.0)).alias("value"),
+        stop = F.coalesce(F.date_sub("next", 1), F.col("date"))
+        periods = F.sequence(F.col("date"), stop, F.expr("INTERVAL 1 DAY"))
+    expanded = series.withColumn("next", nxt).select(*keys, "date", "value", F.explode(periods).alias("period"))
+    return expanded.select(
+        *keys,
+        F.col("period").alias("date"),
+        F.when(F.col("period") == F.col("date"), F.col("value")).otherwise(F.lit(0.0)).alias("value"),
     )
 
 

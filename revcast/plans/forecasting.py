@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revcast.operators import evaluate, forecast, series
 from revcast.plans.features import forecast_features
+from revcast.session import materialize
 
 KEYS = ["device_type"]
 
@@ -22,6 +23,11 @@ def revenue_series(
     return series.revenue_series(forecast_features(spark, location), list(keys), freq)
 
 
+def stored_series(spark: SparkSession, location: str, freq: str = "month") -> DataFrame:
+    """The device revenue series computed once and kept, for jobs that read it several times."""
+    return materialize(revenue_series(spark, location, freq=freq))
+
+
 def series_last_date(spark: SparkSession, location: str) -> DataFrame:
     """First date, last date (the forecast origin) and length of each monthly series."""
     return series.series_bounds(revenue_series(spark, location), KEYS)
@@ -84,7 +90,7 @@ def forecast_median(spark: SparkSession, location: str) -> DataFrame:
 
 def backtest(spark: SparkSession, location: str, model: str = "trend", holdout: bool = True) -> DataFrame:
     """Last 12 actuals of each series paired with a forecast made without them."""
-    return evaluate.backtest(revenue_series(spark, location), KEYS, model, 12, holdout)
+    return evaluate.backtest(stored_series(spark, location), KEYS, model, 12, holdout)
 
 
 def backtest_metrics(spark: SparkSession, location: str, model: str = "trend") -> DataFrame:
@@ -125,12 +131,12 @@ def metric_smape(spark: SparkSession, location: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, location: str) -> DataFrame:
     """All four models backtested on every series, ranked by ascending sMAPE."""
-    return evaluate.model_leaderboard(revenue_series(spark, location), KEYS)
+    return evaluate.model_leaderboard(stored_series(spark, location), KEYS)
 
 
 def rolling_origin_backtest(spark: SparkSession, location: str) -> DataFrame:
     """Trend-model errors from six successive origins per series, 6 steps ahead."""
-    return evaluate.rolling_origin_backtest(revenue_series(spark, location), KEYS)
+    return evaluate.rolling_origin_backtest(stored_series(spark, location), KEYS)
 
 
 def forecast_with_model(spark: SparkSession, location: str, model=None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revcast.operators import scoring
 from revcast.operators import series as ser
 from revcast.plans.features import forecast_features
+from revcast.session import materialize
 
 KEYS = ["device_type"]
 MODEL_NAME = "daily_revenue_trend"
@@ -18,13 +19,13 @@ def _lines(features: DataFrame, model_name: str | None = None) -> DataFrame:
 
 def batch_score_features(spark: SparkSession, location: str) -> DataFrame:
     """Every feature row with ``predictions`` from its device's fitted daily trend line."""
-    features = forecast_features(spark, location)
+    features = materialize(forecast_features(spark, location))
     return scoring.score_rows(features, _lines(features), KEYS)
 
 
 def sql_score_features(spark: SparkSession, location: str, view: str = "forecast_features") -> DataFrame:
     """The same scores through SQL: ``predict_revenue('<model>', struct(*))`` cast to FLOAT."""
-    features = forecast_features(spark, location)
+    features = materialize(forecast_features(spark, location))
     scoring.register_predict_function(spark, _lines(features, MODEL_NAME))
     features.createOrReplaceTempView(view)
     return spark.sql(
