@@ -47,6 +47,14 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
+    publish_folder(spark, name, folder, partition_by)
+    return folder
+
+
+def publish_folder(spark: SparkSession, name: str, folder: str, partition_by: list[str] | None = None) -> None:
+    """Point table ``name`` at a folder of Parquet files already written, in one catalog step."""
+    schema, _ = _split(name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
         if partition_by:
@@ -57,7 +65,6 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         spark.sql(f"CREATE TABLE {name} USING parquet {parts} LOCATION '{folder}'")
         if partition_by:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return folder
 
 
 def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:

@@ -25,6 +25,7 @@ from revcast.functions.dates import date_key, utc_date
 from revcast.operators import features as feat
 from revcast.session import DEFAULT_SCHEMA, new_checkpoint_path
 from revcast.sources import read_sources, write_partitions, write_table
+from revcast.sources.tables import publish_folder
 from revcast.sources.schemas import AD_LOG_SCHEMA
 
 
@@ -143,10 +144,9 @@ def forecast_features_stream(
 ) -> DataFrame:
     """Keep the feature table current while impressions stream in.
 
-    Each micro-batch is stored under the checkpoint folder, partitioned by
-    date and batch id (a replayed batch overwrites its own partitions).  The
-    dates the batch touches are then recomputed from every stored row of
-    those dates, joined to the static identity and session tables, and merged
+    Each micro-batch is stored under the checkpoint folder in its own folder,
+    sorted by date (a replayed batch overwrites its folder).  The dates the
+    batch touches are then recomputed from every stored row of those dates, joined to the static identity and session tables, and merged
     into the previous batch's feature snapshot by replacing the rows of those
     dates.  The snapshot of each batch is kept under the checkpoint and
     published to ``table`` atomically.  Late rows just reopen their date;
@@ -159,16 +159,10 @@ def forecast_features_stream(
     kept = ["ad_impression_id", "user_id", "net_value", "timestamp"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*kept, date_key("timestamp").alias("date"), F.lit(batch_id).alias("batch_id"))
-        # Cluster by date so each date folder gets few files; adaptive
-        # execution still splits a date that is too large for one task.
-        (
-            rows.hint("rebalance", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date", "batch_id")
-            .parquet(landed)
-        )
+        rows = batch.select(*kept, date_key("timestamp").alias("date"))
+        # Sorted by date so later reads of a few dates skip other row groups
+        # by their statistics; a replayed batch overwrites its own folder.
+        rows.sortWithinPartitions("date").write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
         # One row per distinct day touched by this batch: bounded by the calendar.
         days = [r["date"] for r in rows.select("date").distinct().collect()]
         if not days:
@@ -184,7 +178,7 @@ def forecast_features_stream(
             fresh = previous.where(~F.coalesce(touched, F.lit(False))).unionByName(fresh)
         current = f"{snapshots}/batch={batch_id}"
         fresh.write.mode("overwrite").parquet(current)
-        write_table(spark.read.parquet(current), table)
+        publish_folder(spark, table, current)
 
     writer = stream.writeStream.foreachBatch(merge)
     _run(spark, writer, cp, trigger_once, table)
