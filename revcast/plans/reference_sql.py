@@ -139,6 +139,7 @@ FROM ({FORECAST_FEATURES_SQL})"""
 QUARANTINE_INVALID_FEATURES_SQL = f"""SELECT *, 'valid_date' AS failed_rule
 FROM ({FORECAST_FEATURES_SQL}) WHERE NOT {_VALID}"""
 REFRESH_FEATURE_TABLES_SQL = FORECAST_FEATURES_SQL
+STREAM_FORECAST_FEATURES_SQL = FORECAST_FEATURES_SQL
 RESUME_FEATURE_REFRESH_SQL = f"""SELECT 'time_features' AS table_name, count(DISTINCT "timestamp") + max(CASE WHEN "timestamp" IS NULL THEN 1 ELSE 0 END) AS row_count FROM ad_log
 UNION ALL
 SELECT 'forecast_features', count(*) FROM ({FORECAST_FEATURES_SQL})"""

@@ -17,6 +17,8 @@ what is available and stops, which is how the jobs are run as batch catch-up.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -132,6 +134,38 @@ def dedup_stream(
     return spark.table(table).select(*columns)
 
 
+def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
+    """The state written by the latest batch before ``batch_id``, if any."""
+    if batch_id == 0:
+        return None
+    previous = _read_if_present(spark, f"{snapshots}/batch={batch_id - 1}")
+    if previous is not None:
+        return previous
+    every = _read_if_present(spark, snapshots)
+    if every is None:
+        return None
+    earlier = [r[0] for r in every.where(F.col("batch") < batch_id).agg(F.max("batch")).collect() if r[0] is not None]
+    return spark.read.parquet(f"{snapshots}/batch={earlier[0]}") if earlier else None
+
+
+def _add_by_day_and_device(previous: DataFrame | None, delta: DataFrame, columns: list[str]) -> DataFrame:
+    """Per (date, device_type) sums of ``columns`` over the previous state and a batch's delta."""
+    if previous is None:
+        return delta
+    both = previous.unionByName(delta)
+    return both.groupBy("date", "device_type").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def _state_sink(spark: SparkSession, snapshots: str, state_table: str, delta_of, columns: list[str]):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged = _add_by_day_and_device(_previous_snapshot(spark, snapshots, batch_id), delta_of(batch), columns)
+        path = f"{snapshots}/batch={batch_id}"
+        merged.write.mode("overwrite").parquet(path)
+        publish_folder(spark, state_table, path)
+
+    return merge
+
+
 def forecast_features_stream(
     spark: SparkSession,
     folder: str,
@@ -144,47 +178,100 @@ def forecast_features_stream(
 ) -> DataFrame:
     """Keep the feature table current while impressions stream in.
 
-    Each micro-batch is stored under the checkpoint folder in its own folder,
-    sorted by date (a replayed batch overwrites its folder).  The dates the
-    batch touches are then recomputed from every stored row of those dates, joined to the static identity and session tables, and merged
-    into the previous batch's feature snapshot by replacing the rows of those
-    dates.  The snapshot of each batch is kept under the checkpoint and
-    published to ``table`` atomically.  Late rows just reopen their date;
-    nothing is dropped for lateness.
+    Two streaming queries read the impression files, both joined to each
+    user's static device fan-out (identity rows x sessions per device):
+
+    * revenue: each micro-batch sums ``net_value x copies`` per
+      (date, device_type) and adds it to the previous batch's totals;
+    * impressions: (impression id, date, device_type) triples are
+      de-duplicated in the RocksDB state store, so each triple seen for the
+      first time adds 1 to its (date, device_type).
+
+    Per-batch work is proportional to the batch, not to the history.  Each
+    batch writes a new snapshot of its small state table under the
+    checkpoint folder (a replayed batch rewrites its own snapshot from the
+    previous one, so nothing is counted twice) and points a catalog table at
+    it.  ``table`` is a view joining the two state tables and adding the
+    calendar columns.  Late rows add to their own date; nothing is dropped.
     """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     cp = checkpoint or new_checkpoint_path(spark, "stream-forecast-features")
-    landed = f"{cp}/impressions"
-    snapshots = f"{cp}/features"
+    schema = table.rsplit(".", 1)[0]
+    tag = hashlib.md5(cp.encode()).hexdigest()[:12]
+    revenue_state = f"{schema}.stream_revenue_state_{tag}"
+    impression_state = f"{schema}.stream_impression_state_{tag}"
+
+    fanout = feat.user_fanout(identities, sessions)
     stream = impression_stream(spark, folder, files_per_batch=files_per_batch)
-    kept = ["ad_impression_id", "user_id", "net_value", "timestamp"]
+    dated = stream.select("ad_impression_id", "user_id", date_key("timestamp").alias("date"), "net_value")
+    joined = dated.join(fanout, "user_id", "left")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*kept, date_key("timestamp").alias("date"))
-        # Sorted by date so later reads of a few dates skip other row groups
-        # by their statistics; a replayed batch overwrites its own folder.
-        rows.sortWithinPartitions("date").write.mode("overwrite").parquet(f"{landed}/batch_id={batch_id}")
-        # One row per distinct day touched by this batch: bounded by the calendar.
-        days = [r["date"] for r in rows.select("date").distinct().collect()]
-        if not days:
-            return
-        real_days = [d for d in days if d is not None]
-        touched = F.col("date").isin(real_days) if real_days else F.lit(False)
-        if len(real_days) < len(days):
-            touched = touched | F.col("date").isNull()
-        history = spark.read.parquet(landed).where(touched).select(*kept)
-        fresh = feat.forecast_features(history, identities, sessions)
-        previous = _read_if_present(spark, f"{snapshots}/batch={batch_id - 1}")
-        if previous is not None:
-            fresh = previous.where(~F.coalesce(touched, F.lit(False))).unionByName(fresh)
-        current = f"{snapshots}/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(current)
-        publish_folder(spark, table, current)
-
-    writer = stream.writeStream.foreachBatch(merge)
-    _run(spark, writer, cp, trigger_once, table)
+    revenue_rows = joined.select(
+        "date", "device_type", (F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("value")
+    )
+
+    def revenue_delta(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("date", "device_type").agg(
+            F.sum("value").alias("revenue"), F.count("value").alias("valued"), F.count(F.lit(1)).alias("rows")
+        )
+
+    triples = (
+        joined.where(F.col("ad_impression_id").isNotNull())
+        .select("ad_impression_id", "date", "device_type")
+        .dropDuplicates(["ad_impression_id", "date", "device_type"])
+    )
+
+    def impression_delta(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("date", "device_type").agg(F.count(F.lit(1)).alias("impressions"))
+
+
+    _run(
+        spark,
+        revenue_rows.writeStream.foreachBatch(
+            _state_sink(spark, f"{cp}/revenue-state", revenue_state, revenue_delta, ["revenue", "valued", "rows"])
+        ),
+        f"{cp}/revenue",
+        trigger_once,
+        revenue_state,
+    )
+    _run(
+        spark,
+        triples.writeStream.foreachBatch(
+            _state_sink(spark, f"{cp}/impression-state", impression_state, impression_delta, ["impressions"])
+        ),
+        f"{cp}/impressions",
+        trigger_once,
+        impression_state,
+    )
+    if spark.catalog.tableExists(revenue_state) and not spark.catalog.tableExists(impression_state):
+        empty = spark.createDataFrame([], "date string, device_type string, impressions bigint")
+        path = f"{cp}/impression-state/empty"
+        empty.write.mode("overwrite").parquet(path)
+        publish_folder(spark, impression_state, path)
+    if spark.catalog.tableExists(revenue_state):
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_feature_view_sql(revenue_state, impression_state)}")
     return spark.table(table)
 
 
+def _feature_view_sql(revenue_state: str, impression_state: str) -> str:
+    d = "to_date(r.date)"
+    return f"""
+SELECT r.date, r.device_type,
+       CASE WHEN r.valued > 0 THEN r.revenue END AS revenue,
+       CAST(coalesce(i.impressions, 0) AS BIGINT) AS impressions,
+       year({d}) AS year, month({d}) AS month, dayofmonth({d}) AS day,
+       dayofweek({d}) AS dayofweek, weekofyear({d}) AS weekofyear,
+       CASE WHEN month({d}) IN (12, 1, 2) THEN 'Winter'
+            WHEN month({d}) IN (3, 4, 5) THEN 'Spring'
+            WHEN month({d}) IN (6, 7, 8) THEN 'Summer'
+            WHEN month({d}) IN (9, 10, 11) THEN 'Fall' END AS season
+FROM {revenue_state} r
+LEFT JOIN {impression_state} i ON r.date <=> i.date AND r.device_type <=> i.device_type"""
+
+
 def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -102,3 +102,16 @@ def test_approx_device_counts_within_bound(spark, data_dir):
     # Keys with NULL parts do not match in an ordinary join; compare counts separately.
     assert approx.count() == exact.count()
     assert not [r for r in bad if r.date is not None and r.device_type is not None]
+
+
+def test_streamed_features_restart_after_more_files(spark, sources, folder):
+    ad, ir, qoe = sources["ad_log"], sources["ir_df"], sources["qoe_df"]
+    first = ad.limit(700)
+    arriving_files(spark, first, folder, 2)
+    cp = new_checkpoint_path(spark, "test-features-restart")
+    streams.forecast_features_stream(spark, folder, ir, qoe, cp, table="t_stream.features2", files_per_batch=1)
+    arriving_files(spark, ad.exceptAll(first), folder, 2, start=2)
+    got = streams.forecast_features_stream(spark, folder, ir, qoe, cp, table="t_stream.features2", files_per_batch=1)
+    written = spark.read.parquet(*[f"{folder}/{n}" for n in os.listdir(folder) if n.endswith(".parquet")])
+    assert written.count() == ad.count()
+    assert_same_rows(rows_of_spark(got), rows_of_spark(feat.forecast_features(written, ir, qoe)))
