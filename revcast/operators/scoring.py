@@ -23,6 +23,8 @@ from pyspark.sql.functions import pandas_udf, udtf
 from revcast.functions.dates import as_date
 
 LINE_COLUMNS = ["first_date", "a", "b"]
+# Stands for a NULL device inside pandas joins, where NULL keys never match.
+_NULL_KEY = "\u0000null"
 
 
 def trend_lines(series: DataFrame, keys: list[str], model_name: str | None = None) -> DataFrame:
@@ -71,26 +73,23 @@ def register_predict_function(
     count = lines.count()
     if count > max_series:
         raise ValueError(f"{count} series exceed the {max_series} that SQL scoring broadcasts")
-    table = {
-        (r["model_name"], r["device_type"]): (pd.Timestamp(r["first_date"]), r["a"], r["b"])
-        for r in lines.select("model_name", "device_type", *LINE_COLUMNS).collect()
-    }
-    shared = spark.sparkContext.broadcast(table)
+    params = lines.select("model_name", "device_type", *LINE_COLUMNS).toPandas()
+    params["first_date"] = pd.to_datetime(params["first_date"])
+    params["device_type"] = params["device_type"].fillna(_NULL_KEY)
+    shared = spark.sparkContext.broadcast(params)
 
     @pandas_udf("double")
     def predict(model_name: pd.Series, row: pd.DataFrame) -> pd.Series:
-        params = shared.value
-        dates = pd.to_datetime(row["date"], format="%Y-%m-%d", errors="coerce")
-        out = []
-        for model, device, day in zip(model_name, row["device_type"], dates):
-            key = (model, None if device is None or (isinstance(device, float) and pd.isna(device)) else device)
-            hit = params.get(key)
-            if hit is None or pd.isna(day):
-                out.append(None)
-                continue
-            first, a, b = hit
-            out.append(a + b * ((day - first).days + 1))
-        return pd.Series(out, dtype="float64")
+        rows = pd.DataFrame(
+            {
+                "model_name": model_name.to_numpy(),
+                "device_type": row["device_type"].fillna(_NULL_KEY).to_numpy(),
+                "day": pd.to_datetime(row["date"], format="%Y-%m-%d", errors="coerce").to_numpy(),
+            }
+        )
+        hit = rows.merge(shared.value, on=["model_name", "device_type"], how="left")
+        t = (hit["day"] - hit["first_date"]).dt.days + 1
+        return (hit["a"] + hit["b"] * t).astype("float64")
 
     spark.udf.register(name, predict)
 
