@@ -57,3 +57,15 @@ def approx_quantiles(
     return agg.where(F.col("n") > 0).select(
         group_by, "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]
     )
+
+
+def daily_by_column(impressions: DataFrame, column: str) -> DataFrame:
+    """``date, <column>, revenue, impressions`` per UTC day and value of an impression column.
+
+    The exact distinct count runs as Spark's two-level aggregation (by
+    group and impression id, then by group), both partially aggregated
+    before their shuffles.
+    """
+    return impressions.groupBy(date_key("timestamp").alias("date"), column).agg(
+        F.sum("net_value").alias("revenue"), F.count_distinct("ad_impression_id").alias("impressions")
+    )

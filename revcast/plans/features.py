@@ -139,3 +139,20 @@ def approx_net_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of net value per stored ad type."""
     ad = read_source(spark, location, "ad_log")
     return aggregates.approx_quantiles(ad, "ad_type", "net_value")
+
+
+def source_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of the impression table passing and failing each source check, in one pass."""
+    from revcast.operators import quality
+
+    return quality.rule_counts(read_source(spark, location, "ad_log"), quality.IMPRESSION_RULES)
+
+
+def revenue_by_ad_type(spark: SparkSession, location: str) -> DataFrame:
+    """Daily revenue and distinct impressions per ad type as stored, from impressions alone.
+
+    No identity or session join: placement is an attribute of the impression,
+    so revenue is not multiplied by sessions.  NULL date and NULL ad type are
+    groups of their own.
+    """
+    return aggregates.daily_by_column(read_source(spark, location, "ad_log"), "ad_type")

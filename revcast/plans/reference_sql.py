@@ -144,6 +144,24 @@ RESUME_FEATURE_REFRESH_SQL = f"""SELECT 'time_features' AS table_name, count(DIS
 UNION ALL
 SELECT 'forecast_features', count(*) FROM ({FORECAST_FEATURES_SQL})"""
 
+SOURCE_QUALITY_REPORT_SQL = """SELECT rule, passed, total - passed AS failed FROM (
+    SELECT 'known_user' AS rule, 1 AS o,
+           count_if(coalesce(user_id IS NOT NULL AND user_id <> '00000000-0000-0000-0000-000000000000', false)) AS passed,
+           count(*) AS total FROM ad_log
+    UNION ALL SELECT 'timestamp_in_span', 2,
+           count_if(coalesce("timestamp" >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-01-01 00:00:00+00', false)),
+           count(*) FROM ad_log
+    UNION ALL SELECT 'positive_value', 3, count_if(coalesce(net_value > 0, false)), count(*) FROM ad_log
+    UNION ALL SELECT 'completion_in_range', 4,
+           count_if(coalesce(completion_rate IS NULL OR completion_rate BETWEEN 0 AND 1, false)), count(*) FROM ad_log
+    UNION ALL SELECT 'known_ad_type', 5,
+           count_if(coalesce(ad_type IN ('pre-roll', 'mid-roll', 'post-roll', 'banner'), false)), count(*) FROM ad_log
+)"""
+
+REVENUE_BY_AD_TYPE_SQL = f"""SELECT {_utc_day('"timestamp"')} AS date, ad_type,
+       sum(net_value) AS revenue, count(DISTINCT ad_impression_id) AS impressions
+FROM ad_log GROUP BY ALL"""
+
 RESOLVE_MODEL_ALIAS_SQL = """SELECT model_name, alias, version, set_at FROM (
     SELECT *, row_number() OVER (
         PARTITION BY model_name, alias ORDER BY set_at DESC, version DESC NULLS LAST) AS rn
