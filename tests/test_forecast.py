@@ -142,3 +142,26 @@ def test_series_context_and_tail(spark):
     assert ctx.context == [3.0, 4.0, 5.0] and ctx.first_date == date(2022, 3, 31)
     tail = series.series_tail(df, ["device_type"], 2).orderBy("pos").collect()
     assert [(r.pos, r.value) for r in tail] == [(1, 5.0), (2, 4.0)]
+
+
+def test_foundation_model_job_shape(spark, data_dir):
+    from revcast.plans import forecasting
+
+    location = f"{data_dir}/sf0.001"
+    out = forecasting.forecast_foundation_model(spark, location).toPandas()
+    n_series = forecasting.revenue_series(spark, location).select("device_type").distinct().count()
+    assert len(out) == 36 * n_series and np.isfinite(out.prediction).all()
+    wide = out.pivot_table(index=["device_type", "step"], columns="quantile", values="prediction", dropna=False)
+    assert (wide[0.1] <= wide[0.5]).all() and (wide[0.5] <= wide[0.9]).all()
+
+
+def test_series_depend_only_on_their_own_history(spark):
+    rnd = random.Random(17)
+    a = monthly(spark, [rnd.uniform(0, 9) for _ in range(20)])
+    b = monthly(spark, [rnd.uniform(0, 9) for _ in range(20)], key="b")
+    c = monthly(spark, [rnd.uniform(0, 9) for _ in range(20)], key="b")
+    alone = forecast_with(a, ["device_type"], HoltWinters(12)).where("device_type = 'a'")
+    with_b = forecast_with(a.unionByName(b), ["device_type"], HoltWinters(12)).where("device_type = 'a'")
+    with_c = forecast_with(a.unionByName(c), ["device_type"], HoltWinters(12)).where("device_type = 'a'")
+    assert_same_rows(rows_of_spark(with_b), rows_of_spark(alone))
+    assert_same_rows(rows_of_spark(with_c), rows_of_spark(alone))
