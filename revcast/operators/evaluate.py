@@ -12,17 +12,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.operators.forecast import MODELS, fit, forecast_from_fitted
+from revcast.operators.forecast import MODELS, fit, fit_models, forecast_from_fitted
 from revcast.operators.series import keys_match, with_index
 
 
-def _pair(actuals: DataFrame, forecast: DataFrame, keys: list[str]) -> DataFrame:
+def _pair(actuals: DataFrame, forecast: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
+    extra = extra or []
     a, f = actuals.alias("a"), forecast.alias("f")
     cond = F.col("a.step") == F.col("f.step")
     for k in keys:
         cond = cond & F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}"))
     return a.join(f, cond, "inner").select(
         *[F.col(f"a.{k}").alias(k) for k in keys],
+        *[F.col(f"f.{k}").alias(k) for k in extra],
         F.col("a.step").cast("int").alias("step"),
         F.col("a.date").alias("date"),
         F.col("a.value").alias("actual"),
@@ -30,15 +32,15 @@ def _pair(actuals: DataFrame, forecast: DataFrame, keys: list[str]) -> DataFrame
     )
 
 
-def backtest(
+def backtest_models(
     series: DataFrame,
     keys: list[str],
-    model: str = "trend",
+    models: list[str] | tuple[str, ...] = MODELS,
     horizon: int = 12,
     holdout: bool = True,
     freq: str = "month",
 ) -> DataFrame:
-    """``keys..., step, date, actual, predicted`` for the last ``horizon`` periods.
+    """``keys..., model, step, date, actual, predicted`` for several models in one pass.
 
     ``holdout=True`` fits on ``y(1..T-horizon)`` and pairs step h with
     ``y(T-horizon+h)``; series with ``T <= horizon`` give no rows.
@@ -54,9 +56,21 @@ def backtest(
         train = idx
         cut = n - F.least(n, F.lit(horizon))
     actuals = idx.where(t > cut).withColumn("step", t - cut)
-    fitted = fit(train.select(*keys, "date", "value"), keys, model, freq)
-    median = forecast_from_fitted(fitted, keys, horizon, (0.5,))
-    return _pair(actuals, median, keys)
+    fitted = fit_models(train.select(*keys, "date", "value"), keys, list(models), freq)
+    median = forecast_from_fitted(fitted, keys + ["model"], horizon, (0.5,))
+    return _pair(actuals, median, keys, ["model"])
+
+
+def backtest(
+    series: DataFrame,
+    keys: list[str],
+    model: str = "trend",
+    horizon: int = 12,
+    holdout: bool = True,
+    freq: str = "month",
+) -> DataFrame:
+    """``keys..., step, date, actual, predicted`` for one model (see ``backtest_models``)."""
+    return backtest_models(series, keys, [model], horizon, holdout, freq).drop("model")
 
 
 def error_metrics(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -86,15 +100,12 @@ def model_leaderboard(
 ) -> DataFrame:
     """Held-out sMAPE of each model on each series, ranked from 1 (best) per series.
 
-    Ties go to the model name in ascending order; NULL sMAPE ranks last.
+    All models are fitted and backtested in one pass.  Ties go to the model
+    name in ascending order; NULL sMAPE (no held-out pairs) ranks last.
     """
-    runs = [
-        error_metrics(backtest(series, keys, m, horizon, True, freq), keys).select(
-            *keys, F.lit(m).alias("model"), "smape"
-        )
-        for m in models
-    ]
-    scores = reduce(DataFrame.unionByName, runs)
+    scores = error_metrics(backtest_models(series, keys, models, horizon, True, freq), keys + ["model"]).select(
+        *keys, "model", "smape"
+    )
     # Every series gets a row per model, even when its backtest has no pairs.
     names = F.explode(F.array(*[F.lit(m) for m in models])).alias("model")
     every = series.select(*keys).distinct().select(*keys, names)
@@ -143,4 +154,4 @@ def rolling_origin_backtest(
     )
 
 
-__all__ = ["backtest", "error_metrics", "keys_match", "model_leaderboard", "rolling_origin_backtest"]
+__all__ = ["backtest", "backtest_models", "error_metrics", "keys_match", "model_leaderboard", "rolling_origin_backtest"]

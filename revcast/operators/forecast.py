@@ -42,11 +42,8 @@ def _sq(c: Column) -> Column:
     return c * c
 
 
-def fit(series: DataFrame, keys: list[str], model: str = "trend", freq: str = "month") -> DataFrame:
-    """Fit ``model`` to every series; one row per series (see module doc)."""
-    if model not in MODELS:
-        raise ValueError(f"unknown model {model!r}; choose one of {MODELS}")
-    m = SEASON_LENGTH[freq]
+def _statistics(series: DataFrame, keys: list[str], m: int) -> DataFrame:
+    """Per-series statistics every model is fitted from, in one windowed pass."""
     ordered = Window.partitionBy(*keys).orderBy("date")
     whole = Window.partitionBy(*keys)
     y, t = F.col("value"), F.col("t")
@@ -62,7 +59,7 @@ def fit(series: DataFrame, keys: list[str], model: str = "trend", freq: str = "m
     )
     s = s.withColumn("a", F.avg(y).over(whole) - F.col("b") * F.col("tm"))
     resid = y - (F.col("a") + F.col("b") * t)
-    stats = s.groupBy(*keys).agg(
+    return s.groupBy(*keys).agg(
         F.max("n_periods").alias("n"),
         F.max("date").alias("last_date"),
         F.max_by(y, t).alias("y_last"),
@@ -79,37 +76,61 @@ def fit(series: DataFrame, keys: list[str], model: str = "trend", freq: str = "m
             F.collect_list(F.when(t > F.col("n_periods") - m, F.struct(t.alias("t"), y.alias("y"))))
         ).alias("last_season"),
     )
-    n = F.col("n").cast("double")
+
+
+def fit_models(
+    series: DataFrame, keys: list[str], models: list[str] | tuple[str, ...] = MODELS, freq: str = "month"
+) -> DataFrame:
+    """Fit several models to every series from one pass of statistics.
+
+    One row per series and model (column ``model``); see the module doc for
+    the other columns.
+    """
+    unknown = [m for m in models if m not in MODELS]
+    if unknown:
+        raise ValueError(f"unknown models {unknown}; choose from {MODELS}")
+    m = SEASON_LENGTH[freq]
+    stats = _statistics(series, keys, m)
+    stats = stats.withColumn("model", F.explode(F.array(*[F.lit(x) for x in models])))
+    model, n = F.col("model"), F.col("n").cast("double")
     naive_sigma = F.when(n >= 2, F.sqrt(F.try_divide(F.col("sse_naive"), n - 1))).otherwise(F.lit(0.0))
     naive_params = F.array(F.lit(0.0), F.col("y_last"))
-    if model == "naive":
-        usable = F.lit(False)
-        sigma, params = naive_sigma, naive_params
-    elif model == "seasonal_naive":
-        usable = n >= m + 1
-        sigma = F.sqrt(F.try_divide(F.col("sse_season"), n - m))
-        params = F.concat(
-            F.array(F.lit(1.0), F.lit(float(m))), F.transform("last_season", lambda p: p["y"])
+    seasonal = (model == "seasonal_naive") & (n >= m + 1)
+    drift = (model == "drift") & (n >= 3)
+    trend = (model == "trend") & (n >= 3)
+    sigma = (
+        F.when(seasonal, F.sqrt(F.try_divide(F.col("sse_season"), n - m)))
+        .when(drift, F.sqrt(F.try_divide(F.col("sse_drift"), n - 2)))
+        .when(trend, F.sqrt(F.try_divide(F.col("sse_trend"), n - 2)))
+        .otherwise(naive_sigma)
+    )
+    params = (
+        F.when(
+            seasonal,
+            F.concat(F.array(F.lit(1.0), F.lit(float(m))), F.transform("last_season", lambda p: p["y"])),
         )
-    elif model == "drift":
-        usable = n >= 3
-        sigma = F.sqrt(F.try_divide(F.col("sse_drift"), n - 2))
-        params = F.array(F.lit(2.0), F.col("y_last"), F.col("c"), n)
-    else:
-        usable = n >= 3
-        sigma = F.sqrt(F.try_divide(F.col("sse_trend"), n - 2))
-        params = F.array(F.lit(3.0), F.col("a"), F.col("b"), n, F.col("tm"), F.col("sxx"))
+        .when(drift, F.array(F.lit(2.0), F.col("y_last"), F.col("c"), n))
+        .when(trend, F.array(F.lit(3.0), F.col("a"), F.col("b"), n, F.col("tm"), F.col("sxx")))
+        .otherwise(naive_params)
+    )
     return stats.select(
         *keys,
-        F.lit(model).alias("model"),
+        "model",
         F.lit(freq).alias("freq"),
         "last_date",
         F.col("n").cast("bigint").alias("n"),
-        F.when(usable, sigma).otherwise(naive_sigma).alias("sigma"),
-        F.when(usable, params).otherwise(naive_params).alias("params"),
+        sigma.alias("sigma"),
+        params.alias("params"),
     )
 
 
+def fit(series: DataFrame, keys: list[str], model: str = "trend", freq: str = "month") -> DataFrame:
+    """Fit ``model`` to every series; one row per series (see module doc)."""
+    if model not in MODELS:
+        raise ValueError(f"unknown model {model!r}; choose one of {MODELS}")
+    return fit_models(series, keys, [model], freq)
+
+
 def _median_and_spread(h: Column) -> tuple[Column, Column]:
     # Every division is guarded: Spark may evaluate a branch's parts for rows
     # of another model, whose params have a different layout.
