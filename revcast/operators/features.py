@@ -111,6 +111,24 @@ def device_day_totals(impressions: DataFrame, identities: DataFrame, sessions: D
     )
 
 
+def device_day_revenue(impressions: DataFrame, identities: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``date, device_type, revenue`` over the joined rows, without impression ids.
+
+    Revenue needs no distinct counting, so it skips the per-id shuffle:
+    net value is summed per (user, date) with map-side combining, joined to
+    each user's devices and multiplied by the copies.  Equal to the revenue
+    column of ``device_day_totals``.
+    """
+    per_user_day = impressions.groupBy("user_id", date_key("timestamp").alias("date")).agg(
+        F.sum("net_value").alias("net_value")
+    )
+    return (
+        per_user_day.join(user_fanout(identities, sessions), "user_id", "left")
+        .groupBy("date", "device_type")
+        .agg(F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue"))
+    )
+
+
 def with_calendar(daily: DataFrame) -> DataFrame:
     """Calendar attributes derived from the ``date`` string of each row."""
     return daily.withColumns(calendar_columns(as_date("date")))

@@ -49,7 +49,7 @@ def join_sessions(spark: SparkSession, location: str) -> DataFrame:
 
 def revenue_by_device(spark: SparkSession, location: str) -> DataFrame:
     """Net revenue per date and device over the joined rows."""
-    return feat.device_day_totals(*_sources(spark, location)).select("date", "device_type", "revenue")
+    return feat.device_day_revenue(*_sources(spark, location))
 
 
 def impressions_by_device(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +71,15 @@ def join_calendar(spark: SparkSession, location: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Total revenue per date over all devices."""
-    return aggregates.daily_revenue(forecast_features(spark, location))
+    return aggregates.daily_revenue(feat.device_day_revenue(*_sources(spark, location)))
+
+
+def device_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """``date, device_type, revenue``: the feature table's revenue, computed without impression ids.
+
+    The input of every revenue series; see ``operators.features.device_day_revenue``.
+    """
+    return feat.device_day_revenue(*_sources(spark, location))
 
 
 def distinct_timestamps(spark: SparkSession, location: str) -> DataFrame:

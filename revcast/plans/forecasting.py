@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.operators import evaluate, forecast, series
-from revcast.plans.features import forecast_features
+from revcast.plans.features import device_revenue
 from revcast.session import materialize
 
 KEYS = ["device_type"]
@@ -20,7 +20,7 @@ def revenue_series(
     spark: SparkSession, location: str, keys: list[str] | tuple[str, ...] = ("device_type",), freq: str = "month"
 ) -> DataFrame:
     """Regular revenue series per device and period, empty periods 0."""
-    return series.revenue_series(forecast_features(spark, location), list(keys), freq)
+    return series.revenue_series(device_revenue(spark, location), list(keys), freq)
 
 
 def stored_series(spark: SparkSession, location: str, freq: str = "month") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revcast.operators import evaluate, forecast, registry
 from revcast.operators import series as ser
-from revcast.plans.features import forecast_features
+from revcast.plans.features import device_revenue
 from revcast.session import DEFAULT_SCHEMA, materialize
 from revcast.sources import read_source, write_partitions, write_table
 from revcast.sources.tables import table_exists
@@ -27,7 +27,7 @@ MODEL_NAME = "revenue_forecast"
 
 
 def _series(spark: SparkSession, location: str, keys: list[str] = KEYS) -> DataFrame:
-    return materialize(ser.revenue_series(forecast_features(spark, location), keys, "month"))
+    return materialize(ser.revenue_series(device_revenue(spark, location), keys, "month"))
 
 
 def store_model_version(
