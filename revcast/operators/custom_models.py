@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcast.operators.forecast import DEFAULT_LEVELS
-from revcast.operators.series import SEASON_LENGTH, series_context, step_date
+from revcast.operators.series import series_context, step_date
 
 
 def _z(levels: list[float]) -> np.ndarray:
@@ -212,4 +212,4 @@ class FoundationModel:
         return _Network()
 
 
-__all__ = ["DriftModel", "FoundationModel", "HoltWinters", "SEASON_LENGTH", "forecast_with"]
+__all__ = ["DriftModel", "FoundationModel", "HoltWinters", "forecast_with"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.operators.forecast import MODELS, fit, fit_models, forecast_from_fitted
-from revcast.operators.series import keys_match, with_index
+from revcast.operators.series import with_index
 
 
 def _pair(actuals: DataFrame, forecast: DataFrame, keys: list[str], extra: list[str] | None = None) -> DataFrame:
@@ -154,4 +154,4 @@ def rolling_origin_backtest(
     )
 
 
-__all__ = ["backtest", "backtest_models", "error_metrics", "keys_match", "model_leaderboard", "rolling_origin_backtest"]
+__all__ = ["backtest", "backtest_models", "error_metrics", "model_leaderboard", "rolling_origin_backtest"]

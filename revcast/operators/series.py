@@ -10,8 +10,6 @@ bounded by the number of periods.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +23,6 @@ def _check_freq(freq: str) -> None:
         raise ValueError(f"freq must be 'month' or 'day', not {freq!r}")
 
 
-def keys_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column | None:
-    """Null-safe equality of the key columns of two frames (NULL is a key value)."""
-    conds = [left[k].eqNullSafe(right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds) if conds else None
-
-
 def period_of(d: Column, freq: str) -> Column:
     """The period a date falls in: its month end for ``month``, itself for ``day``."""
     _check_freq(freq)
