@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from revcast.sources.schemas import LEGACY_COLUMN_NAMES, SOURCE_SCHEMAS
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# Formats that keep values as text; their types are parsed by the reader.
+TEXT_FORMATS = ("json", "csv")
 
 
 class SourceSchemaError(ValueError):
@@ -42,7 +44,9 @@ def _as_declared(column: str, stored: T.DataType, declared: T.DataType) -> Colum
     return c if stored == declared else c.cast(declared)
 
 
-def conform(df: DataFrame, schema: T.StructType, legacy: dict[str, str] | None = None) -> DataFrame:
+def conform(
+    df: DataFrame, schema: T.StructType, legacy: dict[str, str] | None = None, text: bool = False
+) -> DataFrame:
     """Select the declared columns of ``df`` in declared order and types.
 
     Undeclared columns are dropped.  A declared column that is missing, or
@@ -59,7 +63,7 @@ def conform(df: DataFrame, schema: T.StructType, legacy: dict[str, str] | None =
             found = stored.get(legacy[field.name.lower()].lower())
         if found is None:
             raise SourceSchemaError(f"column {field.name!r} is missing")
-        if not _readable_as(found.dataType, field.dataType):
+        if not text and not _readable_as(found.dataType, field.dataType):
             raise SourceSchemaError(
                 f"column {field.name!r} is stored as {found.dataType.simpleString()},"
                 f" not readable as {field.dataType.simpleString()}"
@@ -69,19 +73,56 @@ def conform(df: DataFrame, schema: T.StructType, legacy: dict[str, str] | None =
 
 
 def read_source(
-    spark: SparkSession, location: str, name: str, fmt: str = "parquet", path: str | None = None
+    spark: SparkSession,
+    location: str,
+    name: str,
+    fmt: str = "parquet",
+    path: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read raw table ``name`` (one of ``SOURCE_SCHEMAS``) with its declared schema."""
+    """Read raw table ``name`` (one of ``SOURCE_SCHEMAS``) with its declared schema.
+
+    Any format Spark reads works; ``options`` go to the reader (for example
+    ``{"header": "true", "inferSchema": "true"}`` for CSV, whose text columns
+    are then checked and cast like any other).
+    """
     schema = SOURCE_SCHEMAS[name]
-    raw = spark.read.format(fmt).load(path or source_path(location, name, fmt))
-    return conform(raw, schema, LEGACY_COLUMN_NAMES.get(name))
+    legacy = LEGACY_COLUMN_NAMES.get(name)
+    where = path or source_path(location, name, fmt)
+    raw = spark.read.format(fmt).options(**(options or {})).load(where)
+    if fmt in TEXT_FORMATS:
+        # Text formats store every value as text: check the column names on
+        # the inferred schema, then let the reader parse the declared types
+        # and fail on any value that does not parse.
+        conform(raw, T.StructType([T.StructField(f.name, T.StringType()) for f in schema]), legacy, text=True)
+        stored = _stored_names(raw, schema, legacy)
+        declared = T.StructType([T.StructField(stored[f.name], f.dataType) for f in schema])
+        typed = (
+            spark.read.format(fmt).options(**(options or {})).option("mode", "FAILFAST").schema(declared).load(where)
+        )
+        return typed.select(*[F.col(f"`{stored[f.name]}`").alias(f.name) for f in schema])
+    return conform(raw, schema, legacy)
+
+
+def _stored_names(df: DataFrame, schema: T.StructType, legacy: dict[str, str] | None) -> dict[str, str]:
+    stored = {f.name.lower(): f.name for f in df.schema.fields}
+    legacy = {k.lower(): v for k, v in (legacy or {}).items()}
+    out = {}
+    for field in schema.fields:
+        low = field.name.lower()
+        out[field.name] = stored.get(low) or stored[legacy[low].lower()]
+    return out
 
 
 def read_sources(
-    spark: SparkSession, location: str, fmt: str = "parquet", names: tuple[str, ...] = ("ad_log", "ir_df", "qoe_df")
+    spark: SparkSession,
+    location: str,
+    fmt: str = "parquet",
+    names: tuple[str, ...] = ("ad_log", "ir_df", "qoe_df"),
+    options: dict[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Read several raw tables; every schema is checked before any is used."""
-    return {name: read_source(spark, location, name, fmt) for name in names}
+    return {name: read_source(spark, location, name, fmt, options=options) for name in names}
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -118,3 +118,14 @@ def test_first_session_per_user(spark):
     ]
     first = feat.first_session_per_user(spark.createDataFrame(rows, SESSION_SCHEMA)).collect()
     assert [(r.user_id, r.session_id, r.device_type) for r in first] == [("u1", "a", "mobile")]
+
+
+def test_result_ignores_row_order_and_partitioning(spark, data_dir):
+    from revcast.sources import read_sources
+
+    s = read_sources(spark, f"{data_dir}/odd")
+    base = rows_of_spark(feat.forecast_features(s["ad_log"], s["ir_df"], s["qoe_df"]))
+    shuffled = feat.forecast_features(
+        s["ad_log"].repartition(13).orderBy(F.rand(3)), s["ir_df"].coalesce(1), s["qoe_df"].repartition(5)
+    )
+    assert_same_rows(rows_of_spark(shuffled), base)

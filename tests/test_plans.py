@@ -26,3 +26,12 @@ def test_forecasts_run_without_python(spark, location):
     for df in (forecasting.forecast_trend(spark, location), forecasting.backtest_metrics(spark, location)):
         plan = plan_of(df)
         assert "Python" not in plan
+
+
+def test_no_window_without_partition_key_over_impressions(spark, location):
+    import re
+
+    for df in (features.forecast_features(spark, location), features.forecast_features_single_session(spark, location)):
+        for line in plan_of(df).splitlines():
+            if re.search(r"\bWindow \[", line):
+                assert not re.search(r"\], \[\](, \[|$)", line.strip()), line

@@ -132,3 +132,12 @@ def test_training_adds_a_version_and_moves_champion(spark, data_dir):
     assert champion.version == 10
     runs = spark.table(f"{schema}.forecast_metrics").select("run_id").distinct().count()
     assert runs == 2
+
+
+def test_json_sources_read_with_declared_types(spark, data_dir, tmp_path):
+    location = f"{data_dir}/sf0.001"
+    ad = readers.read_source(spark, location, "ad_log")
+    ad.write.json(str(tmp_path / "ad_log.json"))
+    back = readers.read_source(spark, str(tmp_path), "ad_log", fmt="json")
+    assert back.schema == ad.schema
+    assert back.exceptAll(ad).count() == 0 and ad.exceptAll(back).count() == 0
