@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from revcast.functions.dates import as_date
 
 SEASON_LENGTH = {"month": 12, "day": 7}
+# The revenue window the series cover: start inclusive, end exclusive.
+SERIES_START, SERIES_END = "2023-01-01", "2025-01-01"
 
 
 def _check_freq(freq: str) -> None:
@@ -65,8 +67,8 @@ def revenue_series(
     features: DataFrame,
     keys: list[str] | tuple[str, ...] = ("device_type",),
     freq: str = "month",
-    start: str = "2023-01-01",
-    end: str = "2025-01-01",
+    start: str = SERIES_START,
+    end: str = SERIES_END,
 ) -> DataFrame:
     """Regular revenue series per key and period inside ``[start, end)``.
 

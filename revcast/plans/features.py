@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,12 +76,26 @@ def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
     return aggregates.daily_revenue(feat.device_day_revenue(*_sources(spark, location)))
 
 
-def device_revenue(spark: SparkSession, location: str) -> DataFrame:
+def device_revenue(
+    spark: SparkSession, location: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """``date, device_type, revenue``: the feature table's revenue, computed without impression ids.
 
     The input of every revenue series; see ``operators.features.device_day_revenue``.
+    With ``start``/``end`` (``yyyy-MM-dd``, end exclusive) only impressions
+    whose UTC date lies inside are read; the range reaches the Parquet scan
+    as a timestamp filter, so row groups outside it are skipped.
     """
-    return feat.device_day_revenue(*_sources(spark, location))
+    ad, ir, qoe = _sources(spark, location)
+    if start is not None:
+        ad = ad.where(F.col("timestamp") >= _utc_midnight(start))
+    if end is not None:
+        ad = ad.where(F.col("timestamp") < _utc_midnight(end))
+    return feat.device_day_revenue(ad, ir, qoe)
+
+
+def _utc_midnight(day: str) -> datetime:
+    return datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=timezone.utc)
 
 
 def distinct_timestamps(spark: SparkSession, location: str) -> DataFrame:

@@ -20,7 +20,9 @@ def revenue_series(
     spark: SparkSession, location: str, keys: list[str] | tuple[str, ...] = ("device_type",), freq: str = "month"
 ) -> DataFrame:
     """Regular revenue series per device and period, empty periods 0."""
-    return series.revenue_series(device_revenue(spark, location), list(keys), freq)
+    return series.revenue_series(
+        device_revenue(spark, location, series.SERIES_START, series.SERIES_END), list(keys), freq
+    )
 
 
 def stored_series(spark: SparkSession, location: str, freq: str = "month") -> DataFrame:

@@ -27,7 +27,7 @@ MODEL_NAME = "revenue_forecast"
 
 
 def _series(spark: SparkSession, location: str, keys: list[str] = KEYS) -> DataFrame:
-    return materialize(ser.revenue_series(device_revenue(spark, location), keys, "month"))
+    return materialize(ser.revenue_series(device_revenue(spark, location, ser.SERIES_START, ser.SERIES_END), keys, "month"))
 
 
 def store_model_version(
