@@ -380,6 +380,33 @@ LEFT JOIN (
 ) s ON e.device_type IS NOT DISTINCT FROM s.device_type AND e.model = s.model"""
 
 
+ROLLING_ORIGIN_BACKTEST_SQL = f"""WITH idx AS (
+    SELECT device_type, date, value,
+           row_number() OVER (PARTITION BY device_type ORDER BY date) AS t,
+           count(*) OVER (PARTITION BY device_type) AS n
+    FROM ({REVENUE_SERIES_SQL})
+),
+origins AS (
+    SELECT DISTINCT device_type, n - 6 - j AS o FROM idx, range(0, 6) r(j) WHERE n - 6 - j >= 3
+),
+fit AS (
+    SELECT o.device_type, o.o,
+           regr_slope(i.value, i.t) AS b, regr_intercept(i.value, i.t) AS a,
+           max(i.date) AS origin_date
+    FROM origins o JOIN idx i ON i.device_type IS NOT DISTINCT FROM o.device_type AND i.t <= o.o
+    GROUP BY o.device_type, o.o
+),
+pairs AS (
+    SELECT f.device_type, f.origin_date, i.value AS actual, f.a + f.b * i.t AS predicted
+    FROM fit f JOIN idx i ON i.device_type IS NOT DISTINCT FROM f.device_type AND i.t > f.o AND i.t <= f.o + 6
+)
+SELECT device_type, origin_date,
+       avg(abs(actual - predicted)) AS mae,
+       200 * avg(CASE WHEN abs(actual) + abs(predicted) > 0
+                      THEN abs(actual - predicted) / (abs(actual) + abs(predicted)) END) AS smape
+FROM pairs GROUP BY device_type, origin_date"""
+
+
 # ---------------------------------------------------------------- scoring
 
 
