@@ -12,7 +12,9 @@ Every job saves progress to a checkpoint folder (a fresh one under the
 session's checkpoint root unless given), writes its result table
 atomically from ``foreachBatch`` and can be stopped and restarted from the
 same checkpoint without counting a row twice.  ``trigger_once=True`` processes
-what is available and stops, which is how the jobs are run as batch catch-up.
+what is available and stops, which is how the jobs are run as batch catch-up;
+with ``trigger_once=False`` the queries keep running every minute and the
+job returns at once (None until the result table has been written).
 """
 
 from __future__ import annotations
@@ -41,21 +43,35 @@ def impression_stream(
     return reader.parquet(folder)
 
 
-def _run(spark: SparkSession, stream_writer, checkpoint: str, trigger_once: bool, table: str) -> None:
-    """Start the query; with ``trigger_once`` wait for it and refresh ``table``.
+def _start(stream_writer, checkpoint: str, trigger_once: bool):
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _finish(spark: SparkSession, query, table: str) -> None:
+    """Wait for a catch-up query and refresh ``table`` in this session.
 
     ``foreachBatch`` writes through a copy of the session, so this session
     drops its cached view of the table once the query has finished.
     """
-    writer = stream_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+
+
+def _result(spark: SparkSession, table: str) -> DataFrame | None:
+    """The job's table; None while a continuous query has not yet written it."""
+    return spark.table(table) if spark.catalog.tableExists(table) else None
+
+
+def _run(spark: SparkSession, stream_writer, checkpoint: str, trigger_once: bool, table: str) -> None:
+    """Start the query; with ``trigger_once`` wait for it and refresh ``table``."""
+    query = _start(stream_writer, checkpoint, trigger_once)
     if trigger_once:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        if spark.catalog.tableExists(table):
-            spark.catalog.refreshTable(table)
+        _finish(spark, query, table)
 
 
 def daily_revenue_stream(
@@ -73,7 +89,7 @@ def daily_revenue_stream(
     )
     writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
     _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-daily-revenue"), trigger_once, table)
-    return spark.table(table)
+    return _result(spark, table)
 
 
 def approx_impressions_stream(
@@ -101,7 +117,7 @@ def approx_impressions_stream(
     )
     writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
     _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-approx-impressions"), trigger_once, table)
-    return spark.table(table)
+    return _result(spark, table)
 
 
 def dedup_stream(
@@ -131,7 +147,8 @@ def dedup_stream(
 
     writer = unique.writeStream.outputMode("append").foreachBatch(land)
     _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once, table)
-    return spark.table(table).select(*columns)
+    result = _result(spark, table)
+    return None if result is None else result.select(*columns)
 
 
 def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
@@ -228,24 +245,33 @@ def forecast_features_stream(
         return batch.groupBy("date", "device_type").agg(F.count(F.lit(1)).alias("impressions"))
 
 
-    _run(
-        spark,
-        revenue_rows.writeStream.foreachBatch(
-            _state_sink(spark, f"{cp}/revenue-state", revenue_state, revenue_delta, ["revenue", "valued", "rows"])
+    # The two queries run side by side; with trigger_once both are awaited.
+    running = [
+        (
+            _start(
+                revenue_rows.writeStream.foreachBatch(
+                    _state_sink(spark, f"{cp}/revenue-state", revenue_state, revenue_delta, ["revenue", "valued", "rows"])
+                ),
+                f"{cp}/revenue",
+                trigger_once,
+            ),
+            revenue_state,
         ),
-        f"{cp}/revenue",
-        trigger_once,
-        revenue_state,
-    )
-    _run(
-        spark,
-        triples.writeStream.foreachBatch(
-            _state_sink(spark, f"{cp}/impression-state", impression_state, impression_delta, ["impressions"])
+        (
+            _start(
+                triples.writeStream.foreachBatch(
+                    _state_sink(spark, f"{cp}/impression-state", impression_state, impression_delta, ["impressions"])
+                ),
+                f"{cp}/impressions",
+                trigger_once,
+            ),
+            impression_state,
         ),
-        f"{cp}/impressions",
-        trigger_once,
-        impression_state,
-    )
+    ]
+    if not trigger_once:
+        return _result(spark, table)
+    for query, state in running:
+        _finish(spark, query, state)
     if spark.catalog.tableExists(revenue_state) and not spark.catalog.tableExists(impression_state):
         empty = spark.createDataFrame([], "date string, device_type string, impressions bigint")
         path = f"{cp}/impression-state/empty"
