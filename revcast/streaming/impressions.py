@@ -277,8 +277,12 @@ def forecast_features_stream(
         path = f"{cp}/impression-state/empty"
         empty.write.mode("overwrite").parquet(path)
         publish_folder(spark, impression_state, path)
-    if spark.catalog.tableExists(revenue_state):
-        spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_feature_view_sql(revenue_state, impression_state)}")
+    if not spark.catalog.tableExists(revenue_state):
+        # No impression has arrived yet: the feature table is empty.
+        return feat.with_calendar(
+            spark.createDataFrame([], "date string, device_type string, revenue double, impressions bigint")
+        ).select(*feat.FEATURE_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_feature_view_sql(revenue_state, impression_state)}")
     return spark.table(table)
 
 

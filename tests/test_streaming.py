@@ -115,3 +115,9 @@ def test_streamed_features_restart_after_more_files(spark, sources, folder):
     written = spark.read.parquet(*[f"{folder}/{n}" for n in os.listdir(folder) if n.endswith(".parquet")])
     assert written.count() == ad.count()
     assert_same_rows(rows_of_spark(got), rows_of_spark(feat.forecast_features(written, ir, qoe)))
+
+
+def test_streamed_features_on_an_empty_folder(spark, sources, folder):
+    os.makedirs(folder)
+    got = streams.forecast_features_stream(spark, folder, sources["ir_df"], sources["qoe_df"], table="t_stream.empty")
+    assert got.count() == 0 and got.columns == feat.FEATURE_COLUMNS
