@@ -31,6 +31,7 @@ def session_rows(spark, rows):
 
 @pytest.fixture
 def small(spark):
+    # Made-up impressions, identities and sessions sized to check by hand.
     ad = ad_rows(
         spark,
         [
@@ -109,6 +110,7 @@ def test_decomposition_equals_brute_force_join(spark, seed):
 
 
 def test_first_session_per_user(spark):
+    # Made-up sessions: two tie on start time, one has no user.
     t1, t2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
     rows = [
         ("b", "u1", t1, None, None, None, None, "tv", None),

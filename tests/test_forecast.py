@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, rows_of_spark
 
 
 def monthly(spark, values, key="a", start=(2022, 1)):
+    """A made-up monthly series with the given values, one per month end."""
     y, m = start
     rows = []
     for v in values:

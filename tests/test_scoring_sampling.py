@@ -23,6 +23,7 @@ def test_batch_scores_keep_rows_and_nulls(spark, location):
 
 
 def test_unknown_series_scores_null(spark):
+    # Made-up feature rows and one fitted line.
     rows = spark.createDataFrame([("2024-01-02", "x"), ("2024-01-03", None), (None, "x")], "date string, device_type string")
     lines = spark.createDataFrame([("x", date(2024, 1, 1), 1.0, 2.0)], "device_type string, first_date date, a double, b double")
     got = {(r.date, r.device_type): r.predictions for r in scoring.score_rows(rows, lines, ["device_type"]).collect()}
@@ -38,6 +39,7 @@ def test_sql_scores_equal_batch_scores_as_float(spark, location):
 
 
 def test_zero_shot_laws(spark):
+    # Made-up daily revenue of one device, plus a NULL date and a NULL device.
     rows = spark.createDataFrame(
         [("2024-01-01", "a", 5.0), ("2024-01-02", "a", 5.0), ("2024-01-03", "a", 5.0), ("2024-01-04", "a", 100.0),
          (None, "a", 1.0), ("2024-01-01", None, 3.0)],

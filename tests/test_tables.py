@@ -33,6 +33,7 @@ def test_partition_rewrite_replaces_only_that_partition(spark):
 
 
 def test_typed_read_checks_columns(spark, tmp_path):
+    # A made-up impression row stored under the older revenue column name.
     good = spark.createDataFrame([("i", "u", "a", 1.5, datetime(2024, 1, 1), 5, "banner", 0.5)],
                                  "ad_impression_id string, user_id string, ad_id string, NetValue double, "
                                  "timestamp timestamp, duration int, ad_type string, completion_rate double")
@@ -82,6 +83,7 @@ def test_quarantine_splits_rows(spark, data_dir):
 
 
 def test_alias_resolution(spark):
+    # A made-up log of alias moves with a tie and removals.
     t = datetime
     log = spark.createDataFrame(
         [
