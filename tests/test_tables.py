@@ -143,3 +143,19 @@ def test_json_sources_read_with_declared_types(spark, data_dir, tmp_path):
     back = readers.read_source(spark, str(tmp_path), "ad_log", fmt="json")
     assert back.schema == ad.schema
     assert back.exceptAll(ad).count() == 0 and ad.exceptAll(back).count() == 0
+
+
+def test_refresh_stops_before_writing_when_a_column_is_missing(spark, data_dir, tmp_path):
+    location = f"{data_dir}/sf0.001"
+    schema = "t_refresh_missing"
+    tables.refresh_feature_tables(spark, location, schema)
+    before = {t: spark.table(f"{schema}.{t}").count() for t in ("time_features", "forecast_features")}
+    broken = tmp_path / "broken"
+    s = spark.read.parquet(f"{location}/ad_log.parquet").drop("net_value")
+    s.write.parquet(str(broken / "ad_log.parquet"))
+    for name in ("ir_df", "qoe_df"):
+        spark.read.parquet(f"{location}/{name}.parquet").write.parquet(str(broken / f"{name}.parquet"))
+    with pytest.raises(SourceSchemaError, match="net_value"):
+        tables.refresh_feature_tables(spark, str(broken), schema)
+    after = {t: spark.table(f"{schema}.{t}").count() for t in ("time_features", "forecast_features")}
+    assert after == before
