@@ -23,7 +23,7 @@ def batch_score_features(spark: SparkSession, location: str) -> DataFrame:
     return scoring.score_rows(features, _lines(features), KEYS)
 
 
-def sql_score_features(spark: SparkSession, location: str, view: str = "forecast_features") -> DataFrame:
+def sql_score_features(spark: SparkSession, location: str, view: str = "revcast_scored_features") -> DataFrame:
     """The same scores through SQL: ``predict_revenue('<model>', struct(*))`` cast to FLOAT."""
     features = materialize(forecast_features(spark, location))
     scoring.register_predict_function(spark, _lines(features, MODEL_NAME))
@@ -34,7 +34,7 @@ def sql_score_features(spark: SparkSession, location: str, view: str = "forecast
     )
 
 
-def sql_score_zero_shot(spark: SparkSession, location: str, view: str = "forecast_features") -> DataFrame:
+def sql_score_zero_shot(spark: SparkSession, location: str, view: str = "revcast_scored_features") -> DataFrame:
     """Each feature row predicted from earlier rows of its device with a stock model, via SQL."""
     forecast_features(spark, location).createOrReplaceTempView(view)
     scoring.register_zero_shot_function(spark)
