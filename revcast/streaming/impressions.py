@@ -43,10 +43,29 @@ def impression_stream(
     return reader.parquet(folder)
 
 
-def _start(stream_writer, checkpoint: str, trigger_once: bool):
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start(stream_writer, checkpoint: str, trigger_once: bool, spark: SparkSession | None = None):
+    """Start a query; with ``spark`` given, its state lives in RocksDB.
+
+    A query copies the session's settings when it starts (and its checkpoint
+    remembers the state store), so the caller's setting is restored at once.
+    """
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if spark is None:
+        return writer.start()
+    previous = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, previous)
 
 
 def _finish(spark: SparkSession, query, table: str) -> None:
@@ -67,9 +86,11 @@ def _result(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.table(table) if spark.catalog.tableExists(table) else None
 
 
-def _run(spark: SparkSession, stream_writer, checkpoint: str, trigger_once: bool, table: str) -> None:
+def _run(
+    spark: SparkSession, stream_writer, checkpoint: str, trigger_once: bool, table: str, rocksdb: bool = False
+) -> None:
     """Start the query; with ``trigger_once`` wait for it and refresh ``table``."""
-    query = _start(stream_writer, checkpoint, trigger_once)
+    query = _start(stream_writer, checkpoint, trigger_once, spark if rocksdb else None)
     if trigger_once:
         _finish(spark, query, table)
 
@@ -134,10 +155,6 @@ def dedup_stream(
     by the checkpoint.  Each micro-batch lands in its own partition of the
     output table, so a replayed batch replaces itself instead of adding rows.
     """
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
     stream = impression_stream(spark, folder, files_per_batch=files_per_batch)
     unique = stream.dropDuplicates(["ad_impression_id"])
     columns = [f.name for f in AD_LOG_SCHEMA.fields]
@@ -146,7 +163,7 @@ def dedup_stream(
         write_partitions(batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id")), table, ["batch_id"])
 
     writer = unique.writeStream.outputMode("append").foreachBatch(land)
-    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once, table)
+    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once, table, rocksdb=True)
     result = _result(spark, table)
     return None if result is None else result.select(*columns)
 
@@ -211,10 +228,6 @@ def forecast_features_stream(
     it.  ``table`` is a view joining the two state tables and adding the
     calendar columns.  Late rows add to their own date; nothing is dropped.
     """
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
     cp = checkpoint or new_checkpoint_path(spark, "stream-forecast-features")
     schema = table.rsplit(".", 1)[0]
     tag = hashlib.md5(cp.encode()).hexdigest()[:12]
@@ -264,6 +277,7 @@ def forecast_features_stream(
                 ),
                 f"{cp}/impressions",
                 trigger_once,
+                spark,
             ),
             impression_state,
         ),
