@@ -8,8 +8,11 @@ own a large share of all rows.  Instead:
 
 * each user's fan-out is summarised as one row per device it reaches, with
   the number of joined copies (``identity rows x sessions on that device``);
-* revenue is summed per (user, date) first and multiplied by the copies, so a
-  hot user shrinks to one row per date before any join;
+  this table is much smaller than the impressions, and when a row count shows
+  it fits it is broadcast so impressions join it in place, with no shuffle
+  on ``user_id``; otherwise impressions are first summed per (user, date),
+  which shrinks a hot user to one row per date before the shuffled join;
+* revenue is the impressions' net value times the copies;
 * an impression id seen under exactly one (user, date) counts once for every
   device of that user, so distinct counting only needs the rare ids that
   appear under several users or dates; those go through an exact
@@ -17,8 +20,8 @@ own a large share of all rows.  Instead:
 
 The impression table is read once.  Its rows are combined per
 (impression id, user, date) before the first shuffle, so repeated copies
-never pile up in one task, and then counted per impression id; everything
-after that works on pre-aggregated rows.
+never pile up in one task, and then counted per impression id.  Revenue
+alone (``device_day_revenue``) needs no id work at all.
 """
 
 from __future__ import annotations
@@ -28,6 +31,10 @@ from pyspark.sql import functions as F
 
 from revcast.functions.dates import as_date, calendar_columns, date_key
 
+# Largest per-user device table joined map-side (about 60 bytes a row, so
+# roughly 120 MB); larger tables are joined by shuffling on user_id.
+MAX_BROADCAST_FANOUT_ROWS = 2_000_000
+
 FEATURE_COLUMNS = [
     "date",
     "device_type",
@@ -67,6 +74,18 @@ def user_fanout(identities: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
+def sized_fanout(identities: DataFrame, sessions: DataFrame, max_rows: int = MAX_BROADCAST_FANOUT_ROWS):
+    """The user fan-out, and whether it is small enough to broadcast.
+
+    Its rows are counted first (one job over the identity and session
+    tables, far smaller than the impressions); it is broadcast only when the
+    count is at most ``max_rows``.  Beyond that the callers shuffle on
+    ``user_id`` after pre-aggregating impressions.
+    """
+    fanout = user_fanout(identities, sessions)
+    return fanout, fanout.count() <= max_rows
+
+
 def impression_pairs(impressions: DataFrame) -> DataFrame:
     """One row per (ad_impression_id, user_id, date) with its summed net value.
 
@@ -82,50 +101,70 @@ def impression_pairs(impressions: DataFrame) -> DataFrame:
     return by_pair.withColumn("pairs", F.count(F.lit(1)).over(Window.partitionBy("ad_impression_id")))
 
 
-def device_day_totals(impressions: DataFrame, identities: DataFrame, sessions: DataFrame) -> DataFrame:
+def device_day_totals(
+    impressions: DataFrame,
+    identities: DataFrame,
+    sessions: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+) -> DataFrame:
     """``date, device_type, revenue, impressions`` over the joined rows, exactly.
 
-    Rows of an impression id seen under one (user, date) only are reduced
-    to a per-(user, date) count; an id seen under several keeps the id as
+    An impression id seen under one (user, date) only counts once for each
+    device of that user; an id seen under several keeps the id as
     ``shared_id`` and is counted with an exact distinct count per
-    (date, device_type).  Both kinds flow through a single aggregation, so
-    the impression table is read and shuffled once.
+    (date, device_type).  Both kinds flow through one aggregation, so the
+    impression table is read once.  When the user fan-out is small it is
+    broadcast and joined to the per-id rows in place; otherwise those rows
+    are first combined per (user, date), which shrinks hot users before the
+    shuffle on ``user_id``.
     """
-    fanout = user_fanout(identities, sessions)
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
     pairs = impression_pairs(impressions)
     single = (F.col("pairs") == 1) & F.col("ad_impression_id").isNotNull()
     shared = (F.col("pairs") > 1) & F.col("ad_impression_id").isNotNull()
-    per_user_day = pairs.groupBy(
-        "user_id", "date", F.when(shared, F.col("ad_impression_id")).alias("shared_id")
-    ).agg(
-        F.sum("net_value").alias("net_value"),
-        F.count(F.when(single, F.lit(1))).alias("single_ids"),
+    rows = pairs.select(
+        "user_id",
+        "date",
+        F.when(shared, F.col("ad_impression_id")).alias("shared_id"),
+        "net_value",
+        F.when(single, F.lit(1)).otherwise(F.lit(0)).alias("single_ids"),
     )
-    return (
-        per_user_day.join(fanout, "user_id", "left")
-        .groupBy("date", "device_type")
-        .agg(
-            F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue"),
-            (F.sum("single_ids") + F.count_distinct("shared_id")).alias("impressions"),
+    if small:
+        joined = rows.join(F.broadcast(fanout), "user_id", "left")
+    else:
+        per_user_day = rows.groupBy("user_id", "date", "shared_id").agg(
+            F.sum("net_value").alias("net_value"), F.sum("single_ids").alias("single_ids")
         )
+        joined = per_user_day.join(fanout, "user_id", "left")
+    return joined.groupBy("date", "device_type").agg(
+        F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue"),
+        (F.sum("single_ids") + F.count_distinct("shared_id")).cast("bigint").alias("impressions"),
     )
 
 
-def device_day_revenue(impressions: DataFrame, identities: DataFrame, sessions: DataFrame) -> DataFrame:
+def device_day_revenue(
+    impressions: DataFrame,
+    identities: DataFrame,
+    sessions: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+) -> DataFrame:
     """``date, device_type, revenue`` over the joined rows, without impression ids.
 
-    Revenue needs no distinct counting, so it skips the per-id shuffle:
-    net value is summed per (user, date) with map-side combining, joined to
-    each user's devices and multiplied by the copies.  Equal to the revenue
-    column of ``device_day_totals``.
+    Revenue needs no distinct counting.  With a small user fan-out the
+    impressions are joined to it in place and only (date, device) partial
+    sums are shuffled; otherwise net value is first summed per (user, date)
+    with map-side combining and then joined on ``user_id``.  Equal to the
+    revenue column of ``device_day_totals``.
     """
-    per_user_day = impressions.groupBy("user_id", date_key("timestamp").alias("date")).agg(
-        F.sum("net_value").alias("net_value")
-    )
-    return (
-        per_user_day.join(user_fanout(identities, sessions), "user_id", "left")
-        .groupBy("date", "device_type")
-        .agg(F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue"))
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
+    dated = impressions.select("user_id", date_key("timestamp").alias("date"), "net_value")
+    if small:
+        joined = dated.join(F.broadcast(fanout), "user_id", "left")
+    else:
+        per_user_day = dated.groupBy("user_id", "date").agg(F.sum("net_value").alias("net_value"))
+        joined = per_user_day.join(fanout, "user_id", "left")
+    return joined.groupBy("date", "device_type").agg(
+        F.sum(F.col("net_value") * F.coalesce("copies", F.lit(1))).alias("revenue")
     )
 
 
@@ -134,7 +173,12 @@ def with_calendar(daily: DataFrame) -> DataFrame:
     return daily.withColumns(calendar_columns(as_date("date")))
 
 
-def forecast_features(impressions: DataFrame, identities: DataFrame, sessions: DataFrame) -> DataFrame:
+def forecast_features(
+    impressions: DataFrame,
+    identities: DataFrame,
+    sessions: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+) -> DataFrame:
     """Daily revenue, distinct impressions and calendar attributes per device type.
 
     One row per (date, device_type) over impressions left-joined to every
@@ -142,7 +186,8 @@ def forecast_features(impressions: DataFrame, identities: DataFrame, sessions: D
     of its own.  Because the calendar columns depend only on the date, they
     are computed from it instead of joining the per-timestamp calendar.
     """
-    return with_calendar(device_day_totals(impressions, identities, sessions)).select(*FEATURE_COLUMNS)
+    totals = device_day_totals(impressions, identities, sessions, max_broadcast_rows)
+    return with_calendar(totals).select(*FEATURE_COLUMNS)
 
 
 def first_session_per_user(sessions: DataFrame) -> DataFrame:

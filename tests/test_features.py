@@ -85,8 +85,9 @@ def brute_force(ad, ir, qoe):
     )
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, feat.MAX_BROADCAST_FANOUT_ROWS])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_decomposition_equals_brute_force_join(spark, seed):
+def test_decomposition_equals_brute_force_join(spark, seed, max_broadcast_rows):
     # Made-up rows: few users, ids reused across users and days, repeats, NULLs.
     rnd = random.Random(seed)
     users = ["u1", "u2", "u3", "u4", None]
@@ -105,8 +106,11 @@ def test_decomposition_equals_brute_force_join(spark, seed):
     )
     ir = identity_rows(spark, [rnd.choice(users[:4]) for _ in range(5)])
     qoe = session_rows(spark, [(rnd.choice(users), rnd.choice(["mobile", "Mobile", None, "tv"])) for _ in range(8)])
-    got = feat.device_day_totals(ad, ir, qoe)
-    assert_same_rows(rows_of_spark(got), rows_of_spark(brute_force(ad, ir, qoe)))
+    want = rows_of_spark(brute_force(ad, ir, qoe))
+    got = feat.device_day_totals(ad, ir, qoe, max_broadcast_rows)
+    assert_same_rows(rows_of_spark(got), want)
+    revenue = feat.device_day_revenue(ad, ir, qoe, max_broadcast_rows)
+    assert_same_rows(rows_of_spark(revenue), [row[:3] for row in want])
 
 
 def test_first_session_per_user(spark):
