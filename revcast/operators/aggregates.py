@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import date_key
-from revcast.operators.features import user_fanout
+from revcast.operators.features import sized_fanout
 
 
 def daily_revenue(features: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def approx_impressions_by_device(
     per_user_day = impressions.groupBy("user_id", date_key("timestamp").alias("date")).agg(
         F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids")
     )
-    devices = user_fanout(identities, sessions).select("user_id", "device_type")
+    fanout, small = sized_fanout(identities, sessions)
+    devices = fanout.select("user_id", "device_type")
     return (
-        per_user_day.join(devices, "user_id", "left")
+        per_user_day.join(F.broadcast(devices) if small else devices, "user_id", "left")
         .groupBy("date", "device_type")
         .agg(F.hll_union_agg("ids").alias("ids"))
         .select("date", "device_type", F.hll_sketch_estimate("ids").alias("impressions"))

@@ -135,3 +135,13 @@ def test_result_ignores_row_order_and_partitioning(spark, data_dir):
         s["ad_log"].repartition(13).orderBy(F.rand(3)), s["ir_df"].coalesce(1), s["qoe_df"].repartition(5)
     )
     assert_same_rows(rows_of_spark(shuffled), base)
+
+
+def test_joins_agree_with_and_without_broadcast(spark, data_dir):
+    from revcast.sources import read_sources
+
+    s = read_sources(spark, f"{data_dir}/odd")
+    shuffled = joins.join_sessions(joins.join_identity(s["ad_log"], s["ir_df"], 0), s["qoe_df"], 0)
+    broadcast = joins.join_sessions(joins.join_identity(s["ad_log"], s["ir_df"]), s["qoe_df"])
+    assert shuffled.columns == broadcast.columns
+    assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
