@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import date_key
-from revcast.operators.features import sized_fanout
+from revcast.operators.features import MAX_BROADCAST_FANOUT_ROWS, sized_fanout
 
 
 def daily_revenue(features: DataFrame) -> DataFrame:
@@ -15,27 +15,41 @@ def daily_revenue(features: DataFrame) -> DataFrame:
 
 
 def approx_impressions_by_device(
-    impressions: DataFrame, identities: DataFrame, sessions: DataFrame, lg_config_k: int = 14
+    impressions: DataFrame,
+    identities: DataFrame,
+    sessions: DataFrame,
+    lg_config_k: int = 14,
+    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
 ) -> DataFrame:
     """Approximate distinct impressions per (date, device_type) over the joined rows.
 
-    Each (user, date) keeps one HyperLogLog sketch of its impression ids,
-    built with map-side partial aggregation, so even a user owning a large
-    share of impressions becomes one small row per date.  The sketches are
-    joined to each user's devices and merged per (date, device_type).  With
-    ``lg_config_k`` 14 the relative standard error is about 0.8%.
+    With a small user fan-out (counted first) impressions join it in place
+    and one HyperLogLog sketch per (date, device_type) is built with map-side
+    partial aggregation, so only sketches are shuffled.  Otherwise each
+    (user, date) keeps a sketch first, which shrinks a hot user to one row
+    per date before the shuffled join, and the sketches are merged per
+    (date, device_type).  With ``lg_config_k`` 14 the relative standard
+    error is about 0.8%, and small groups are counted exactly.
     """
-    per_user_day = impressions.groupBy("user_id", date_key("timestamp").alias("date")).agg(
-        F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids")
-    )
-    fanout, small = sized_fanout(identities, sessions)
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
     devices = fanout.select("user_id", "device_type")
-    return (
-        per_user_day.join(F.broadcast(devices) if small else devices, "user_id", "left")
-        .groupBy("date", "device_type")
-        .agg(F.hll_union_agg("ids").alias("ids"))
-        .select("date", "device_type", F.hll_sketch_estimate("ids").alias("impressions"))
-    )
+    dated = impressions.select("user_id", date_key("timestamp").alias("date"), "ad_impression_id")
+    if small:
+        merged = (
+            dated.join(F.broadcast(devices), "user_id", "left")
+            .groupBy("date", "device_type")
+            .agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))
+        )
+    else:
+        per_user_day = dated.groupBy("user_id", "date").agg(
+            F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids")
+        )
+        merged = (
+            per_user_day.join(devices, "user_id", "left")
+            .groupBy("date", "device_type")
+            .agg(F.hll_union_agg("ids").alias("ids"))
+        )
+    return merged.select("date", "device_type", F.hll_sketch_estimate("ids").alias("impressions"))
 
 
 def approx_quantiles(

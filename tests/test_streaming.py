@@ -121,3 +121,18 @@ def test_streamed_features_on_an_empty_folder(spark, sources, folder):
     os.makedirs(folder)
     got = streams.forecast_features_stream(spark, folder, sources["ir_df"], sources["qoe_df"], table="t_stream.empty")
     assert got.count() == 0 and got.columns == feat.FEATURE_COLUMNS
+
+
+def test_approx_device_counts_agree_on_both_join_paths(spark, data_dir):
+    from revcast.operators import aggregates
+
+    s = read_sources(spark, f"{data_dir}/odd")
+    exact = {
+        (r.date, r.device_type): r.impressions
+        for r in feat.device_day_totals(s["ad_log"], s["ir_df"], s["qoe_df"]).collect()
+    }
+    for limit in (0, feat.MAX_BROADCAST_FANOUT_ROWS):
+        got = aggregates.approx_impressions_by_device(s["ad_log"], s["ir_df"], s["qoe_df"], max_broadcast_rows=limit)
+        rows = {(r.date, r.device_type): r.impressions for r in got.collect()}
+        assert rows.keys() == exact.keys()
+        assert all(abs(rows[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
