@@ -234,7 +234,9 @@ def forecast_features_stream(
     revenue_state = f"{schema}.stream_revenue_state_{tag}"
     impression_state = f"{schema}.stream_impression_state_{tag}"
 
-    fanout = feat.user_fanout(identities, sessions)
+    fanout, small = feat.sized_fanout(identities, sessions)
+    if small:
+        fanout = F.broadcast(fanout)
     stream = impression_stream(spark, folder, files_per_batch=files_per_batch)
     dated = stream.select("ad_impression_id", "user_id", date_key("timestamp").alias("date"), "net_value")
     joined = dated.join(fanout, "user_id", "left")
