@@ -60,11 +60,18 @@ def publish_folder(spark: SparkSession, name: str, folder: str, partition_by: li
         if partition_by:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         spark.catalog.refreshTable(name)
+    elif partition_by:
+        stored = spark.read.parquet(folder).schema
+        data = [f for f in stored.fields if f.name not in partition_by]
+        parts = [stored[c] for c in partition_by]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{folder}'"
+        )
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     else:
-        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} USING parquet {parts} LOCATION '{folder}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
 
 
 def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:

@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from revcast.functions.dates import date_key, utc_date
 from revcast.operators import features as feat
 from revcast.session import DEFAULT_SCHEMA, new_checkpoint_path
-from revcast.sources import read_sources, write_partitions, write_table
+from revcast.sources import read_sources, write_table
 from revcast.sources.tables import publish_folder
 from revcast.sources.schemas import AD_LOG_SCHEMA
 
@@ -152,18 +152,28 @@ def dedup_stream(
     """Each impression id passed on once, with all columns of one of its rows.
 
     The ids seen so far are streaming state (RocksDB), kept across restarts
-    by the checkpoint.  Each micro-batch lands in its own partition of the
-    output table, so a replayed batch replaces itself instead of adding rows.
+    by the checkpoint.  Each micro-batch lands in its own partition of an
+    output folder kept beside the checkpoint, so a replayed batch replaces
+    itself instead of adding rows, and ``table`` points at this run's folder.
     """
+    cp = checkpoint or new_checkpoint_path(spark, "stream-dedup")
+    output = f"{cp}/output"
     stream = impression_stream(spark, folder, files_per_batch=files_per_batch)
     unique = stream.dropDuplicates(["ad_impression_id"])
     columns = [f.name for f in AD_LOG_SCHEMA.fields]
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_partitions(batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id")), table, ["batch_id"])
+        (
+            batch.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output)
+        )
+        publish_folder(spark, table, output, ["batch_id"])
 
     writer = unique.writeStream.outputMode("append").foreachBatch(land)
-    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-dedup"), trigger_once, table, rocksdb=True)
+    _run(spark, writer, cp, trigger_once, table, rocksdb=True)
     result = _result(spark, table)
     return None if result is None else result.select(*columns)
 

@@ -136,3 +136,14 @@ def test_approx_device_counts_agree_on_both_join_paths(spark, data_dir):
         rows = {(r.date, r.device_type): r.impressions for r in got.collect()}
         assert rows.keys() == exact.keys()
         assert all(abs(rows[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_fresh_dedup_run_does_not_see_an_earlier_run(spark, sources, tmp_path):
+    ad = sources["ad_log"]
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    arriving_files(spark, ad, first, 3)
+    streams.dedup_stream(spark, first, table="t_stream.unique_again", files_per_batch=1)
+    part = ad.limit(100)
+    arriving_files(spark, part, second, 1)
+    got = streams.dedup_stream(spark, second, table="t_stream.unique_again", files_per_batch=1)
+    assert got.count() == part.select("ad_impression_id").distinct().count()
