@@ -52,13 +52,20 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 
 
 def publish_folder(spark: SparkSession, name: str, folder: str, partition_by: list[str] | None = None) -> None:
-    """Point table ``name`` at a folder of Parquet files already written, in one catalog step."""
+    """Point table ``name`` at a folder of Parquet files already written.
+
+    An unpartitioned table switches in one catalog step; a partitioned one is
+    re-registered over the folder, which is brief but not a single step.
+    """
     schema, _ = _split(name)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    if partition_by and table_exists(spark, name):
+        # Partition entries point at their own folders, so a partitioned table
+        # is registered afresh over the new folder.  The table is external
+        # (it has a location), so dropping it removes catalog entries only.
+        spark.sql(f"DROP TABLE {name}")
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
-        if partition_by:
-            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         spark.catalog.refreshTable(name)
     elif partition_by:
         stored = spark.read.parquet(folder).schema
