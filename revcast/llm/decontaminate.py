@@ -130,11 +130,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, remove: str = "documents",
         .where(F.size("spans") > 0)
         .select("__key", "spans")
     )
-    keyed = docs.withColumn("__key", key)
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("__key"))
     if remove == "documents":
-        return keyed.join(hits, "__key", "left_anti").select(*docs.columns)
-    cleaned = F.when(F.col("spans").isNull(), F.col(text)).otherwise(without_spans(F.col(text), F.col("spans")))
-    return keyed.join(hits, "__key", "left").withColumn(text, cleaned).select(*docs.columns)
+        return keyed.join(hits, "__key", "left_anti").select("doc.*")
+    found = F.col(f"doc.{text}")
+    cleaned = F.when(F.col("spans").isNull(), found).otherwise(without_spans(found, F.col("spans")))
+    return keyed.join(hits, "__key", "left").select(
+        *(cleaned.alias(text) if c == text else F.col(f"doc.`{c}`") for c in docs.columns)
+    )
 
 
 def report_contamination(spark: SparkSession, location: str) -> DataFrame:

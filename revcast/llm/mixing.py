@@ -23,7 +23,6 @@ TEMPER = 0.7
 AT_ONCE = 2000
 
 DOMAINS = {"short": 0.2, "long": 0.8}
-LEVELS = ["domain", "lang", "source"]
 
 
 def _name(column: Column) -> Column:
@@ -73,7 +72,7 @@ def mix(
     seed: int = SEED,
     temper: float = TEMPER,
 ) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes, once for each ``epoch`` it takes them.
+    """The rows that the mixture takes: ``doc``, a row of ``docs``, and each ``epoch`` that takes it.
 
     ``levels`` names the tree's levels from the root down and ``weights`` the
     weight of a path such as ``("long", "de")`` among its siblings; 0 leaves a
@@ -83,8 +82,8 @@ def mix(
     """
     path = [f"__{k}" for k in range(len(levels))]
     row = F.xxhash64(F.lit(seed), *docs.columns)
-    named = docs.withColumns({p: _name(c) for p, c in zip(path, levels.values())} | {"__row": row})
-    light = stored(named.select(*path, "__row", n_tokens.cast("long").alias("n")), "mixture-rows")
+    keys = [*(_name(c).alias(p) for p, c in zip(path, levels.values())), row.alias("__row")]
+    light = stored(docs.select(*keys, n_tokens.cast("long").alias("n")), "mixture-rows")
     names = dict(zip(path, levels))
     leaves = light.groupBy(*path).agg(F.sum("n").alias("n_tokens"), F.count("*").alias("n_docs")).withColumnsRenamed(names).where("n_tokens > 0")
     budgets = leaf_budgets(leaves, list(levels), weights, tokens, max_epochs, temper).withColumnsRenamed({v: k for k, v in names.items()})
@@ -113,24 +112,22 @@ def mix(
     chosen = stored(plan.join(last, path, "left"), "mixture-cuts")
     whole = F.when(F.col("whole") > 0, F.sequence(F.lit(0), F.col("whole") - 1)).otherwise(F.array().cast("array<int>"))
     epochs = F.when(place <= F.col("last"), F.concat(whole, F.array("whole"))).otherwise(whole)
-    return named.join(chosen, path).select(*docs.columns, F.explode(epochs).alias("epoch"))
+    taken = docs.select(F.struct(*docs.columns).alias("doc"), *keys).join(chosen, path)
+    return taken.select("doc", F.explode(epochs).alias("epoch"))
 
 
-def document_levels() -> dict[str, Column]:
+def document_levels(text: Column, lang: Column, source: Column) -> dict[str, Column]:
     """Domain (short texts and long ones), language and source of a document."""
-    return {
-        "domain": F.when(F.length("text") >= 1000, "long").otherwise("short"),
-        "lang": F.col("lang"),
-        "source": F.col("source"),
-    }
+    return {"domain": F.when(F.length(text) >= 1000, "long").otherwise("short"), "lang": lang, "source": source}
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents mixed to the default weights of domains, as many words as there were."""
-    return mix(docs, document_levels(), {(k,): v for k, v in DOMAINS.items()}, F.size(split_words(F.col("text"))))
+    """Documents mixed to the default weights of domains, as many words as there were, by :func:`mix`."""
+    return mix(docs, document_levels(F.col("text"), F.col("lang"), F.col("source")), {(k,): v for k, v in DOMAINS.items()}, F.size(split_words(F.col("text"))))
 
 
 def mixture_of_documents(spark: SparkSession, location: str) -> DataFrame:
     """The documents of the default mixture, once for each epoch that takes them."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
-    return mix_documents(docs).select("doc_id", *(c.alias(n) for n, c in document_levels().items()), "epoch")
+    levels = document_levels(F.col("doc.text"), F.col("doc.lang"), F.col("doc.source"))
+    return mix_documents(docs).select("doc.doc_id", *(c.alias(n) for n, c in levels.items()), "epoch")

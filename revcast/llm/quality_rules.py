@@ -116,10 +116,10 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and blank texts have no words and are rejected as too short; repeated
     rows are judged alike; an empty table stays empty.
     """
-    source = docs.withColumn(WORDS, split_words(F.col(text)))
-    rules = default_rules(measures(F.col(text), F.col(WORDS)))
+    source = docs.select(F.struct(*docs.columns).alias("doc"), split_words(F.col(text)).alias(WORDS))
+    rules = default_rules(measures(F.col(f"doc.{text}"), F.col(WORDS)))
     order = cascade_order(source, rules)
-    return source.where(first_broken(rules, order).isNull()).drop(WORDS)
+    return source.where(first_broken(rules, order).isNull()).select("doc.*")
 
 
 def judge_documents(spark: SparkSession, location: str) -> DataFrame:
