@@ -32,17 +32,45 @@ from revcast.session import new_checkpoint_path
 CHUNK = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Words whose ids a Python worker remembers, about 150 MB.
+KEPT_WORDS = 1_000_000
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-    from tokenizers import Tokenizer
+class WordIds:
+    """A tokenizer and the ids of words it has already encoded, up to ``KEPT_WORDS``."""
 
-    return Tokenizer.from_str(definition)
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
+        from tokenizers import Tokenizer
 
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.forget()
 
-def _lists(encoded: list, ends: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.flat, self.sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return _lists(self.tokenizer.encode_batch(texts, add_special_tokens=False))
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The place of each distinct word among ``sizes``; new words are encoded."""
+        if len(self.place) > KEPT_WORDS:
+            self.forget()
+        new = [w for w in words if w not in self.place]
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        flat, sizes = self.encode(new)
+        self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
+        return np.fromiter((self.place[w] for w in words), dtype=np.int64, count=len(words))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(definition: str) -> WordIds:
+    """Lives as long as the Python worker, so later tasks find the words of earlier ones."""
+    return WordIds(definition)
+
+
+def _lists(encoded: list) -> tuple[np.ndarray, np.ndarray]:
     ids = [e.ids for e in encoded]
     sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
     flat = np.fromiter((i for one in ids for i in one), dtype=np.uint32, count=int(sizes.sum()))
@@ -55,23 +83,22 @@ def _take_runs(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return flat[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
 
 
-def encode_texts(tokenizer, texts: pa.Array, by_word: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(words: WordIds, texts: pa.Array, by_word: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts in one array, and how many each text has.
 
-    With ``by_word`` each distinct word of the batch is encoded once.  That gives
-    the same ids for tokenizers that drop white space and never join across it.
+    With ``by_word`` each distinct word is encoded once.  That gives the same ids
+    for tokenizers that drop white space and never join across it.
     """
     texts = pc.fill_null(texts, "")
     if not by_word:
-        return _lists(tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False))
-    words = pc.ascii_split_whitespace(texts)
-    distinct = words.flatten().dictionary_encode()
-    flat, sizes = _lists(tokenizer.encode_batch(distinct.dictionary.to_pylist(), add_special_tokens=False))
-    which = distinct.indices.to_numpy()
-    ids = _take_runs(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
-    ends = np.concatenate([[0], np.cumsum(sizes[which])])
-    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-    return ids, np.diff(ends[bounds])
+        return words.encode(texts.to_pylist())
+    split = pc.ascii_split_whitespace(texts)
+    distinct = split.flatten().dictionary_encode()
+    which = words.look_up(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+    sizes = words.sizes[which]
+    ids = _take_runs(words.flat, (np.cumsum(words.sizes) - words.sizes)[which], sizes)
+    bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+    return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[bounds])
 
 
 def _append_end(ids: np.ndarray, sizes: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +109,11 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, by_word: bool = True
     """Chunks of token ids in ascending order of ``doc_id``, with their place in the partition."""
 
     def chunks(batches):
-        tokenizer, part, before = _tokenizer(definition), TaskContext.get().partitionId(), 0
+        words, part, before = _word_ids(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                ids, sizes = _append_end(*encode_texts(tokenizer, some.column("text"), by_word), end_id)
+                ids, sizes = _append_end(*encode_texts(words, some.column("text"), by_word), end_id)
                 ends = np.cumsum(sizes)
                 first = 0
                 while first < len(sizes):
