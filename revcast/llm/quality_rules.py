@@ -116,10 +116,12 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     Null and blank texts have no words and are rejected as too short; repeated
     rows are judged alike; an empty table stays empty.
     """
-    source = docs.select(F.struct(*docs.columns).alias("doc"), split_words(F.col(text)).alias(WORDS))
-    rules = default_rules(measures(F.col(f"doc.{text}"), F.col(WORDS)))
-    order = cascade_order(source, rules)
-    return source.where(first_broken(rules, order).isNull()).select("doc.*")
+    order = cascade_order(
+        docs.select(text, split_words(F.col(text)).alias(WORDS)), default_rules(measures(F.col(text), F.col(WORDS)))
+    )
+    # Bound, the words are split once for all rules; as a column, each rule in the filter would split them anew.
+    broken = bind(split_words(F.col(text)), lambda words: first_broken(default_rules(measures(F.col(text), words)), order))
+    return docs.where(broken.isNull())
 
 
 def judge_documents(spark: SparkSession, location: str) -> DataFrame:
