@@ -135,9 +135,9 @@ class HoltWinters:
     def _run(y: np.ndarray, m: int, alpha: float, beta: float, gamma: float):
         seasonal = m > 0
         if seasonal:
-            level = y[:m].mean()
             trend = (y[m : 2 * m].mean() - y[:m].mean()) / m
-            season = y[:m] - level
+            level = y[:m].mean() - trend * (m + 1) / 2  # one step before the first value
+            season = y[:m] - level - trend * np.arange(1, m + 1)
         else:
             level, trend, season = y[0], y[1] - y[0], np.zeros(1)
         sse, count = 0.0, 0
@@ -177,39 +177,4 @@ class HoltWinters:
         return point + z * np.sqrt(mse) * np.sqrt(h)
 
 
-class FoundationModel:
-    """The pretrained time-series network, loaded once per task, used without fitting.
-
-    ``load()`` imports the ``chronos`` package and its weights when they are
-    installed.  Where they are not, it returns a stock stand-in with fixed
-    weights (``HoltWinters(fit=False)``) so the job still produces forecasts
-    of the same shape; ``loaded_network`` on the result tells which ran.
-    """
-
-    def __init__(self, name: str = "amazon/chronos-bolt-small", season_length: int = 12):
-        self.name = name
-        self.season_length = season_length
-
-    def load(self):
-        try:
-            import torch
-            from chronos import BaseChronosPipeline
-        except ImportError:
-            stand_in = HoltWinters(self.season_length, fit=False)
-            stand_in.loaded_network = False
-            return stand_in
-        pipeline = BaseChronosPipeline.from_pretrained(self.name, device_map="cpu", torch_dtype=torch.float32)
-
-        class _Network:
-            loaded_network = True
-
-            def predict(self, history, horizon, levels):
-                quantiles, _ = pipeline.predict_quantiles(
-                    context=torch.tensor(history), prediction_length=horizon, quantile_levels=list(levels)
-                )
-                return quantiles[0].numpy().T
-
-        return _Network()
-
-
-__all__ = ["DriftModel", "FoundationModel", "HoltWinters", "forecast_with"]
+__all__ = ["DriftModel", "HoltWinters", "forecast_with"]

@@ -153,10 +153,3 @@ def fit_holt_winters(spark: SparkSession, location: str) -> DataFrame:
     from revcast.operators.custom_models import HoltWinters, forecast_with
 
     return forecast_with(revenue_series(spark, location), KEYS, HoltWinters(12))
-
-
-def forecast_foundation_model(spark: SparkSession, location: str) -> DataFrame:
-    """Every monthly series forecast by the pretrained network, not fitted to the data."""
-    from revcast.operators.custom_models import FoundationModel, forecast_with
-
-    return forecast_with(revenue_series(spark, location), KEYS, FoundationModel())

@@ -19,8 +19,8 @@ from revcast.operators import evaluate, forecast, registry
 from revcast.operators import series as ser
 from revcast.plans.features import device_revenue
 from revcast.session import DEFAULT_SCHEMA, materialize
-from revcast.sources import read_source, write_partitions, write_table
-from revcast.sources.tables import table_exists
+from revcast.sources import read_source, write_table
+from revcast.sources.tables import table_exists, write_partition
 
 KEYS = ["device_type"]
 MODEL_NAME = "revenue_forecast"
@@ -44,7 +44,7 @@ def store_model_version(
     if not keys:
         rows = rows.withColumn("device_type", F.lit(None).cast("string"))
     ordered = rows.select("model", "device_type", "freq", "last_date", "n", "sigma", "params", "version")
-    write_partitions(ordered, table, ["version"])
+    write_partition(ordered, table, "version", version)
     return spark.table(table).where(F.col("version") == version).select(
         "version", "model", "device_type", "freq", "last_date", "n", "sigma", "params"
     )
@@ -67,25 +67,20 @@ def forecast_champion(
     location: str,
     model_name: str = MODEL_NAME,
     alias: str = "champion",
-    model: str = "trend",
     schema: str = DEFAULT_SCHEMA,
+    aliases: DataFrame | None = None,
 ) -> DataFrame:
-    """Forecast every series with the version the alias points to.
+    """Forecast every stored series with the version the alias points to.
 
-    The version named by the source alias log is first fitted on the current
-    tables and stored, then the forecast is made from the stored rows alone.
+    ``aliases`` is the log of alias moves, by default the one in ``location``;
+    training keeps its own in table ``model_aliases``.  Nothing is fitted: there
+    are no rows if the alias is absent or its version is not stored.
     """
-    aliases = read_source(spark, location, "model_aliases")
-    target = registry.resolve_aliases(aliases).where(
-        (F.col("model_name") == model_name) & (F.col("alias") == alias)
-    ).select("version").collect()
+    log = read_source(spark, location, "model_aliases") if aliases is None else aliases
     table = f"{schema}.{model_name}"
-    if target:
-        store_model_version(spark, _series(spark, location), KEYS, int(target[0]["version"]), model, table)
     if not table_exists(spark, table):
-        empty = forecast.forecast_quantiles(_series(spark, location).limit(0), KEYS)
-        return empty
-    return registry.forecast_alias(spark.table(table), aliases, KEYS, model_name, alias)
+        return forecast.forecast_quantiles(_series(spark, location).limit(0), KEYS)
+    return registry.forecast_alias(spark.table(table), log, KEYS, model_name, alias)
 
 
 def metrics_log(
@@ -98,7 +93,7 @@ def metrics_log(
     pairs = evaluate.backtest(_series(spark, location), KEYS, model)
     rows = registry.metrics_rows(evaluate.error_metrics(pairs, KEYS), KEYS, run_id, model)
     table = f"{schema}.forecast_metrics"
-    write_partitions(rows.select("model", "device_type", "metric", "value", "run_id"), table, ["run_id"])
+    write_partition(rows.select("model", "device_type", "metric", "value", "run_id"), table, "run_id", run_id)
     return spark.table(table).where(F.col("run_id") == run_id).select(
         "run_id", "model", "device_type", "metric", "value"
     )
@@ -128,8 +123,8 @@ def train_revenue_forecast(
     rows = registry.metrics_rows(evaluate.error_metrics(pairs, []), [], run_id, model).withColumn(
         "device_type", F.lit(None).cast("string")
     )
-    write_partitions(
-        rows.select("model", "device_type", "metric", "value", "run_id"), f"{schema}.forecast_metrics", ["run_id"]
+    write_partition(
+        rows.select("model", "device_type", "metric", "value", "run_id"), f"{schema}.forecast_metrics", "run_id", run_id
     )
 
     table = f"{schema}.{MODEL_NAME}"

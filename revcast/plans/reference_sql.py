@@ -145,7 +145,7 @@ UNION ALL
 SELECT 'forecast_features', count(*) FROM ({FORECAST_FEATURES_SQL})"""
 
 SOURCE_QUALITY_REPORT_SQL = """SELECT rule, passed, total - passed AS failed FROM (
-    SELECT 'known_user' AS rule, 1 AS o,
+    SELECT 'logged_in_user' AS rule, 1 AS o,
            count_if(coalesce(user_id IS NOT NULL AND user_id <> '00000000-0000-0000-0000-000000000000', false)) AS passed,
            count(*) AS total FROM ad_log
     UNION ALL SELECT 'timestamp_in_span', 2,

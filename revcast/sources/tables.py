@@ -15,6 +15,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcast.session import materialize
+
 
 def _split(name: str) -> tuple[str, str]:
     parts = name.split(".")
@@ -54,12 +56,14 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
 def publish_folder(spark: SparkSession, name: str, folder: str, partition_by: list[str] | None = None) -> None:
     """Point table ``name`` at a folder of Parquet files already written.
 
-    An unpartitioned table switches in one catalog step; a partitioned one is
-    re-registered over the folder, which is brief but not a single step.
+    An unpartitioned table with the same columns switches in one catalog step; a
+    partitioned one, or one whose columns change, is registered afresh over the
+    folder, which is brief but not a single step.
     """
     schema, _ = _split(name)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    if partition_by and table_exists(spark, name):
+    fields = [(f.name, f.dataType) for f in spark.read.parquet(folder).schema]
+    if table_exists(spark, name) and (partition_by or fields != [(f.name, f.dataType) for f in spark.table(name).schema]):
         # Partition entries point at their own folders, so a partitioned table
         # is registered afresh over the new folder.  The table is external
         # (it has a location), so dropping it removes catalog entries only.
@@ -81,6 +85,17 @@ def publish_folder(spark: SparkSession, name: str, folder: str, partition_by: li
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{folder}'")
 
 
+def write_partition(df: DataFrame, name: str, column: str, value: str | int) -> None:
+    """Replace the partition ``column = value`` of table ``name`` by ``df``, also if it has no rows."""
+    spark = df.sparkSession
+    df = materialize(df)
+    write_partitions(df, name, [column])
+    if df.isEmpty():
+        escaped = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(str(value))
+        df.drop(column).write.mode("overwrite").parquet(f"{_table_location(spark, name)}/{column}={escaped}")
+        spark.catalog.refreshTable(name)
+
+
 def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
     """Replace only the partitions of table ``name`` that ``df`` has rows for.
 

@@ -23,24 +23,37 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from revcast.functions.dates import date_key, utc_date
 from revcast.operators import features as feat
 from revcast.session import DEFAULT_SCHEMA, new_checkpoint_path
-from revcast.sources import read_sources, write_table
+from revcast.sources import read_sources
 from revcast.sources.tables import publish_folder
 from revcast.sources.schemas import AD_LOG_SCHEMA
 
 
-def impression_stream(
-    spark: SparkSession, folder: str, file_glob: str = "ad_log*.parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """Impression files arriving in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(AD_LOG_SCHEMA).option("pathGlobFilter", file_glob)
+def _names_in(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder; None if there is no such folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target) or not files.getFileStatus(target).isDirectory():
+        return None
+    return [f.getPath().getName() for f in files.listStatus(target)]
+
+
+def impression_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Impression files arriving in ``folder`` as a stream with the declared schema.
+
+    The table is the folder ``ad_log.parquet`` if there is one, with all its part
+    files; else it is the file of that name and any ``ad_log-....parquet`` beside it.
+    """
+    reader = spark.readStream.schema(AD_LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table = f"{folder}/ad_log.parquet"
+    if _names_in(spark, table) is not None:
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", "{ad_log.parquet,ad_log-*.parquet}").parquet(folder)
 
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -81,6 +94,32 @@ def _finish(spark: SparkSession, query, table: str) -> None:
         spark.catalog.refreshTable(table)
 
 
+def _latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The newest completely written ``batch=N`` folder, of those with N under ``before`` if given."""
+    numbers = [int(n[6:]) for n in _names_in(spark, folder) or [] if n.startswith("batch=")]
+    for n in sorted((n for n in numbers if before is None or n < before), reverse=True):
+        if "_SUCCESS" in (_names_in(spark, f"{folder}/batch={n}") or []):
+            return f"{folder}/batch={n}"
+    return None
+
+
+def _write_result(spark: SparkSession, folder: str, table: str):
+    """Writes each batch's whole result beside the checkpoint and points ``table`` at it."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        publish_folder(spark, table, path)
+
+    return write
+
+
+def _restore(spark: SparkSession, folder: str, table: str) -> None:
+    """Register the newest saved result again where the catalog does not know ``table``."""
+    if not spark.catalog.tableExists(table) and (latest := _latest_batch(spark, folder)):
+        publish_folder(spark, table, latest)
+
+
 def _result(spark: SparkSession, table: str) -> DataFrame | None:
     """The job's table; None while a continuous query has not yet written it."""
     return spark.table(table) if spark.catalog.tableExists(table) else None
@@ -108,8 +147,10 @@ def daily_revenue_stream(
     daily = stream.groupBy(utc_date("timestamp").alias("date")).agg(
         F.sum("net_value").alias("revenue"), F.count(F.lit(1)).alias("records")
     )
-    writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
-    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-daily-revenue"), trigger_once, table)
+    cp = checkpoint or new_checkpoint_path(spark, "stream-daily-revenue")
+    writer = daily.writeStream.outputMode("complete").foreachBatch(_write_result(spark, f"{cp}/result", table))
+    _restore(spark, f"{cp}/result", table)
+    _run(spark, writer, cp, trigger_once, table)
     return _result(spark, table)
 
 
@@ -136,8 +177,10 @@ def approx_impressions_stream(
         .agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))
         .select("date", F.hll_sketch_estimate("ids").alias("impressions"))
     )
-    writer = daily.writeStream.outputMode("complete").foreachBatch(lambda df, _: write_table(df, table))
-    _run(spark, writer, checkpoint or new_checkpoint_path(spark, "stream-approx-impressions"), trigger_once, table)
+    cp = checkpoint or new_checkpoint_path(spark, "stream-approx-impressions")
+    writer = daily.writeStream.outputMode("complete").foreachBatch(_write_result(spark, f"{cp}/result", table))
+    _restore(spark, f"{cp}/result", table)
+    _run(spark, writer, cp, trigger_once, table)
     return _result(spark, table)
 
 
@@ -173,25 +216,13 @@ def dedup_stream(
         publish_folder(spark, table, output, ["batch_id"])
 
     writer = unique.writeStream.outputMode("append").foreachBatch(land)
+    if not spark.catalog.tableExists(table) and _names_in(spark, output):
+        publish_folder(spark, table, output, ["batch_id"])
     _run(spark, writer, cp, trigger_once, table, rocksdb=True)
     result = _result(spark, table)
     return None if result is None else result.select(*columns)
 
 
-def _previous_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest batch before ``batch_id``, if any."""
-    if batch_id == 0:
-        return None
-    previous = _read_if_present(spark, f"{snapshots}/batch={batch_id - 1}")
-    if previous is not None:
-        return previous
-    every = _read_if_present(spark, snapshots)
-    if every is None:
-        return None
-    earlier = [r[0] for r in every.where(F.col("batch") < batch_id).agg(F.max("batch")).collect() if r[0] is not None]
-    return spark.read.parquet(f"{snapshots}/batch={earlier[0]}") if earlier else None
-
-
 def _add_by_day_and_device(previous: DataFrame | None, delta: DataFrame, columns: list[str]) -> DataFrame:
     """Per (date, device_type) sums of ``columns`` over the previous state and a batch's delta."""
     if previous is None:
@@ -202,10 +233,9 @@ def _add_by_day_and_device(previous: DataFrame | None, delta: DataFrame, columns
 
 def _state_sink(spark: SparkSession, snapshots: str, state_table: str, delta_of, columns: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merged = _add_by_day_and_device(_previous_snapshot(spark, snapshots, batch_id), delta_of(batch), columns)
-        path = f"{snapshots}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(path)
-        publish_folder(spark, state_table, path)
+        latest = _latest_batch(spark, snapshots, before=batch_id)
+        previous = spark.read.parquet(latest) if latest else None
+        _write_result(spark, snapshots, state_table)(_add_by_day_and_device(previous, delta_of(batch), columns), batch_id)
 
     return merge
 
@@ -269,6 +299,17 @@ def forecast_features_stream(
     def impression_delta(batch: DataFrame) -> DataFrame:
         return batch.groupBy("date", "device_type").agg(F.count(F.lit(1)).alias("impressions"))
 
+    day_and_device = "date string, device_type string"
+    for state, name, sums in (
+        (revenue_state, "revenue-state", "revenue double, valued bigint, rows bigint"),
+        (impression_state, "impression-state", "impressions bigint"),
+    ):
+        _restore(spark, f"{cp}/{name}", state)
+        if not spark.catalog.tableExists(state):
+            path = f"{cp}/{name}/none-yet"
+            spark.createDataFrame([], f"{day_and_device}, {sums}").write.mode("overwrite").parquet(path)
+            publish_folder(spark, state, path)
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_feature_view_sql(revenue_state, impression_state)}")
 
     # The two queries run side by side; with trigger_once both are awaited.
     running = [
@@ -294,21 +335,9 @@ def forecast_features_stream(
             impression_state,
         ),
     ]
-    if not trigger_once:
-        return _result(spark, table)
-    for query, state in running:
-        _finish(spark, query, state)
-    if spark.catalog.tableExists(revenue_state) and not spark.catalog.tableExists(impression_state):
-        empty = spark.createDataFrame([], "date string, device_type string, impressions bigint")
-        path = f"{cp}/impression-state/empty"
-        empty.write.mode("overwrite").parquet(path)
-        publish_folder(spark, impression_state, path)
-    if not spark.catalog.tableExists(revenue_state):
-        # No impression has arrived yet: the feature table is empty.
-        return feat.with_calendar(
-            spark.createDataFrame([], "date string, device_type string, revenue double, impressions bigint")
-        ).select(*feat.FEATURE_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {_feature_view_sql(revenue_state, impression_state)}")
+    if trigger_once:
+        for query, state in running:
+            _finish(spark, query, state)
     return spark.table(table)
 
 
@@ -328,13 +357,6 @@ FROM {revenue_state} r
 LEFT JOIN {impression_state} i ON r.date <=> i.date AND r.device_type <=> i.device_type"""
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _static(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
     s = read_sources(spark, location, names=("ir_df", "qoe_df"))
     return s["ir_df"], s["qoe_df"]

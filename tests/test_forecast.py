@@ -145,15 +145,13 @@ def test_series_context_and_tail(spark):
     assert [(r.pos, r.value) for r in tail] == [(1, 5.0), (2, 4.0)]
 
 
-def test_foundation_model_job_shape(spark, data_dir):
-    from revcast.plans import forecasting
-
-    location = f"{data_dir}/sf0.001"
-    out = forecasting.forecast_foundation_model(spark, location).toPandas()
-    n_series = forecasting.revenue_series(spark, location).select("device_type").distinct().count()
-    assert len(out) == 36 * n_series and np.isfinite(out.prediction).all()
-    wide = out.pivot_table(index=["device_type", "step"], columns="quantile", values="prediction", dropna=False)
-    assert (wide[0.1] <= wide[0.5]).all() and (wide[0.5] <= wide[0.9]).all()
+def test_holt_winters_continues_lines_and_seasons(spark):
+    for months in (24, 36):
+        line = [100.0 + 5 * i for i in range(months + 12)]
+        wave = [v + 20 * np.sin(i / 12 * 2 * np.pi) for i, v in enumerate(line)]
+        got = HoltWinters(12).predict(np.array(line[:months]), 12, [0.5])[0]
+        assert np.allclose(got, line[months:])
+        assert np.allclose(HoltWinters(12).predict(np.array(wave[:months]), 12, [0.5])[0], wave[months:], atol=8)
 
 
 def test_series_depend_only_on_their_own_history(spark):

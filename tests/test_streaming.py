@@ -147,3 +147,24 @@ def test_fresh_dedup_run_does_not_see_an_earlier_run(spark, sources, tmp_path):
     arriving_files(spark, part, second, 1)
     got = streams.dedup_stream(spark, second, table="t_stream.unique_again", files_per_batch=1)
     assert got.count() == part.select("ad_impression_id").distinct().count()
+
+
+def test_streams_read_a_table_stored_as_a_folder_and_survive_a_lost_catalog(spark, sources, folder):
+    ad, ir, qoe = sources["ad_log"], sources["ir_df"], sources["qoe_df"]
+    ad.repartition(3).write.parquet(f"{folder}/ad_log.parquet")
+    ad.limit(5).coalesce(1).write.parquet(f"{folder}/ad_log_old.parquet")
+    daily_cp, features_cp = new_checkpoint_path(spark, "test-daily"), new_checkpoint_path(spark, "test-features")
+
+    def run():
+        daily = streams.daily_revenue_stream(spark, folder, daily_cp, table="t_stream.by_folder")
+        features = streams.forecast_features_stream(spark, folder, ir, qoe, features_cp, table="t_stream.features_by_folder")
+        return daily.collect(), features.count()
+
+    daily, n_features = run()
+    assert sum(r.records for r in daily) == ad.count() and n_features > 0
+    spark.sql("DROP VIEW t_stream.features_by_folder")
+    for t in spark.catalog.listTables("t_stream"):  # as in a new process with an empty catalog
+        if t.name == "by_folder" or "_state_" in t.name:
+            spark.sql(f"DROP TABLE t_stream.{t.name}")
+    again, n_again = run()
+    assert sorted(map(str, again)) == sorted(map(str, daily)) and n_again == n_features

@@ -10,6 +10,7 @@ from revcast.operators import quality, registry
 from revcast.plans import models, tables
 from revcast.sources import readers, write_partitions, write_table
 from revcast.sources.readers import SourceSchemaError
+from revcast.sources.tables import write_partition
 
 
 def test_write_twice_keeps_one_copy_and_failed_write_keeps_previous(spark):
@@ -99,17 +100,36 @@ def test_alias_resolution(spark):
     assert got == [("champion", 3)]
 
 
-def test_champion_forecast_equals_trend_and_versions_are_separate(spark, data_dir):
+def test_champion_forecasts_the_stored_version_and_changes_nothing(spark, data_dir):
+    from revcast.plans import forecasting
+
     location = f"{data_dir}/sf0.001"
     schema = "t_models"
+    assert models.forecast_champion(spark, location, schema=schema).count() == 0
     models.fit_model_table(spark, location, version=1, model="naive", schema=schema)
+    assert models.forecast_champion(spark, location, schema=schema).count() == 0
+    models.fit_model_table(spark, location, version=8, model="drift", schema=schema)
+    before = spark.table(f"{schema}.revenue_forecast").collect()
     champion = models.forecast_champion(spark, location, schema=schema)
-    from revcast.plans import forecasting
+    drift = forecasting.forecast_drift(spark, location)
+    assert champion.exceptAll(drift).count() == 0 and drift.exceptAll(champion).count() == 0
+    assert sorted(map(str, spark.table(f"{schema}.revenue_forecast").collect())) == sorted(map(str, before))
+
+
+def test_write_table_replaces_columns_and_rows(spark):
+    write_table(spark.createDataFrame([(1, "x")], "a int, b string"), "t_columns.t")
+    second = spark.createDataFrame([(2, 0.5, True), (3, None, False)], "a int, c double, d boolean")
+    write_table(second, "t_columns.t")
+    got = spark.table("t_columns.t")
+    assert got.columns == ["a", "c", "d"] and sorted(got.collect()) == sorted(second.collect())
+
 
-    trend = forecasting.forecast_trend(spark, location)
-    assert champion.exceptAll(trend).count() == 0 and trend.exceptAll(champion).count() == 0
-    versions = {r.version for r in spark.table(f"{schema}.revenue_forecast").select("version").distinct().collect()}
-    assert versions == {1, 8}
+def test_rewriting_a_partition_without_rows_clears_it(spark):
+    rows = spark.createDataFrame([(1, "a b/c"), (2, "other")], "x int, run_id string")
+    for run in ("a b/c", "other"):
+        write_partition(rows.where(F.col("run_id") == run), "t_empty.runs", "run_id", run)
+    write_partition(rows.limit(0), "t_empty.runs", "run_id", "a b/c")
+    assert [tuple(r) for r in spark.table("t_empty.runs").collect()] == [(2, "other")]
 
 
 def test_metrics_log_rerun_replaces_only_its_run(spark, data_dir):
