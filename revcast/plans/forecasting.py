@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcast.functions.dates import date_key
 from revcast.operators import evaluate, forecast, series
 from revcast.plans.features import device_revenue
 from revcast.session import materialize
+from revcast.sources import read_source
 
 KEYS = ["device_type"]
 
@@ -80,6 +82,16 @@ def forecast_daily_by_device(spark: SparkSession, location: str) -> DataFrame:
     return forecast.forecast_quantiles(revenue_series(spark, location, freq="day"), KEYS, "trend", freq="day")
 
 
+def forecast_by_ad_type(spark: SparkSession, location: str) -> DataFrame:
+    """Trend forecast of each ad type's daily revenue, 12 days ahead, for planning placements.
+
+    Ad types count as stored; impressions without one form a series of their own.
+    """
+    impressions = read_source(spark, location, "ad_log")
+    valued = impressions.select("ad_type", date_key("timestamp").alias("date"), F.col("net_value").alias("revenue"))
+    return forecast.forecast_quantiles(series.revenue_series(valued, ["ad_type"], "day"), ["ad_type"], "trend", freq="day")
+
+
 def forecast_matrix(spark: SparkSession, location: str) -> DataFrame:
     """The trend forecast as one row per series and level, one column per step."""
     return forecast.forecast_matrix(forecast_trend(spark, location), KEYS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revcast.operators import evaluate, forecast, series
 from revcast.operators.custom_models import DriftModel, HoltWinters, forecast_with
+from revcast.plans import forecasting
 from tests.helpers import assert_same_rows, rows_of_spark
 
 
@@ -164,3 +165,19 @@ def test_series_depend_only_on_their_own_history(spark):
     with_c = forecast_with(a.unionByName(c), ["device_type"], HoltWinters(12)).where("device_type = 'a'")
     assert_same_rows(rows_of_spark(with_b), rows_of_spark(alone))
     assert_same_rows(rows_of_spark(with_c), rows_of_spark(alone))
+
+
+def test_ad_type_forecast_continues_daily_sums(spark, tmp_path):
+    day = "timestamp'2024-03-0{}T12:00:00Z'"
+    rows = [("a", 1, 1.0), ("a", 1, 1.0), ("a", 2, None), ("a", 2, 4.0), ("a", 4, 8.0), ("a", 3, 6.0), (None, 1, 5.0)]
+    parts = [f"SELECT {i} AS n, {repr(t) if t else 'NULL'} AS ad_type, {day.format(d)} AS timestamp, {'NULL' if v is None else v} AS net_value" for i, (t, d, v) in enumerate(rows)]
+    frame = spark.sql(" UNION ALL ".join(parts)).select(
+        F.col("n").cast("string").alias("ad_impression_id"), F.lit("u").alias("user_id"), F.lit("x").alias("ad_id"),
+        F.col("net_value").cast("double").alias("net_value"), "timestamp", F.lit(5).cast("bigint").alias("duration"),
+        "ad_type", F.lit(1.0).cast("double").alias("completion_rate"),
+    )
+    frame.write.parquet(str(tmp_path / "ad_log.parquet"))
+    got = forecasting.forecast_by_ad_type(spark, str(tmp_path)).where("quantile = 0.5").collect()
+    line = {r.step: (r.date, r.prediction) for r in got if r.ad_type == "a"}
+    assert len(got) == 24 and line[1][0] == date(2024, 3, 5) and np.isclose(line[1][1], 10) and np.isclose(line[12][1], 32)
+    assert {r.prediction for r in got if r.ad_type is None} == {5.0}
