@@ -32,8 +32,10 @@ from revcast.session import new_checkpoint_path
 CHUNK = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words whose ids a Python worker remembers, about 150 MB.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, about 100 MB.
+KEPT_WORDS = 500_000
+#: Texts handed to the tokenizer at once; what it returns is far larger than the ids.
+AT_ONCE = 10_000
 
 
 class WordIds:
@@ -51,7 +53,11 @@ class WordIds:
         self.flat, self.sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _lists(self.tokenizer.encode_batch(texts, add_special_tokens=False))
+        parts = [
+            _lists(self.tokenizer.encode_batch_fast(texts[at : at + AT_ONCE], add_special_tokens=False))
+            for at in range(0, max(len(texts), 1), AT_ONCE)
+        ]
+        return np.concatenate([flat for flat, _ in parts]), np.concatenate([sizes for _, sizes in parts])
 
     def look_up(self, words: list[str]) -> np.ndarray:
         """The place of each distinct word among ``sizes``; new words are encoded."""
