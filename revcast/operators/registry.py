@@ -71,15 +71,45 @@ def forecast_alias(
     return forecast_from_fitted(chosen, keys, horizon, levels)
 
 
-def metrics_rows(metrics: DataFrame, keys: list[str], run_id: str, model: str) -> DataFrame:
-    """Per-series metrics as long rows ``run_id, model, keys..., metric, value``."""
+def stored_lines(models: DataFrame, aliases: DataFrame, model_name: str) -> DataFrame:
+    """``model_name, version, device_type, first_date, a, b`` of every stored daily line.
+
+    ``version`` is text: each version appears under its number and under every
+    alias that points to it.  Models without a line (seasonal ones) have NULLs.
+    """
+    code, p, n = F.col("params")[0], F.col("params"), F.col("n")
+    slope = F.when(code == 0, F.lit(0.0)).when(code.isin(2, 3), p[2])
+    start = F.when(code == 2, p[1] - p[2] * n).when(code.isin(0, 3), p[1])
+    lines = models.where(F.col("freq") == "day").select(
+        F.lit(model_name).alias("model_name"),
+        "version",
+        "device_type",
+        F.date_sub("last_date", (n - 1).cast("int")).alias("first_date"),
+        start.alias("a"),
+        slope.alias("b"),
+    )
+    named = resolve_aliases(aliases.where(F.col("model_name") == model_name)).select("version", "alias")
+    by_alias = lines.join(F.broadcast(named), "version").withColumn("version", F.col("alias")).drop("alias")
+    return lines.withColumn("version", F.col("version").cast("string")).unionByName(by_alias)
+
+
+METRICS = {"MAE": "mae", "MSE": "mse", "RMSE": "rmse", "MAPE": "mape"}
+
+
+def metrics_rows(
+    metrics: DataFrame, keys: list[str], run_id: str, model: str, names: dict[str, str] = METRICS
+) -> DataFrame:
+    """Per-series metrics as long rows ``run_id, model, keys..., metric, value``.
+
+    ``names`` maps the logged names to columns of ``metrics``.
+    """
     long = metrics.select(
         *keys,
         F.explode(
             F.array(
                 *[
                     F.struct(F.lit(name).alias("metric"), F.col(col).cast("double").alias("value"))
-                    for name, col in (("MAE", "mae"), ("MSE", "mse"), ("RMSE", "rmse"), ("MAPE", "mape"))
+                    for name, col in names.items()
                 ]
             )
         ).alias("m"),

@@ -5,40 +5,46 @@
 * ``score_rows`` joins each row to its series' line (NULL device matches NULL)
   and evaluates it at the row's date; the join keeps every row and has no
   size limit on the model.
-* ``register_predict_function`` exposes the same lines to SQL as
-  ``predict_revenue(model_name, struct(*))``.  Its parameters are shipped to
-  the executors as a broadcast, so the number of series is checked first.
-* ``ZeroShotForecaster`` is a SQL table function that predicts each row of a
-  device from that device's earlier rows with a fixed smoothing model that
-  is never fitted to the data.
+* ``score_with`` runs a caller's model object over whole rows.
+* ``register_predict_function`` exposes lines to SQL as
+  ``predict_revenue(model, version, date, device_type)``.  Spark turns the call
+  into joins, so the number of series is not limited.
+* ``ZERO_SHOT_SQL`` predicts each row of a device from that device's earlier
+  rows, without any fitting.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import pandas_udf
 
 from revcast.functions.dates import as_date
 
 LINE_COLUMNS = ["first_date", "a", "b"]
-# Stands for a NULL device inside pandas joins, where NULL keys never match.
-_NULL_KEY = "\u0000null"
+
+# The mean of the last seven earlier days, or the last known value if they have
+# none; ``features`` is the frame passed along with the statement.
+ZERO_SHOT_SQL = """
+SELECT date, device_type,
+       CAST(IF(date IS NULL, NULL, coalesce(avg(revenue) OVER last_days, last_value(revenue) IGNORE NULLS OVER earlier))
+            AS FLOAT) AS predicted_revenue
+FROM {features}
+WINDOW last_days AS (PARTITION BY device_type, date IS NULL ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+       earlier AS (PARTITION BY device_type, date IS NULL ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
 
 
-def trend_lines(series: DataFrame, keys: list[str], model_name: str | None = None) -> DataFrame:
+def trend_lines(series: DataFrame, keys: list[str]) -> DataFrame:
     """``keys..., first_date, a, b`` per series; a one-point series has ``b = 0``."""
     whole = Window.partitionBy(*keys)
     t = F.datediff("date", F.min("date").over(whole)) + 1
     indexed = series.withColumn("t", t.cast("double")).withColumn("first_date", F.min("date").over(whole))
     b = F.coalesce(F.regr_slope("value", "t"), F.lit(0.0))
-    lines = indexed.groupBy(*keys).agg(
+    return indexed.groupBy(*keys).agg(
         F.min("first_date").alias("first_date"), b.alias("b"), F.avg("value").alias("ybar"), F.avg("t").alias("tbar")
     ).select(*keys, "first_date", (F.col("ybar") - F.col("b") * F.col("tbar")).alias("a"), "b")
-    if model_name is not None:
-        lines = lines.select(F.lit(model_name).alias("model_name"), *keys, *LINE_COLUMNS)
-    return lines
 
 
 def line_value(first_date: Column, a: Column, b: Column, date: Column) -> Column:
@@ -60,66 +66,57 @@ def score_rows(rows: DataFrame, lines: DataFrame, keys: list[str], name: str = "
     return joined.select(*[F.col(f"r.`{c}`") for c in rows.columns], value.alias(name))
 
 
-def register_predict_function(
-    spark: SparkSession, lines: DataFrame, name: str = "predict_revenue", max_series: int = 1_000_000
-) -> None:
-    """Register ``name(model_name, row)`` for SQL, returning a row's predicted revenue.
+class ImpressionRate:
+    """A model that values every impression alike, with more or less at weekends."""
 
-    ``lines`` has ``model_name, device_type, first_date, a, b``.  The row
-    struct needs ``date`` and ``device_type`` fields.  Unknown model or
-    series, or a NULL date, give NULL.  Raises when the lines exceed
-    ``max_series`` rows; use ``score_rows`` for models of any size.
-    """
-    count = lines.count()
-    if count > max_series:
-        raise ValueError(f"{count} series exceed the {max_series} that SQL scoring broadcasts")
-    params = lines.select("model_name", "device_type", *LINE_COLUMNS).toPandas()
-    params["first_date"] = pd.to_datetime(params["first_date"])
-    params["device_type"] = params["device_type"].fillna(_NULL_KEY)
-    shared = spark.sparkContext.broadcast(params)
+    def __init__(self, value: float = 20.0, weekend_factor: float = 1.2):
+        self.value = value
+        self.weekend_factor = weekend_factor
 
-    @pandas_udf("double")
-    def predict(model_name: pd.Series, row: pd.DataFrame) -> pd.Series:
-        rows = pd.DataFrame(
-            {
-                "model_name": model_name.to_numpy(),
-                "device_type": row["device_type"].fillna(_NULL_KEY).to_numpy(),
-                "day": pd.to_datetime(row["date"], format="%Y-%m-%d", errors="coerce").to_numpy(),
-            }
-        )
-        hit = rows.merge(shared.value, on=["model_name", "device_type"], how="left")
-        t = (hit["day"] - hit["first_date"]).dt.days + 1
-        return (hit["a"] + hit["b"] * t).astype("float64")
-
-    spark.udf.register(name, predict)
-
-
-@udtf(returnType="date string, device_type string, predicted_revenue float")
-class ZeroShotForecaster:
-    """Predicts each row's revenue from earlier rows of the same partition.
-
-    The model is simple exponential smoothing with a fixed weight of 0.5 on
-    the newest value: it is not fitted to the data, and a constant history c
-    predicts exactly c.  The first row of a partition and rows with a NULL
-    date get NULL; NULL revenues are skipped.  Call it with the rows of one
-    device per partition, in date order:
-    ``zero_shot_forecast(TABLE(t) PARTITION BY device_type ORDER BY date)``.
+    def predict(self, rows: pd.DataFrame) -> pd.Series:
+        weekend = rows["dayofweek"].isin([1, 7])
+        return self.value * rows["impressions"] * weekend.map({True: self.weekend_factor, False: 1.0})
+
+
+def score_with(rows: DataFrame, model, name: str = "predictions") -> DataFrame:
+    """Every row once, unchanged, plus what ``model`` returns for it.
+
+    ``model`` is any picklable object with ``predict(rows)``: it gets a pandas
+    frame with all columns of some rows and returns a number or None for each.
     """
 
-    weight = 0.5
+    @pandas_udf("double")
+    def predict(row: pd.DataFrame) -> pd.Series:
+        return pd.Series(model.predict(row), dtype="float64")
 
-    def __init__(self) -> None:
-        self.level = None
+    return rows.withColumn(name, predict(F.struct(*[F.col(f"`{c}`") for c in rows.columns])))
 
-    def eval(self, row):
-        if row["date"] is None:
-            yield row["date"], row["device_type"], None
-            return
-        yield row["date"], row["device_type"], self.level
-        value = row["revenue"]
-        if value is not None:
-            self.level = value if self.level is None else self.weight * value + (1 - self.weight) * self.level
 
+def register_predict_function(lines: DataFrame, name: str = "predict_revenue") -> None:
+    """Register ``name(model, version, date, device_type)`` for SQL, a row's predicted revenue.
 
-def register_zero_shot_function(spark: SparkSession, name: str = "zero_shot_forecast") -> None:
-    spark.udtf.register(name, ZeroShotForecaster)
+    ``lines`` has ``model_name, version, device_type, first_date, a, b``, where
+    ``version`` is a number or an alias as text.  A series that the version lacks
+    and a NULL date give NULL; a version without any line raises an error that
+    names it.
+    """
+    spark = lines.sparkSession
+    lines.createOrReplaceTempView(f"{name}_lines")
+    stored = f"FROM {name}_lines l WHERE l.model_name = wanted_model AND l.version = wanted_version"
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_series(wanted_model STRING, wanted_version STRING)
+        RETURNS BIGINT RETURN (SELECT count(*) {stored})"""
+    )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_line(wanted_model STRING, wanted_version STRING, device STRING)
+        RETURNS STRUCT<first_date DATE, a DOUBLE, b DOUBLE>
+        RETURN (SELECT max(struct(l.first_date, l.a, l.b)) {stored} AND l.device_type <=> device)"""
+    )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(model STRING, version STRING, day STRING, device STRING)
+        RETURNS DOUBLE RETURN if(
+            {name}_series(model, version) = 0,
+            raise_error(concat('model ', model, ' has no stored version or alias ', version)),
+            transform(array({name}_line(model, version, device)),
+                      l -> l.a + l.b * (datediff(to_date(day, 'yyyy-MM-dd'), l.first_date) + 1))[0])"""
+    )

@@ -4,7 +4,8 @@ Tables (in schema ``revcast`` unless told otherwise):
 
 - ``<model_name>``: fitted parameters per version and series, partitioned by version;
 - ``model_aliases``: the log of alias moves, seeded from the source log;
-- ``forecast_metrics``: backtest metrics per run and series, partitioned by run id.
+- ``forecast_metrics``: backtest metrics per run and series, partitioned by run id;
+- ``feature_model``: lines from impressions to revenue, partitioned by version.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.operators import evaluate, forecast, registry
+from revcast.operators import evaluate, forecast, registry, revenue_lines
 from revcast.operators import series as ser
-from revcast.plans.features import device_revenue
+from revcast.plans.features import device_revenue, forecast_features
 from revcast.session import DEFAULT_SCHEMA, materialize
 from revcast.sources import read_source, write_table
 from revcast.sources.tables import table_exists, write_partition
@@ -37,9 +38,10 @@ def store_model_version(
     version: int,
     model: str = "trend",
     table: str = f"{DEFAULT_SCHEMA}.{MODEL_NAME}",
+    freq: str = "month",
 ) -> DataFrame:
     """Fit ``model`` to every series and write it as ``version``, replacing only that version."""
-    fitted = forecast.fit(series, keys, model, "month")
+    fitted = forecast.fit(series, keys, model, freq)
     rows = registry.as_model_rows(fitted, keys, version)
     if not keys:
         rows = rows.withColumn("device_type", F.lit(None).cast("string"))
@@ -99,6 +101,44 @@ def metrics_log(
     )
 
 
+def train_feature_model(
+    spark: SparkSession,
+    location: str,
+    test_from: str = "2024-10-01",
+    schema: str = DEFAULT_SCHEMA,
+) -> DataFrame:
+    """Learn revenue from the impressions of each device's days, and test it on the latest months.
+
+    Feature rows before ``test_from`` train the model.  Side outputs: the model as
+    a new version of ``<schema>.feature_model``, and the errors of all test rows in
+    ``<schema>.forecast_metrics`` under a new run id.  Returns the test rows'
+    ``date, device_type, revenue, prediction``.
+    """
+    known = (F.col("date") >= ser.SERIES_START) & (F.col("date") < ser.SERIES_END) & F.col("revenue").isNotNull()
+    rows = materialize(forecast_features(spark, location).where(known))
+    table = f"{schema}.feature_model"
+    latest = spark.table(table).agg(F.max("version")).collect()[0][0] if table_exists(spark, table) else 0
+    version = int(latest or 0) + 1
+    fitted = revenue_lines.fit(rows.where(F.col("date") < test_from))
+    write_partition(fitted.withColumn("version", F.lit(version).cast("bigint")), table, "version", version)
+
+    stored = spark.table(table).where(F.col("version") == version)
+    tested = revenue_lines.predict(rows.where(F.col("date") >= test_from), stored)
+    tested = materialize(tested.select("date", "device_type", "revenue", "prediction"))
+    errors = evaluate.error_metrics(tested.withColumnsRenamed({"revenue": "actual", "prediction": "predicted"}), [])
+    run_id = _new_run_id()
+    logged = registry.metrics_rows(errors, [], run_id, "feature_model", registry.METRICS | {"sMAPE": "smape"})
+    logged = logged.withColumn("device_type", F.lit(None).cast("string"))
+    write_partition(
+        logged.select("model", "device_type", "metric", "value", "run_id"), f"{schema}.forecast_metrics", "run_id", run_id
+    )
+    return tested
+
+
+def _new_run_id() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 def _alias_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
     table = f"{schema}.model_aliases"
     if not table_exists(spark, table):
@@ -117,7 +157,7 @@ def train_revenue_forecast(
     path ``date, revenue_predictions``.
     """
     total = _series(spark, location, [])
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = _new_run_id()
 
     pairs = evaluate.backtest(total, [], model)
     rows = registry.metrics_rows(evaluate.error_metrics(pairs, []), [], run_id, model).withColumn(

@@ -428,6 +428,41 @@ SQL_SCORE_FEATURES_SQL = f"""SELECT date, device_type, CAST(predictions AS FLOAT
 FROM ({BATCH_SCORE_FEATURES_SQL})"""
 
 
+SCORE_WITH_MODEL_SQL = f"""SELECT *, 20 * impressions * CASE WHEN dayofweek IN (1, 7) THEN 1.2 ELSE 1.0 END AS predictions
+FROM ({FORECAST_FEATURES_SQL})"""
+
+
+# ---------------------------------------------------------------- vetted impressions
+
+
+CLEAN_IMPRESSIONS_SQL = """SELECT * FROM ad_log
+WHERE "timestamp" >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+QUALIFY row_number() OVER (
+    PARTITION BY ad_impression_id
+    ORDER BY "timestamp", user_id NULLS LAST, ad_id NULLS LAST, net_value NULLS LAST,
+             duration NULLS LAST, ad_type NULLS LAST, completion_rate NULLS LAST) = 1"""
+
+ATTRIBUTE_IMPRESSIONS_SQL = f"""SELECT a.ad_impression_id, a.user_id, a."timestamp", a.net_value,
+       q.session_id, q.device_type, a."timestamp" <= q.end_time AS during_session
+FROM ({CLEAN_IMPRESSIONS_SQL}) a
+LEFT JOIN qoe_df q ON a.user_id = q.user_id AND q.start_time <= a."timestamp"
+QUALIFY row_number() OVER (
+    PARTITION BY a.ad_impression_id
+    ORDER BY q.start_time DESC NULLS LAST, q.end_time DESC NULLS LAST, q.session_id, q.device_type NULLS LAST) = 1"""
+
+REVENUE_BY_PLAN_SQL = f"""SELECT last_day(day) AS date, subscription_type, sum(net_value) AS revenue, count(*) AS impressions,
+       count(DISTINCT user_id) AS viewers, count(DISTINCT household_id) AS households
+FROM (
+    SELECT a.ad_impression_id, a.user_id, a.net_value, a.day, i.subscription_type, i.household_id
+    FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM ({CLEAN_IMPRESSIONS_SQL})) a
+    LEFT JOIN ir_df i ON a.user_id = i.user_id AND coalesce(i.registration_date, DATE '0001-01-01') <= a.day
+    QUALIFY row_number() OVER (
+        PARTITION BY a.ad_impression_id
+        ORDER BY i.registration_date DESC NULLS LAST, i.household_id, i.subscription_type) = 1
+)
+GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every job whose result SQL can state."""
     return {

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from revcast.operators import sampling, scoring
-from revcast.plans import features, scoring as scoring_jobs
+from revcast.operators import series as ser
+from revcast.plans import features, models, scoring as scoring_jobs
 from revcast.plans import sampling as sampling_jobs
 from revcast.sources import read_sources
 
@@ -45,16 +47,57 @@ def test_zero_shot_laws(spark):
          (None, "a", 1.0), ("2024-01-01", None, 3.0)],
         "date string, device_type string, revenue double",
     )
-    rows.createOrReplaceTempView("zero_shot_rows")
-    scoring.register_zero_shot_function(spark)
     got = {
         (r.date, r.device_type): r.predicted_revenue
-        for r in spark.sql("SELECT * FROM zero_shot_forecast(TABLE(zero_shot_rows) PARTITION BY device_type ORDER BY date)").collect()
+        for r in spark.sql(scoring.ZERO_SHOT_SQL, features=rows).collect()
     }
     assert got[("2024-01-01", "a")] is None and got[(None, "a")] is None and got[("2024-01-01", None)] is None
     assert got[("2024-01-03", "a")] == pytest.approx(5.0) and got[("2024-01-04", "a")] == pytest.approx(5.0)
 
 
+def test_caller_model_sees_whole_rows_and_may_return_none(spark):
+    # Made-up feature rows.
+    rows = spark.createDataFrame([("a", 2, 1.5), ("b", None, 4.0), (None, 3, None)], "name string, n int, v double")
+
+    class Product:
+        def predict(self, rows):
+            return [None if name == "b" else n for name, n in zip(rows["name"], rows["n"])]
+
+    got = {r.name: r.predictions for r in scoring.score_with(rows, Product()).select(F.col("name"), "predictions").collect()}
+    assert got == {"a": 2.0, "b": None, None: 3.0}
+
+
+def test_stored_versions_score_in_sql_by_alias_or_number(spark, location):
+    series = ser.revenue_series(features.forecast_features(spark, location), ["device_type"], "day")
+    table = "scoring_test.revenue_forecast_daily"
+    models.store_model_version(spark, series, ["device_type"], 5, "trend", table, "day")
+    models.store_model_version(spark, series, ["device_type"], 6, "naive", table, "day")
+    by_alias = scoring_jobs.sql_score_stored_model(spark, location, schema="scoring_test").toPandas()
+    by_number = scoring_jobs.sql_score_stored_model(spark, location, 5, schema="scoring_test").toPandas()
+    want = scoring_jobs.batch_score_features(spark, location).toPandas()
+    keys = ["date", "device_type"]
+    for got in (by_alias, by_number):
+        both = got.merge(want, on=keys)
+        assert len(got) == len(want) == len(both)
+        assert np.allclose(both.predicted_revenue, both.predictions, rtol=1e-5, equal_nan=True)
+    for absent in ("challenger", 7):
+        with pytest.raises(Exception, match=f"no stored version or alias {absent}"):
+            scoring_jobs.sql_score_stored_model(spark, location, absent, schema="scoring_test").collect()
+
+
+def test_feature_model_beats_device_means_and_is_stored(spark, data_dir):
+    location = f"{data_dir}/sf0.01"
+    got = models.train_feature_model(spark, location, schema="feature_model_test").toPandas()
+    rows = features.forecast_features(spark, location).where("date >= '2023-01-01' AND revenue IS NOT NULL").toPandas()
+    train = rows[rows.date < "2024-10-01"]
+    means = train.groupby("device_type", dropna=False).revenue.mean()
+    plain = got.device_type.map(means).fillna(train.revenue.mean())
+    assert np.isfinite(got.prediction).all()
+    assert (got.revenue - got.prediction).abs().sum() < (got.revenue - plain).abs().sum()
+    assert spark.table("feature_model_test.feature_model").where("overall").count() == 1
+    assert {r.metric for r in spark.table("feature_model_test.forecast_metrics").collect()} == {"MAE", "MSE", "RMSE", "MAPE", "sMAPE"}
+
+
 def test_sample_keys_repeatable_and_distinct(spark, location):
     a = [r.user_id for r in sampling_jobs.sample_keys(spark, location, n=20, seed=3).collect()]
     b = [r.user_id for r in sampling_jobs.sample_keys(spark, location, n=20, seed=3).collect()]
