@@ -32,8 +32,8 @@ from revcast.session import new_checkpoint_path
 CHUNK = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words whose ids a Python worker remembers, about 100 MB.
-KEPT_WORDS = 500_000
+#: Words whose ids a Python worker remembers, about 200 MB.
+KEPT_WORDS = 1_000_000
 #: Texts handed to the tokenizer at once; what it returns is far larger than the ids.
 AT_ONCE = 10_000
 
