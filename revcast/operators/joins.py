@@ -52,6 +52,24 @@ def join_sessions(rows: DataFrame, sessions: DataFrame, max_broadcast_rows: int
     return _left_join_by_user(rows, sessions, max_broadcast_rows)
 
 
+def join_viewers(
+    impressions: DataFrame,
+    identities: DataFrame,
+    sessions: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Every impression with each pair of an identity row and a session of its user.
+
+    The same rows as ``join_identity`` followed by ``join_sessions``.  Identities
+    meet sessions first, so the impressions are moved once, in a join whose
+    skewed users adaptive execution can split.
+    """
+    viewers = identities.where(F.col("user_id").isNotNull()).join(
+        sessions.where(F.col("user_id").isNotNull()), "user_id", "full"
+    )
+    return _left_join_by_user(impressions, viewers, max_broadcast_rows)
+
+
 def calendar_by_date(time_features: DataFrame) -> DataFrame:
     """One calendar row per ``dateFormat``; the calendar has one row per timestamp."""
     cols = ["year", "month", "day", "dayofweek", "weekofyear", "season"]

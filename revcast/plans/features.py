@@ -46,7 +46,7 @@ def join_identity(spark: SparkSession, location: str) -> DataFrame:
 def join_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Identity-enriched impressions with every session of their user."""
     ad, ir, qoe = _sources(spark, location)
-    return joins.join_sessions(joins.join_identity(ad, ir), qoe)
+    return joins.join_viewers(ad, ir, qoe)
 
 
 def revenue_by_device(spark: SparkSession, location: str) -> DataFrame:

@@ -145,3 +145,28 @@ def test_joins_agree_with_and_without_broadcast(spark, data_dir):
     broadcast = joins.join_sessions(joins.join_identity(s["ad_log"], s["ir_df"]), s["qoe_df"])
     assert shuffled.columns == broadcast.columns
     assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+
+
+def test_viewer_join_splits_a_hot_user(spark):
+    # Made-up tables: one user has nearly all impressions.
+    ad = spark.range(200_000).select(F.when(F.col("id") % 50 > 0, "hot").otherwise(F.col("id").cast("string")).alias("user_id"), "id")
+    ir = spark.range(0, 200_000, 50).select(F.col("id").cast("string").alias("user_id"), F.lit("h").alias("household_id"))
+    qoe = spark.createDataFrame([("hot", "s1"), ("hot", "s2"), ("50", "s3")], "user_id string, session_id string")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        split = joins.join_viewers(ad, ir, qoe, max_broadcast_rows=0)
+        got = split.collect()
+        assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    want = joins.join_sessions(joins.join_identity(ad, ir), qoe).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want))

@@ -179,3 +179,11 @@ def test_refresh_stops_before_writing_when_a_column_is_missing(spark, data_dir,
         tables.refresh_feature_tables(spark, str(broken), schema)
     after = {t: spark.table(f"{schema}.{t}").count() for t in ("time_features", "forecast_features")}
     assert after == before
+
+
+def test_a_broken_rule_stops_and_passing_rows_go_on(spark):
+    # Made-up feature dates.
+    good = spark.createDataFrame([("2023-05-01",), ("2024-01-01",)], "date string")
+    assert quality.expect_fail(good, quality.FEATURE_RULES).count() == 2
+    with pytest.raises(quality.ExpectationFailed, match="valid_date"):
+        quality.expect_fail(good.union(spark.createDataFrame([(None,)], "date string")), quality.FEATURE_RULES)
