@@ -23,32 +23,20 @@ def approx_impressions_by_device(
 ) -> DataFrame:
     """Approximate distinct impressions per (date, device_type) over the joined rows.
 
-    With a small user fan-out (counted first) impressions join it in place
-    and one HyperLogLog sketch per (date, device_type) is built with map-side
-    partial aggregation, so only sketches are shuffled.  Otherwise each
-    (user, date) keeps a sketch first, which shrinks a hot user to one row
-    per date before the shuffled join, and the sketches are merged per
+    Each (user, date) keeps a HyperLogLog sketch, which shrinks a hot user to one
+    row per date before the join with its devices, and the sketches are merged per
     (date, device_type).  With ``lg_config_k`` 14 the relative standard
     error is about 0.8%, and small groups are counted exactly.
     """
     fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
     devices = fanout.select("user_id", "device_type")
     dated = impressions.select("user_id", date_key("timestamp").alias("date"), "ad_impression_id")
-    if small:
-        merged = (
-            dated.join(F.broadcast(devices), "user_id", "left")
-            .groupBy("date", "device_type")
-            .agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))
-        )
-    else:
-        per_user_day = dated.groupBy("user_id", "date").agg(
-            F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids")
-        )
-        merged = (
-            per_user_day.join(devices, "user_id", "left")
-            .groupBy("date", "device_type")
-            .agg(F.hll_union_agg("ids").alias("ids"))
-        )
+    per_user_day = dated.groupBy("user_id", "date").agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))
+    merged = (
+        per_user_day.join(F.broadcast(devices) if small else devices, "user_id", "left")
+        .groupBy("date", "device_type")
+        .agg(F.hll_union_agg("ids").alias("ids"))
+    )
     return merged.select("date", "device_type", F.hll_sketch_estimate("ids").alias("impressions"))
 
 
