@@ -14,6 +14,7 @@ Any chunk, and any block in it, can be decoded without the others.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from functools import lru_cache
@@ -36,6 +37,10 @@ END_ID = 1
 KEPT_WORDS = 1_000_000
 #: Texts handed to the tokenizer at once; what it returns is far larger than the ids.
 AT_ONCE = 10_000
+#: Words of letters joined in one text for the tokenizer.
+JOINED = 200
+#: A letter or digit and the punctuation mark that follows it.
+MARKED = r"([\pL\pN])([.,!?;:])"
 
 
 class WordIds:
@@ -46,27 +51,43 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(1 + max(vocabulary.values(), default=0), dtype=bool)
+        if suffix:
+            self.closes_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.flat, self.sizes = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: list[str], at_once: int = AT_ONCE) -> tuple[np.ndarray, np.ndarray]:
         parts = [
-            _lists(self.tokenizer.encode_batch_fast(texts[at : at + AT_ONCE], add_special_tokens=False))
-            for at in range(0, max(len(texts), 1), AT_ONCE)
+            _lists(self.tokenizer.encode_batch_fast(texts[at : at + at_once], add_special_tokens=False))
+            for at in range(0, max(len(texts), 1), at_once)
         ]
         return np.concatenate([flat for flat, _ in parts]), np.concatenate([sizes for _, sizes in parts])
 
+    def encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same as ``encode`` for words of letters alone, many in one text where ids tell their ends."""
+        flat, _ = self.encode([" ".join(words[at : at + JOINED]) for at in range(0, len(words), JOINED)], AT_ONCE // JOINED)
+        ends = np.flatnonzero(self.closes_word[flat])
+        if len(ends) != len(words):
+            return self.encode(words)
+        return flat, np.diff(ends, prepend=-1)
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """The place of each distinct word among ``sizes``; new words are encoded."""
         if len(self.place) > KEPT_WORDS:
             self.forget()
-        new = [w for w in words if w not in self.place]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        flat, sizes = self.encode(new)
-        self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
+        new = pa.array([w for w in words if w not in self.place], pa.string())
+        letters = pc.match_substring_regex(new, r"^\pL+$")
+        plain, other = new.filter(letters).to_pylist(), new.filter(pc.invert(letters)).to_pylist()
+        self.place.update(zip(plain + other, range(len(self.place), len(self.place) + len(new))))
+        (flat, sizes), (more, more_sizes) = self.encode_letters(plain), self.encode(other)
+        self.flat = np.concatenate([self.flat, flat, more])
+        self.sizes = np.concatenate([self.sizes, sizes, more_sizes])
         return np.fromiter((self.place[w] for w in words), dtype=np.int64, count=len(words))
 
 
@@ -93,12 +114,13 @@ def encode_texts(words: WordIds, texts: pa.Array, by_word: bool = True) -> tuple
     """The token ids of all texts in one array, and how many each text has.
 
     With ``by_word`` each distinct word is encoded once.  That gives the same ids
-    for tokenizers that drop white space and never join across it.
+    for tokenizers that ignore letter case, drop white space, and never join
+    across it or join a word with the punctuation after it.
     """
     texts = pc.fill_null(texts, "")
     if not by_word:
         return words.encode(texts.to_pylist())
-    split = pc.ascii_split_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.replace_substring_regex(pc.ascii_lower(texts), MARKED, r"\1 \2"))
     distinct = split.flatten().dictionary_encode()
     which = words.look_up(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
     sizes = words.sizes[which]

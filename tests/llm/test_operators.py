@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from revcast.llm.mixing import mix
 from revcast.llm.quality_rules import cascade_order, keep_good, repeated_window_words
 from revcast.llm.repeated_bytes import find_repeats
 from revcast.llm.text import split_words
-from revcast.llm.token_files import read_tokens, tokenizer_definition, write_tokens
+from revcast.llm.token_files import WordIds, encode_texts, read_tokens, tokenizer_definition, write_tokens
 from revcast.llm.url_filter import judge_urls
 from revcast.session import new_checkpoint_path
 
@@ -165,6 +166,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
         start += len(ids)
 
 
+def test_ids_by_word_equal_those_of_whole_texts():
+    # Made up: letters beside marks, symbols, digits, combining characters and the tokenizer's own special token.
+    odd = [
+        "It's. A.) Ünï... x\u0302. 'S, 3.14 <|endoftext|>. İstanbul. ΣΑΣ A\u030a. b\u0323\u0307, x\u00a0y. क्ष. don't!? we'll; a.'s 'Re:x",
+        "", None, "한국어. ﬁn! \x1c.a \x85. ²! ½, Ⅷ. ǅ: ŉ! \x00. a\x00.", "word " * 3000, "long" * 3000,
+    ]
+    words, texts = WordIds(tokenizer_definition()), pa.array(odd)
+    for _ in range(2):  # the second time all words are known
+        (ids, sizes), (want, want_sizes) = encode_texts(words, texts), encode_texts(words, texts, by_word=False)
+        assert ids.tolist() == want.tolist() and sizes.tolist() == want_sizes.tolist()
+
+
 def test_scores_equal_a_plain_model(docs):
     source = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     lower = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")) + [""] for r in source.collect()}
