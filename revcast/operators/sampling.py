@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from revcast.session import checkpoint_root
 
+#: Rows from which the place of the first n rows is estimated.
+CUT_SAMPLE = 10_000
+
 
 def seeded_order(column: str, seed: int) -> list[Column]:
     """A repeatable pseudo-random order of a column's values, ties by the value."""
@@ -49,18 +52,39 @@ def global_row_numbers(df: DataFrame, order_by: list[Column | str], name: str =
     )
 
 
-def assign_by_position(rows: DataFrame, keys: DataFrame, order_by: list[str], column: str = "user_id") -> DataFrame:
-    """Replace ``column`` of the i-th row (in ``order_by`` order) by the i-th key.
+def holds_first(rows: DataFrame, column: str, n: int, total: int) -> Column:
+    """A condition that is true for the first ``n`` of ``total`` rows by ``column`` and for few others.
+
+    A value to cut at is estimated from ``CUT_SAMPLE`` rows and raised until a
+    count shows that ``n`` rows lie up to it.  NULLs come first.
+    """
+    drawn = rows.select(column).where(F.col(column).isNotNull()).orderBy(F.rand(7)).limit(CUT_SAMPLE)
+    cuts = [r[0] for r in drawn.orderBy(column).collect()]
+    place = int(1.05 * len(cuts) * n / max(total, 1)) + 5
+    while place < len(cuts):
+        upto = F.col(column).isNull() | (F.col(column) <= F.lit(cuts[place]))
+        if rows.where(upto).count() >= n:
+            return upto
+        place *= 2
+    return F.lit(True)
+
+
+def assign_by_position(
+    rows: DataFrame, total: int, keys: DataFrame, n: int, order_by: list[str], column: str = "user_id"
+) -> DataFrame:
+    """Replace ``column`` of the i-th of ``total`` rows (in ``order_by`` order) by the i-th of ``n`` keys.
 
     ``keys`` has ``row_number`` and ``column``; rows past the last key keep
-    their value.  Other columns and the row set are unchanged.
+    their value and are neither sorted nor joined.  Other columns and the row
+    set are unchanged.
     """
-    numbered = global_row_numbers(rows, order_by, "_rn")
+    first = holds_first(rows, order_by[0], n, total)
+    numbered = global_row_numbers(rows.where(first), order_by, "_rn")
     k = keys.select(F.col("row_number").alias("_rn"), F.col(column).alias("_new"))
-    joined = numbered.join(k, "_rn", "left")
-    return joined.select(
+    changed = numbered.join(k, "_rn", "left").select(
         *[F.coalesce("_new", F.col(column)).alias(column) if c == column else F.col(c) for c in rows.columns]
     )
+    return changed.union(rows.where(~first))
 
 
 def align_user_keys(
@@ -74,8 +98,9 @@ def align_user_keys(
     net_value``) and the i-th session (by ``session_id, start_time``).
     """
     users = identities.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    k = min(impressions.count(), sessions.count(), users.count())
+    n_impressions, n_sessions = impressions.count(), sessions.count()
+    k = min(n_impressions, n_sessions, users.count())
     drawn = global_row_numbers(users, seeded_order("user_id", seed)).where(F.col("row_number") <= k)
-    ad = assign_by_position(impressions, drawn, ["ad_impression_id", "timestamp", "net_value"])
-    qoe = assign_by_position(sessions, drawn, ["session_id", "start_time"])
+    ad = assign_by_position(impressions, n_impressions, drawn, k, ["ad_impression_id", "timestamp", "net_value"])
+    qoe = assign_by_position(sessions, n_sessions, drawn, k, ["session_id", "start_time"])
     return ad, qoe

@@ -114,6 +114,19 @@ def test_global_row_numbers_follow_the_order(spark):
     assert list(numbered.v) == sorted(numbered.v)
 
 
+def test_first_rows_are_cut_off_with_few_others(spark):
+    df = spark.range(0, 50_000, numPartitions=5).select(F.when(F.col("id") % 100 > 0, F.col("id") * 7919 % 50_021).alias("v"))
+    for n in (1, 2_000, 20_000):
+        first = df.where(sampling.holds_first(df, "v", n, 50_000))
+        kept = first.count()
+        assert n <= kept < 1.3 * n + 1_000
+        assert first.where("v is null").count() == 500
+        assert df.exceptAll(first).agg(F.min("v")).first()[0] > first.agg(F.max("v")).first()[0]
+    same = spark.range(100).select(F.lit("x").alias("v"))
+    assert same.where(sampling.holds_first(same, "v", 3, 100)).count() == 100
+    assert same.limit(0).where(sampling.holds_first(same.limit(0), "v", 0, 0)).count() == 0
+
+
 def test_align_user_keys(spark, location):
     s = read_sources(spark, location)
     ad, qoe = sampling.align_user_keys(s["ad_log"], s["qoe_df"], s["ir_df"], seed=5)
