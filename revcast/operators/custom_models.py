@@ -4,8 +4,10 @@ A model is any picklable object with
 ``predict(history: np.ndarray, horizon: int, levels: list[float]) -> array``
 returning one row per level and one column per step.  An object that also
 has ``load()`` is loaded once per task by calling it, which suits models
-whose weights are read from shared storage.  The model is shipped to the
-executors once as a broadcast, whatever its size.
+whose weights are read from shared storage.  One that has
+``predict_many(histories, horizon, levels)`` gets all series of a batch at once
+and returns a table like that of ``predict`` for each.  The model is shipped to
+the executors once as a broadcast, whatever its size.
 
 Each series is packed into one array (its length is bounded by the number of
 periods) and the arrays are processed in Arrow batches by ``mapInPandas``,
@@ -63,27 +65,20 @@ def forecast_with(
         predictor = held.load() if hasattr(held, "load") else held
         steps = np.arange(1, horizon + 1, dtype=np.int32)
         for batch in batches:
-            parts = []
-            for record in batch.itertuples(index=False):
-                values = getattr(record, "context")
-                history = np.asarray([] if values is None else list(values), dtype=float)
-                if history.size == 0:
-                    continue
-                q = np.asarray(predictor.predict(history, horizon, ordered), dtype=float)
-                q = np.maximum.accumulate(q.reshape(len(ordered), horizon), axis=0)
-                frame = pd.DataFrame(
-                    {
-                        "last_date": getattr(record, "last_date"),
-                        "step": np.tile(steps, len(ordered)),
-                        "quantile": np.repeat(ordered, horizon),
-                        "prediction": q.reshape(-1),
-                    }
-                )
-                for k in keys:
-                    frame.insert(0, k, getattr(record, k))
-                parts.append(frame[[f.name for f in schema.fields]])
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            histories = [np.asarray([] if v is None else list(v), dtype=float) for v in batch["context"]]
+            filled = [i for i, h in enumerate(histories) if h.size]
+            if not filled:
+                continue
+            histories = [histories[i] for i in filled]
+            if hasattr(predictor, "predict_many"):
+                found = predictor.predict_many(histories, horizon, ordered)
+            else:
+                found = [np.reshape(predictor.predict(h, horizon, ordered), (len(ordered), horizon)) for h in histories]
+            rows = batch[[*keys, "last_date"]].take(np.repeat(filled, len(ordered) * horizon)).reset_index(drop=True)
+            rows["step"] = np.tile(steps, len(ordered) * len(filled))
+            rows["quantile"] = np.tile(np.repeat(ordered, horizon), len(filled))
+            rows["prediction"] = np.maximum.accumulate(np.asarray(found, dtype=float), axis=1).ravel()
+            yield rows
 
     out = context.mapInPandas(run, schema)
     return out.select(
@@ -132,49 +127,59 @@ class HoltWinters:
         self.weights = weights
 
     @staticmethod
-    def _run(y: np.ndarray, m: int, alpha: float, beta: float, gamma: float):
-        seasonal = m > 0
-        if seasonal:
-            trend = (y[m : 2 * m].mean() - y[:m].mean()) / m
-            level = y[:m].mean() - trend * (m + 1) / 2  # one step before the first value
-            season = y[:m] - level - trend * np.arange(1, m + 1)
+    def _run(y: np.ndarray, m: int, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray):
+        """Smooth every row of ``y`` with every weight: error, level, trend by (weight, row), season by (phase, weight, row)."""
+        shape = (len(alpha), len(y))
+        if m:
+            trend = (y[:, m : 2 * m].mean(axis=1) - y[:, :m].mean(axis=1)) / m
+            level = y[:, :m].mean(axis=1) - trend * (m + 1) / 2  # one step before the first value
+            season = y[:, :m].T - level - trend * np.arange(1, m + 1)[:, None]
         else:
-            level, trend, season = y[0], y[1] - y[0], np.zeros(1)
-        sse, count = 0.0, 0
-        start = 0 if seasonal else 1
-        if not seasonal:
-            level = y[0]
-        for t in range(start, y.size):
-            s = season[t % m] if seasonal else 0.0
-            err = y[t] - (level + trend + s)
-            sse += err * err
-            count += 1
-            new_level = alpha * (y[t] - s) + (1 - alpha) * (level + trend)
+            level, trend, season = y[:, 0], y[:, 1] - y[:, 0], np.zeros((1, len(y)))
+        season = np.repeat(season[:, None, :], len(alpha), axis=1)
+        sse, start = np.zeros(shape), 0 if m else 1
+        for t in range(start, y.shape[1]):
+            phase = t % m if m else 0
+            s, value = season[phase], y[:, t]
+            sse += (value - (level + trend + s)) ** 2
+            new_level = alpha * (value - s) + (1 - alpha) * (level + trend)
             trend = beta * (new_level - level) + (1 - beta) * trend
-            if seasonal:
-                season[t % m] = gamma * (y[t] - new_level) + (1 - gamma) * s
+            if m:
+                season[phase] = gamma * (value - new_level) + (1 - gamma) * s
             level = new_level
-        return sse / max(count, 1), level, trend, season
-
-    def predict(self, history: np.ndarray, horizon: int, levels: list[float]) -> np.ndarray:
-        y = np.asarray(history, dtype=float)
-        h = np.arange(1, horizon + 1, dtype=float)
-        z = _z(levels)[:, None]
-        if y.size < 3:
-            sigma = np.sqrt(np.mean(np.diff(y) ** 2)) if y.size == 2 else 0.0
-            return y[-1] + 0 * h + z * sigma * np.sqrt(h)
-        m = self.m if y.size >= 2 * self.m else 0
+        return sse / (y.shape[1] - start), level, trend, season
+
+    def _predict(self, y: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+        """The point forecast and the one-step spread of each row of ``y``."""
+        n, rows, h = y.shape[1], np.arange(len(y)), np.arange(1, horizon + 1)
+        if n < 3:
+            return np.repeat(y[:, -1:], horizon, axis=1), np.abs(y[:, -1] - y[:, 0])
+        m = self.m if n >= 2 * self.m else 0
         grid = (
             [(a, b, g) for a in self.alphas for b in self.betas for g in (self.gammas if m else (0.0,))]
             if self.fit
             else [self.weights]
         )
-        best = min((self._run(y, m, *w) + (w,) for w in grid), key=lambda r: r[0])
-        mse, level, trend, season = best[:4]
-        point = level + h * trend
+        mse, level, trend, season = self._run(y, m, *np.array(grid).T[:, :, None])
+        best = mse.argmin(axis=0), rows
+        point = level[best][:, None] + h * trend[best][:, None]
         if m:
-            point = point + season[(y.size + h.astype(int) - 1) % m]
-        return point + z * np.sqrt(mse) * np.sqrt(h)
+            point = point + season[(n + h - 1) % m][:, best[0], rows].T
+        return point, np.sqrt(mse[best])
+
+    def predict_many(self, histories: list[np.ndarray], horizon: int, levels: list[float]) -> np.ndarray:
+        """Forecasts by (history, level, step); histories of equal length are smoothed side by side."""
+        sizes = np.array([h.size for h in histories])
+        spread = _z(levels)[:, None] * np.sqrt(np.arange(1, horizon + 1))
+        out = np.empty((len(histories), len(levels), horizon))
+        for n in np.unique(sizes):
+            which = np.flatnonzero(sizes == n)
+            point, sigma = self._predict(np.stack([histories[i] for i in which]), horizon)
+            out[which] = point[:, None, :] + sigma[:, None, None] * spread
+        return out
+
+    def predict(self, history: np.ndarray, horizon: int, levels: list[float]) -> np.ndarray:
+        return self.predict_many([np.asarray(history, dtype=float)], horizon, levels)[0]
 
 
 __all__ = ["DriftModel", "HoltWinters", "forecast_with"]

@@ -181,3 +181,11 @@ def test_ad_type_forecast_continues_daily_sums(spark, tmp_path):
     line = {r.step: (r.date, r.prediction) for r in got if r.ad_type == "a"}
     assert len(got) == 24 and line[1][0] == date(2024, 3, 5) and np.isclose(line[1][1], 10) and np.isclose(line[12][1], 32)
     assert {r.prediction for r in got if r.ad_type is None} == {5.0}
+
+
+def test_holt_winters_of_many_series_equals_each_alone():
+    rng, model = np.random.default_rng(3), HoltWinters(12)
+    histories = [rng.gamma(2, 50, n) for n in (24, 1, 30, 2, 24, 3, 13, 24)]
+    together = model.predict_many(histories, 6, [0.1, 0.5])
+    assert together.shape == (8, 2, 6)
+    assert np.allclose(together, [model.predict(h, 6, [0.1, 0.5]) for h in histories])
