@@ -1,54 +1,82 @@
 """Removes runs of lines that a document with a smaller id has too.
 
-Winnowing picks fingerprints: of the hashes of neighbouring ``GRAM`` lines, the
-least in every window of ``WINDOW``.  So any ``GRAM + WINDOW - 1`` lines that two
-documents share have a fingerprint in common.  Positions of fingerprints that
-several documents have are joined, and each match is extended both ways as far as
-the lines around it stand in a smaller document as well.
+A run counts if it has at least ``LEAST_WORDS`` words or ``LEAST_LINES`` lines, so
+a long passage on a single line goes by itself, while short lines that many texts
+share by chance need neighbours.  A shorter document goes if it is a copy as a whole.
+
+Every shortest run that counts is hashed, and equal hashes are brought together.
+Longer runs consist of such shortest ones, so no match has to be extended.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
-from revcast.llm.text import BLANKS, bind
+from revcast.llm.text import BLANKS
 
-GRAM = 2
-WINDOW = 2
+LEAST_LINES = 3
+LEAST_WORDS = 50
+#: Multiplier that makes one hash of those of neighbouring lines.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+RUN_SCHEMA = "id long, text_hash long, whole long, first int, last int"
 
 
-def line_windows(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
-    """``(mark, whole, first, last)`` for every shortest run that a fingerprint is sure to meet.
+def shortest_runs(texts: pa.Array, least_lines: int = LEAST_LINES, least_words: int = LEAST_WORDS) -> dict[str, np.ndarray]:
+    """``text``, ``whole``, ``first`` and ``last`` of every run that counts and is not made up of shorter ones.
 
-    ``mark`` is the run's fingerprint, ``whole`` the hash of its lines, ``first``
-    and ``last`` their numbers.  Lines without a word are passed over.
+    ``text`` is the place in ``texts``, ``whole`` the hash of the run's lines,
+    ``first`` and ``last`` their numbers.  Lines without a word are passed over.
     """
-    length = gram + window - 1
-    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x, i: F.struct(F.btrim(x, F.lit(BLANKS)).alias("x"), i.alias("i")))
-    lines = F.transform(F.filter(trimmed, lambda s: s["x"] != ""), lambda s: F.struct(F.xxhash64(s["x"]).alias("h"), s["i"].alias("i")))
-
-    def run(a: Column, k: Column) -> Column:
-        h = [F.get(a, k + j)["h"] for j in range(length)]
-        marks = [F.xxhash64(*h[j : j + gram]) for j in range(window)]
-        return F.struct(
-            (F.least(*marks) if window > 1 else marks[0]).alias("mark"),
-            F.xxhash64(*h).alias("whole"),
-            F.get(a, k)["i"].alias("first"),
-            F.get(a, k + length - 1)["i"].alias("last"),
-        )
-
-    return bind(
-        lines,
-        lambda a: F.transform(
-            F.when(F.size(a) >= length, F.sequence(F.lit(0), F.size(a) - length)).otherwise(F.array().cast("array<int>")),
-            lambda k: run(a, k),
-        ),
-    )
+    split = pc.split_pattern(pc.fill_null(texts, ""), "\n")
+    sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+    lines = pc.utf8_trim(split.flatten(), characters=BLANKS)
+    real = pc.not_equal(lines, "").to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(sizes)), sizes)[real]
+    number = (np.arange(len(lines)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[real]
+    lines = lines.filter(pa.array(real))
+    hashes = pd.util.hash_array(lines.to_numpy(zero_copy_only=False), categorize=False)
+    words = np.concatenate([[0], np.cumsum(pc.count_substring_regex(lines, r"[^ \t-\r]+").to_numpy(zero_copy_only=False), dtype=np.int64)])
+
+    found = []
+    shorter = np.zeros(len(text) + 1, dtype=bool)  # whether the run one line shorter is covered, by its first line
+    mixed = np.zeros(len(text), dtype=np.uint64)
+    for size in range(1, least_lines + 1):
+        n = max(0, len(text) - size + 1)
+        mixed = mixed[:n] * MIX + hashes[size - 1 :]
+        inside = text[:n] == text[size - 1 :]
+        counts = inside & ((words[size:] - words[:n] >= least_words) | (size == least_lines))
+        parts = shorter[:n] & shorter[1 : n + 1] & (size > 1)
+        at = np.flatnonzero(counts & ~parts)
+        found.append((text[at], mixed[at] + np.uint64(size), number[at], number[at + size - 1]))
+        if size < least_lines:
+            starts = np.flatnonzero(inside & (np.bincount(text, minlength=len(sizes))[text[:n]] == size) & ~counts)
+            found.append((text[starts], ~(mixed[starts] + np.uint64(size)), number[starts], number[starts + size - 1]))
+        shorter = np.append(counts, False)
+    return dict(zip(("text", "whole", "first", "last"), map(np.concatenate, zip(*found))))
+
+
+def _runs(least_lines: int, least_words: int):
+    def find(batches):
+        for batch in batches:
+            runs = shortest_runs(batch.column("text"), least_lines, least_words)
+            rows = batch.select(["id", "text_hash"]).take(pa.array(runs["text"]))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(runs["whole"].view(np.int64)), *(pa.array(runs[c].astype(np.int32)) for c in ("first", "last"))],
+                names=["id", "text_hash", "whole", "first", "last"],
+            )
+
+    return find
 
 
-def remove_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, least_lines: int = LEAST_LINES, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """``docs`` without repeated runs of lines, and ``n_removed``, the lines taken out.
 
     Runs are judged on the texts as given.  Rows with the same ``key`` do not count
@@ -57,11 +85,9 @@ def remove_repeated_lines(docs: DataFrame, gram: int = GRAM, window: int = WINDO
     """
     own = [F.col(key).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
     rank = F.coalesce("id", F.lit(2**63 - 1))
-    runs = stored(docs.select(*own, F.explode(line_windows(F.col(text), gram, window)).alias("r")).select("id", "text_hash", "r.*"), "line-runs")
-    marks = runs.groupBy("mark").agg(F.min(rank).alias("a"), F.max(rank).alias("b")).where("a < b").select("mark")
-    met = runs.join(marks, "mark")
-    first = met.groupBy("whole").agg(F.min(rank).alias("a"), F.max(rank).alias("b")).where("a < b").select("whole", "a")
-    later = met.join(first, "whole").where(rank > F.col("a"))
+    runs = stored(docs.select(*own, F.col(text).alias("text")).mapInArrow(_runs(least_lines, least_words), RUN_SCHEMA), "line-runs")
+    first = runs.groupBy("whole").agg(F.min(rank).alias("a"), F.max(rank).alias("b")).where("a < b").select("whole", "a")
+    later = runs.join(first, "whole").where(rank > F.col("a"))
     gone = later.groupBy("id", "text_hash").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("lines")
     )

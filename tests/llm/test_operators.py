@@ -131,6 +131,16 @@ def test_repeated_lines_go_and_others_stay(spark):
     ]
 
 
+def test_long_lines_and_short_copies_go_without_neighbours(spark):
+    long, half = prose(60, 50), prose(61, 30)
+    rows = [
+        (1, f"a\n{long}\nb\n{half}\n{half} c"), (2, f"x\n {long}\ny"), (3, f"{half}\n\n{half} c\nz"), (4, f"{half}\nz"),
+        (5, "few words\nhere"), (6, "few words\nhere\n"), (7, "few words\nthere"), (8, f"{long}\nb"), (9, long),
+    ]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == dict(rows) | {2: "x\ny", 3: "z", 6: "", 8: "", 9: ""}
+
+
 def test_mixture_fills_siblings_first(spark):
     rows = [(i, "x", "p" if i < 10 else "q") for i in range(20)] + [(100 + i, "y", "r") for i in range(80)]
     frame = spark.createDataFrame(rows, "id long, top string, leaf string")
