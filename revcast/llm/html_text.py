@@ -4,6 +4,8 @@ A page is read as a run of words and tags.  Words count for a stretch, tags coun
 against it, and one pass finds the best stretch.  What a tag costs is learned
 from labelled pages: those that mark their own text with an ``article`` or
 ``main`` element show how often each tag stands inside and outside of the text.
+Such a mark does not decide alone, as it may stand around a mere teaser: marked
+words count somewhat more than others.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ LABELLED_PAGES = 2000
 LEAST_COST, MOST_COST = 0.05, 2.0
 #: Cost of a tag that no labelled page has.
 NEW_TAG_COST = 0.5
+#: What a word in an ``article`` or ``main`` element counts for; others count 1.
+MARKED_WORD = 1.5
+#: How many times the score of the rest a text inside a noise element must have to be the page's text.
+OUTWEIGHS = 2.0
 
 MARKED = {"article", "main"}
 #: Elements whose content is never part of the text.
@@ -61,38 +66,46 @@ def _is_noise(tag: str, attributes: str) -> bool:
     return any(NOISE_NAME.search(next(filter(None, m), "")) for m in NAMED.findall(attributes))
 
 
-def page_tokens(page: str, keep_noise: bool = False) -> Iterator[tuple[str, str, bool]]:
+def page_tokens(page: str, keep_noise: bool = False, enter: int = -1) -> tuple[list[tuple[str, str, bool]], int, bool]:
     """``("tag", name, marked)`` and ``("text", text, marked)`` in page order.
 
     ``marked`` tells whether an ``article`` or ``main`` element is open.  Noise
-    elements are left out unless ``keep_noise``; an unclosed one ends where the
-    page's first marked element begins.
+    elements are left out unless ``keep_noise``; one that holds the position
+    ``enter`` ends there.  Also gives the position of a marked element that noise
+    hides before any other is met, else -1, and whether that noise has no end.
     """
+    tokens, hidden, inner = [], -1, -1
     skipped, depth, marked, seen = "", 0, 0, False
     for m in TOKEN.finditer(page):
         text = m[8]
         if text is not None:
             if not skipped:
-                yield "text", html.unescape(text), marked > 0
+                tokens.append(("text", html.unescape(text), marked > 0))
             continue
         tag, closing, attributes = (m[3] or m[6] or "").lower(), m[2] or m[5], m[4] or m[7] or ""
         if not tag:
             continue
         if skipped and tag in MARKED and not closing and not seen and not _is_noise(tag, attributes):
-            skipped = ""
+            if m.start() == enter:
+                skipped = ""
+            elif inner < 0:
+                inner = m.start()
+                hidden = inner if hidden < 0 else hidden
         if skipped:
             if tag == skipped and not attributes.endswith("/"):
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
             continue
         if not closing and not keep_noise and tag not in VOID and _is_noise(tag, attributes):
-            skipped, depth = tag, 1
-            yield "tag", "div", marked > 0
+            skipped, depth, inner = tag, 1, -1
+            tokens.append(("tag", "div", marked > 0))
             continue
         if tag in MARKED:
             marked = max(0, marked - 1) if closing else marked + 1
             seen = True
-        yield "tag", tag, marked > 0
+        tokens.append(("tag", tag, marked > 0))
+    endless = bool(skipped) and inner >= 0
+    return tokens, inner if endless else hidden, endless
 
 
 def tag_costs(pages: list[str]) -> dict[str, float]:
@@ -103,7 +116,7 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
     """
     tags, words = {True: Counter(), False: Counter()}, Counter()
     for page in pages:
-        for kind, value, marked in page_tokens(page, keep_noise=True):
+        for kind, value, marked in page_tokens(page, keep_noise=True)[0]:
             if kind == "tag":
                 tags[marked][value] += 1
             else:
@@ -118,23 +131,20 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
     }
 
 
-def main_text(page: str | None, costs: dict[str, float]) -> str:
-    """The blocks of a page's best stretch, joined by blanks; empty for a null or wordless page.
+def best_stretch(tokens: list[tuple[str, str, bool]], costs: dict[str, float]) -> tuple[float, str]:
+    """Score and text of the best stretch, its blocks joined by blanks.
 
-    On a page that marks its text, words outside the mark count against a
-    stretch.  Of equal stretches the first and longest counts.
+    Of equal stretches the first and longest counts.
     """
     blocks, current = [], []  # (text, score of the tags before it, marked)
-    cost, has_mark = 0.0, False
-    before, inside = 0.0, False
-    for kind, value, marked in page_tokens(page or ""):
-        has_mark |= marked
+    cost, before, inside = 0.0, 0.0, False
+    for kind, value, marked in tokens:
         if kind == "text":
             if not current:
                 before, inside = cost, marked
             current.append(value)
             continue
-        cost += LEAST_COST if marked else costs.get(value, NEW_TAG_COST)
+        cost += costs.get(value, NEW_TAG_COST)
         if value not in INLINE:
             if text := " ".join("".join(current).split()):
                 blocks.append((text, before, inside))
@@ -147,16 +157,28 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
 
     best, span, score, start = 0.0, (0, 0), 0.0, 0
     for k, (text, cost, marked) in enumerate(blocks):
-        words = text.count(" ") + 1
         score -= cost
         if score < 0 or k == start:
             score, start = 0.0, k
-        score += words if marked or not has_mark else -words
+        score += (text.count(" ") + 1) * (MARKED_WORD if marked else 1.0)
         if score > best:
             best, span = score, (start, k + 1)
-        elif score < 0:
-            score, start = 0.0, k + 1
-    return " ".join(text for text, _, marked in blocks[slice(*span)] if marked or not has_mark)
+    return best, " ".join(text for text, _, _ in blocks[slice(*span)])
+
+
+def main_text(page: str | None, costs: dict[str, float]) -> str:
+    """The text of a page's best stretch; empty for a null or wordless page.
+
+    An ``article`` or ``main`` element inside noise counts only if that noise has
+    no end tag or the element outweighs the rest of the page.
+    """
+    tokens, hidden, endless = page_tokens(page or "")
+    score, text = best_stretch(tokens, costs)
+    if hidden >= 0:
+        inner_score, inner_text = best_stretch(page_tokens(page, enter=hidden)[0], costs)
+        if endless or inner_score > OUTWEIGHS * score:
+            return inner_text
+    return text
 
 
 def learn_costs(pages: DataFrame) -> dict[str, float]:

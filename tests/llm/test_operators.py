@@ -212,6 +212,18 @@ def test_main_text_of_pages():
     assert [main_text(p, costs) for p in (None, "", "<p", "<!-- x")] == [""] * 4
 
 
+def test_a_teaser_does_not_replace_the_text_of_a_page():
+    costs = {"article": 2.0, "div": 1.0, "p": 0.05}
+    body, teaser = prose(70), "<article>Read this too</article>"
+    pages = [
+        f"<div><p>{body}</p></div><aside>{teaser}</aside>", f"<div><p>{body}</p></div><div></div>{teaser}",
+        f"<div class='sidebar'><article><p>{body}</p></article></div><p>End",
+        f"<p>{body[:200]}</p><aside>{teaser}</aside><nav>Home<article><p>{body}</p></article>",
+    ]
+    assert [main_text(page, costs) for page in pages[:3]] == [body, body, body]
+    assert main_text(pages[3], costs).endswith(body)
+
+
 def test_urls_by_rule_and_by_template(spark):
     rows = [(f"http://A.org/good/{i}", 1) for i in range(40)] + [(f"http://a.org/bad/{i}?q", 0) for i in range(40)]
     rows += [("https://x.example.net/en/1", None), ("ftp://b.net/", None), (None, None), ("no host", None)]
