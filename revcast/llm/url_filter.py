@@ -9,6 +9,8 @@ pages, is low.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from revcast.llm.text import lower_ascii
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 #: Words in a host that label its pages as bad.
 BAD_HOSTS = ["bets", "casino", "pills", "poker", "porn", "spam", "viagra"]
-#: Levels of the tree; longer paths end in a wildcard.
-DEPTH = 4
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 APART = 3.0
 #: Labelled pages that the overall share of good pages counts for in every template.
@@ -46,23 +46,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def path_segments(path: Column) -> Column:
-    """The first segments of a path; those with a digit or over 24 characters are ``*``."""
+    """The segments of a path; those with a digit or over 24 characters are ``*``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.transform(F.slice(parts, 1, DEPTH), lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 24), "*").otherwise(s))
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 24), "*").otherwise(s))
 
 
 def template_purity(urls: DataFrame) -> DataFrame:
     """``host``, ``segments``, ``template`` and ``purity`` for the distinct paths of ``urls(host, segments, good)``.
 
-    ``good`` is 1 or 0 for labelled urls and null for others.
+    ``good`` is 1 or 0 for labelled urls and null for others.  The tree is followed
+    as deep as branches can still differ; from there on all segments are wildcards.
     """
     paths = stored(
         urls.groupBy("host", "segments").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("g")), "url-paths"
     )
     good, labelled = paths.agg(F.sum("g"), F.sum("n")).first()
     overall = good / labelled if labelled else 1.0
-    tree = paths.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
+    tree, settled, level = paths.withColumn("template", F.lit("")), [], 0
+    while not settled or not tree.isEmpty():
         tree = tree.withColumn("next", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         branches = tree.groupBy("host", "template", "next").agg(F.sum("n").alias("bn"), F.sum("g").alias("bg"))
         parents = branches.groupBy("host", "template").agg(F.sum("bn").alias("pn"), F.sum("bg").alias("pg"))
@@ -70,12 +71,19 @@ def template_purity(urls: DataFrame) -> DataFrame:
         error = F.sqrt(mean * (1 - mean) * (1 / F.greatest("bn", F.lit(1)) + 1 / F.greatest(rest, F.lit(1))))
         gap = F.abs(F.col("bg") / F.greatest("bn", F.lit(1)) - (F.col("pg") - F.col("bg")) / F.greatest(rest, F.lit(1)))
         differs = (F.col("bn") > 0) & (rest > 0) & (gap > APART * error)
+        # Of n labelled pages, no branch can differ by more than sqrt(n) errors, and none at all if all are good or all bad.
+        mixed = (F.col("pn") > APART**2) & (F.col("pg") > 0) & (F.col("pg") < F.col("pn"))
         kept = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "next",
-            F.when(F.col("next") == "", "").when(differs, F.concat(F.lit("/"), "next")).otherwise("/*").alias("step"),
+            "host", "template", "next", mixed.alias("mixed"), F.when(differs, F.concat(F.lit("/"), "next")).otherwise("/*").alias("step")
+        )
+        step = F.when(F.col("next") == "", "").when(F.col("mixed"), F.col("step")).otherwise(F.repeat(F.lit("/*"), F.size("segments") - level))
+        judged = tree.join(kept, ["host", "template", "next"]).withColumns(
+            {"template": F.concat("template", step), "ends": (F.col("next") == "") | ~F.col("mixed")}
         )
-        tree = tree.join(kept, ["host", "template", "next"]).withColumn("template", F.concat("template", "step")).drop("next", "step")
-    tree = stored(tree, "url-templates")
+        judged = stored(judged.drop("next", "step", "mixed"), "url-templates")
+        settled.append(judged.where("ends").drop("ends"))
+        tree, level = judged.where("not ends").drop("ends"), level + 1
+    tree = reduce(DataFrame.unionByName, settled)
     purity = tree.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("g").alias("g"))
     purity = purity.select("host", "template", ((F.col("g") + PRIOR * overall) / (F.col("n") + PRIOR)).alias("purity"))
     return tree.join(purity, ["host", "template"]).select("host", "segments", "template", "purity")

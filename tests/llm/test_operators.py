@@ -233,3 +233,13 @@ def test_urls_by_rule_and_by_template(spark):
         "https://x.example.net/en/1": ("x.example.net", "example.net/en/", "allow"), "ftp://b.net/": ("b.net", "net/", "block"),
     }
     assert [r.path for r in got if r.host == ""] == ["", ""]
+
+
+def test_urls_that_part_deep_in_the_path(spark):
+    rows = [(f"http://a.org/a/b/c/d/e/{'good' if i % 2 else 'bad'}/x/{i}", i % 2) for i in range(80)]
+    rows += [("http://a.org/" + "deep/" * 300, None)]
+    got = judge_urls(spark.createDataFrame(rows, "url string, good int")).collect()
+    assert len(got) == 81
+    assert {(r.template, r.verdict) for r in got if "deep" not in r.path} == {
+        ("/*/*/*/*/*/good/*/*", "allow"), ("/*/*/*/*/*/bad/*/*", "block"),
+    }
