@@ -1,4 +1,4 @@
-"""Removes runs of lines that a document with a smaller id has too.
+"""Removes runs of lines that stand in a document with a smaller id or earlier in the same one.
 
 A run counts if it has at least ``LEAST_WORDS`` words or ``LEAST_LINES`` lines, so
 a long passage on a single line goes by itself, while short lines that many texts
@@ -24,7 +24,7 @@ LEAST_LINES = 3
 LEAST_WORDS = 50
 #: Multiplier that makes one hash of those of neighbouring lines.
 MIX = np.uint64(0x9E3779B97F4A7C15)
-RUN_SCHEMA = "id long, text_hash long, whole long, first int, last int"
+RUN_SCHEMA = "id long, text_hash long, whole long, first int, last int, again boolean"
 
 
 def shortest_runs(texts: pa.Array, least_lines: int = LEAST_LINES, least_words: int = LEAST_WORDS) -> dict[str, np.ndarray]:
@@ -61,14 +61,25 @@ def shortest_runs(texts: pa.Array, least_lines: int = LEAST_LINES, least_words:
     return dict(zip(("text", "whole", "first", "last"), map(np.concatenate, zip(*found))))
 
 
+def repeats_inside(runs: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether each run begins after the end of its first occurrence in the same text."""
+    order = np.lexsort((runs["first"], runs["whole"], runs["text"]))
+    text, whole = runs["text"][order], runs["whole"][order]
+    new = np.append(True, (text[1:] != text[:-1]) | (whole[1:] != whole[:-1]))[: len(order)]
+    earliest = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = np.zeros(len(order), dtype=bool)
+    again[order] = runs["first"][order] > runs["last"][earliest]
+    return again
+
+
 def _runs(least_lines: int, least_words: int):
     def find(batches):
         for batch in batches:
             runs = shortest_runs(batch.column("text"), least_lines, least_words)
             rows = batch.select(["id", "text_hash"]).take(pa.array(runs["text"]))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(runs["whole"].view(np.int64)), *(pa.array(runs[c].astype(np.int32)) for c in ("first", "last"))],
-                names=["id", "text_hash", "whole", "first", "last"],
+                [*rows.columns, pa.array(runs["whole"].view(np.int64)), *(pa.array(runs[c].astype(np.int32)) for c in ("first", "last")), pa.array(repeats_inside(runs))],
+                names=["id", "text_hash", "whole", "first", "last", "again"],
             )
 
     return find
@@ -86,8 +97,8 @@ def remove_repeated_lines(
     own = [F.col(key).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
     rank = F.coalesce("id", F.lit(2**63 - 1))
     runs = stored(docs.select(*own, F.col(text).alias("text")).mapInArrow(_runs(least_lines, least_words), RUN_SCHEMA), "line-runs")
-    first = runs.groupBy("whole").agg(F.min(rank).alias("a"), F.max(rank).alias("b")).where("a < b").select("whole", "a")
-    later = runs.join(first, "whole").where(rank > F.col("a"))
+    first = runs.where("not again").groupBy("whole").agg(F.min(rank).alias("a"), F.max(rank).alias("b")).where("a < b").select("whole", "a")
+    later = runs.where("not again").join(first, "whole").where(rank > F.col("a")).drop("a").unionByName(runs.where("again"))
     gone = later.groupBy("id", "text_hash").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("lines")
     )
@@ -104,6 +115,6 @@ def remove_repeated_lines(
 
 
 def dedup_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's text without the runs of lines that an earlier document has."""
+    """Every document's text without the runs of lines that occur earlier, there or in another document."""
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
     return remove_repeated_lines(docs)

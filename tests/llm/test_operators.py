@@ -141,6 +141,12 @@ def test_long_lines_and_short_copies_go_without_neighbours(spark):
     assert {r.doc_id: r.text for r in got} == dict(rows) | {2: "x\ny", 3: "z", 6: "", 8: "", 9: ""}
 
 
+def test_lines_repeated_inside_a_document_stay_once(spark):
+    rows = [(1, "a\nb\nc\nx\na\nb\nc\ny"), (1, "d\ne\nf\nd\ne\nf"), (2, "g\ng\ng\ng"), (3, "h\ni\nh\ni")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, "a\nb\nc\nx\ny"), (1, "d\ne\nf"), *rows[2:]]
+
+
 def test_mixture_fills_siblings_first(spark):
     rows = [(i, "x", "p" if i < 10 else "q") for i in range(20)] + [(100 + i, "y", "r") for i in range(80)]
     frame = spark.createDataFrame(rows, "id long, top string, leaf string")
