@@ -15,12 +15,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.components import connect
 from revcast.llm.store import stored
-from revcast.llm.text import lower_ascii
 from revcast.llm.words import scramble, slices, window_sets
 
 SHINGLE = 4
@@ -30,11 +30,15 @@ ORDERS = 3
 #: Slots in which shingles are counted to tell common ones.
 SLOTS = 1 << 18
 #: Documents under one shingle up to which all pairs are compared at once.
-PAIRWISE = 8
-#: Documents with which each one of a larger group is compared first, for every shingle.
+PAIRWISE = 3
+#: Documents of a larger group with which all others are compared first.
 HUBS = 2
-#: 64-bit words of a set's parity sketch.
-SKETCH = 16
+#: Documents from which on a group's shingles get different hubs.
+CROWD = 32
+#: Shingles that a task handles at once, unless a single set has more.
+AT_ONCE = 200_000
+#: 64-bit words of the short sketch with which pairs of a larger group are told apart as they meet.
+MARKS = 8
 
 
 def shingle_sets(docs: DataFrame, key: str, text: str, width: int = SHINGLE) -> DataFrame:
@@ -43,7 +47,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, width: int = SHINGLE) ->
     def find(batches):
         for batch in batches:
             for some in slices(batch):
-                flat, sizes = window_sets(some.column("text"), width)
+                flat, sizes = window_sets(pc.ascii_lower(some.column("text")), width)
                 ends = np.cumsum(sizes)
                 total = np.concatenate([[0], np.cumsum(scramble(flat, 7))]).astype(np.uint64)
                 nodes = scramble(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
@@ -53,10 +57,20 @@ def shingle_sets(docs: DataFrame, key: str, text: str, width: int = SHINGLE) ->
                 )
 
     kind = docs.schema[key].dataType.simpleString()
-    named = docs.select(F.col(key).alias("key"), lower_ascii(F.col(text)).alias("text"))
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return named.mapInArrow(find, f"key {kind}, node long, n long, shingles array<long>")
 
 
+def _pieces(batches):
+    """Batches with a column ``n`` cut to about ``AT_ONCE`` shingles, without repeated nodes."""
+    for batch in batches:
+        _, once = np.unique(batch.column("node").to_numpy(), return_index=True)  # copies have the same set
+        piece = np.cumsum(batch.column("n").to_numpy()[once]) // AT_ONCE
+        for rows in np.split(once, np.flatnonzero(np.diff(piece)) + 1):
+            if len(rows):
+                yield batch.take(pa.array(rows))
+
+
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     offsets = column.offsets.to_numpy()
     return column.values.to_numpy()[offsets[0] : offsets[-1]].view(np.uint64), np.diff(offsets)
@@ -68,7 +82,9 @@ def common_levels(sets: DataFrame) -> bytes:
     def count(batches):
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            total += np.bincount((_lists(batch.column("shingles"))[0] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+            flat, _ = _lists(batch.column("shingles"))
+            for at in range(0, len(flat), AT_ONCE):
+                total += np.bincount((flat[at : at + AT_ONCE] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": used, "n": total[used]})
 
@@ -77,7 +93,7 @@ def common_levels(sets: DataFrame) -> bytes:
     for row in counts.collect():  # at most SLOTS rows
         found[row.slot] = row.n
     over = found - found.mean()
-    high = over > 6 * np.sqrt(found.mean()) + PAIRWISE
+    high = over > 6 * np.sqrt(found.mean()) + 8
     return np.where(high, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8).tobytes()
 
 
@@ -91,15 +107,31 @@ def first_shingles(flat: np.ndarray, sizes: np.ndarray, levels: np.ndarray, orde
     return np.concatenate(parts) if parts else ranks, takes
 
 
-def parity_sketches(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls into each of ``64 * SKETCH`` cells.
+def sketch_words(sizes: np.ndarray) -> np.ndarray:
+    """64-bit words for a sketch with at least twice as many cells as shingles, a power of two."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+
+
+def parity_sketches(flat: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether an odd number of each set's shingles falls into each cell, in ``words`` 64-bit words a set.
 
     Two sketches differ in at most as many bits as the sets differ in shingles.
     """
-    cells = 64 * SKETCH
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    counts = np.bincount(owner * cells + (scramble(flat, 3) % np.uint64(cells)).astype(np.int64), minlength=len(sizes) * cells)
-    return np.packbits((counts & 1).astype(bool).reshape(-1, cells), axis=1).view(np.int64)
+    ends = np.cumsum(words)
+    cells = (scramble(flat, 3) % np.repeat(64 * words, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(np.repeat(64 * (ends - words), sizes) + cells, minlength=64 * int(ends[-1])) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _unlike(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded to half."""
+
+    def folded(x: Column, y: Column) -> Column:
+        half = F.size(y)
+        return F.when(F.size(x) > half, F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(x)
+
+    bits = F.zip_with(folded(a, b), folded(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _entries(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
@@ -107,14 +139,24 @@ def _entries(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
 
     def find(batches):
         table = np.frombuffer(levels, dtype=np.uint8)
-        for batch in batches:
-            _, once = np.unique(batch.column("node").to_numpy(), return_index=True)  # copies have the same set
-            some = batch.take(pa.array(once))
+        for some in _pieces(batches):
             tokens, takes = first_shingles(*_lists(some.column("shingles")), table, 0, percent)
             rows = some.select(["node", "n"]).take(pa.array(np.repeat(np.arange(len(takes)), takes)))
             yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), *rows.columns], names=["token", "node", "n"])
 
-    return sets.select("node", "n", "shingles").mapInArrow(find, "token long, node long, n long").distinct()
+    return sets.select("node", "n", "shingles").mapInArrow(find, "token long, node long, n long")
+
+
+def _marks(sets: DataFrame) -> DataFrame:
+    """``node, marks``: the short sketch of every set."""
+
+    def find(batches):
+        for some in _pieces(batches):
+            bits = parity_sketches(*_lists(some.column("shingles")), np.full(some.num_rows, MARKS))
+            ends = pa.array(np.arange(0, len(bits) + 1, MARKS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays([some.column("node"), pa.ListArray.from_arrays(ends, pa.array(bits))], names=["node", "marks"])
+
+    return sets.select("node", "n", "shingles").mapInArrow(find, "node long, marks array<long>").dropDuplicates(["node"])
 
 
 def _profiles(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
@@ -122,46 +164,58 @@ def _profiles(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
 
     def find(batches):
         table = np.frombuffer(levels, dtype=np.uint8)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
-                flat, sizes = _lists(some.column("shingles"))
-                columns = [some.column("node")]
-                for order in range(1, ORDERS):
-                    tokens, takes = first_shingles(flat, sizes, table, order, percent)
-                    ends = pa.array(np.append(0, np.cumsum(takes)).astype(np.int32))
-                    columns.append(pa.ListArray.from_arrays(ends, pa.array((tokens & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16))))
-                bits = parity_sketches(flat, sizes)
-                ends = pa.array(np.arange(0, bits.size + 1, SKETCH, dtype=np.int32))
-                columns.append(pa.ListArray.from_arrays(ends, pa.array(bits.ravel())))
-                yield pa.RecordBatch.from_arrays(columns, names=["node", *(f"first_{o}" for o in range(1, ORDERS)), "sketch"])
+        for some in _pieces(batches):
+            flat, sizes = _lists(some.column("shingles"))
+            columns = [some.column("node"), some.column("n")]
+            for order in range(1, ORDERS):
+                tokens, takes = first_shingles(flat, sizes, table, order, percent)
+                ends = pa.array(np.append(0, np.cumsum(takes)).astype(np.int32))
+                columns.append(pa.ListArray.from_arrays(ends, pa.array((tokens & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16))))
+            words = sketch_words(sizes)
+            bits = parity_sketches(flat, sizes, words)
+            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(words)).astype(np.int32)), pa.array(bits)))
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *(f"first_{o}" for o in range(1, ORDERS)), "sketch"])
 
     firsts = ", ".join(f"first_{o} array<short>" for o in range(1, ORDERS))
-    return sets.select("node", "shingles").mapInArrow(find, f"node long, {firsts}, sketch array<long>")
+    return sets.select("node", "n", "shingles").mapInArrow(find, f"node long, n long, {firsts}, sketch array<long>")
 
 
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that meet under every order and are similar enough."""
-    pairs = stored(pairs.distinct(), "set-pairs")
+def _within(unlike: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of ``a`` and ``b`` shingles that differ in at least ``unlike`` can be similar enough."""
+    return unlike * (100 + percent) <= (100 - percent) * (a + b)
+
+
+def _marks_fit(a: Column, b: Column, percent: int) -> Column:
+    """Whether two entries can be similar enough by their sizes and short sketches."""
+    unlike = sum((F.bit_count(F.get(a["marks"], i).bitwiseXOR(F.get(b["marks"], i))) for i in range(1, MARKS)), F.bit_count(F.get(a["marks"], 0).bitwiseXOR(F.get(b["marks"], 0))))
+    return _sizes_fit(a["n"], b["n"], percent) & _within(unlike, a["n"], b["n"], percent)
+
+
+def _of_nodes(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that ``pairs`` name, one row for all copies of a set."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # One row stands for all copies of a set.
     rows = sets.select("node", "row").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    chosen = stored(sets.join(stored(rows.select("row"), "set-rows"), "row", "left_semi").select("node", "n", "shingles"), "candidate-sets")
+    return sets.join(stored(rows.select("row"), "set-rows"), "row", "left_semi").select("node", "n", "shingles")
 
-    profiles = stored(_profiles(chosen, levels, percent).join(chosen.select("node", "n"), "node"), "set-profiles")
-    left, right = (profiles.select(*(F.col(c).alias(f"{c}_{side}") for c in profiles.columns)) for side in "ab")
-    meet = pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+
+def _both_sides(pairs: DataFrame, of_node: DataFrame) -> DataFrame:
+    left, right = (of_node.select(*(F.col(c).alias(f"{c}_{side}") for c in of_node.columns)) for side in "ab")
+    return pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that meet under every order and are similar enough."""
+    pairs = stored(pairs.distinct(), "set-pairs")
+    meet = _both_sides(pairs, stored(_profiles(_of_nodes(sets, pairs), levels, percent), "set-profiles"))
     for order in range(1, ORDERS):
         meet = meet.where(F.arrays_overlap(f"first_{order}_a", f"first_{order}_b"))
-    unlike = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-    near = stored(meet.where(unlike * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b"), "near-sets")
-
-    left, right = (chosen.select(*(F.col(c).alias(f"{c}_{side}") for c in chosen.columns)) for side in "ab")
-    both = near.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
+    unlike = _unlike(F.col("sketch_a"), F.col("sketch_b"))
+    near = stored(meet.where(_within(unlike, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "near-sets")
+    both = _both_sides(near, _of_nodes(sets, near))
     same = both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), F.size(F.array_intersect("shingles_a", "shingles_b")).alias("same"))
     return stored(same.where(F.col("same") * 100 >= (F.col("n") - F.col("same")) * percent).select("a", "b"), "set-links")
 
@@ -174,7 +228,7 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     levels = common_levels(sets)
     entries = _entries(sets, levels, percent)
     shared = stored(entries.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1"), "shared-shingles")
-    entries = stored(entries.join(shared, "token"), "set-entries")
+    entries = stored(entries.join(shared, "token").distinct(), "set-entries")
 
     a, b = (entries.select("token", "docs", F.col("node").alias(s), F.col("n").alias(f"n_{s}")) for s in "ab")
     fits = _sizes_fit(F.col("n_a"), F.col("n_b"), percent)
@@ -182,9 +236,14 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     large = entries.where(F.col("docs") > PAIRWISE)
     if large.isEmpty():
         return connect(_linked(few, sets, levels, percent))
-    drawn = [F.min_by(F.struct("node", "n"), F.xxhash64("node", "token", F.lit(i))) for i in range(HUBS)]
+    large = stored(large.join(_marks(sets), "node"), "crowded-entries")
+    # Shingles of a small group have the same hubs, so most of its pairs come up once; those of
+    # a large one have different hubs, so each document meets many others.
+    kind = F.pmod("token", F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("docs") / CROWD, F.lit(1))))).cast("long"))
+    drawn = [F.min_by(F.struct("node", "n", "marks"), F.xxhash64("node", kind, F.lit(i))) for i in range(HUBS)]
     hubs = large.groupBy("token").agg(F.array(*drawn).alias("hubs")).select("token", F.explode("hubs").alias("hub"))
-    with_hubs = large.join(hubs, "token").where(F.col("node") != F.col("hub.node")).where(_sizes_fit(F.col("n"), F.col("hub.n"), percent))
+    own = F.struct("n", "marks")
+    with_hubs = large.join(hubs, "token").where((F.col("node") != F.col("hub.node")) & _marks_fit(own, F.col("hub"), percent))
     first = with_hubs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
     links = _linked(few.union(first), sets, levels, percent)
 
@@ -192,12 +251,12 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     roots = stored(connect(links), "set-roots")
     placed = stored(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed-sets")
     main = placed.groupBy("token", "root").count().groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    placed = placed.join(main, "token").select("token", "node", "n", "root", (F.col("root") == F.col("main")).alias("is_main"))
+    placed = placed.join(main, "token").select("token", "node", "n", "marks", "root", (F.col("root") == F.col("main")).alias("is_main"))
     rest, other = placed.where("not is_main").alias("a"), placed.alias("b")
+    sides = (F.struct(f"{side}.n", f"{side}.marks") for side in "ab")
     open_pairs = (
         rest.join(other, "token")
-        .where("a.root != b.root and (b.is_main or a.node < b.node)")
-        .where(_sizes_fit(F.col("a.n"), F.col("b.n"), percent))
+        .where(F.expr("a.root != b.root and (b.is_main or a.node < b.node)") & _marks_fit(*sides, percent))
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     )
     return connect(links.union(_linked(open_pairs, sets, levels, percent)))

@@ -47,9 +47,10 @@ def made_up_texts() -> list:
     return [(7 * i + 3, t, "x", None) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("pairwise", [8, 1])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pairwise):
+@pytest.mark.parametrize("pairwise, crowd", [(3, 32), (1, 4)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, pairwise, crowd):
     monkeypatch.setattr(similar_sets, "PAIRWISE", pairwise)
+    monkeypatch.setattr(similar_sets, "CROWD", crowd)
     rows = made_up_texts()
     found = similar_sets.group_similar(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert len(found) == len(rows)
