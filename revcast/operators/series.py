@@ -67,10 +67,10 @@ def revenue_series(
     features: DataFrame,
     keys: list[str] | tuple[str, ...] = ("device_type",),
     freq: str = "month",
-    start: str = SERIES_START,
-    end: str = SERIES_END,
+    start: str | None = SERIES_START,
+    end: str | None = SERIES_END,
 ) -> DataFrame:
-    """Regular revenue series per key and period inside ``[start, end)``.
+    """Regular revenue series per key and period inside ``[start, end)``; None leaves a side open.
 
     Feature rows outside the window (including wrong clocks and NULL dates)
     are ignored; NULL revenue counts as 0; periods without rows get 0.  An
@@ -78,7 +78,11 @@ def revenue_series(
     """
     keys = list(keys)
     d = as_date("date")
-    inside = features.where((d >= F.to_date(F.lit(start))) & (d < F.to_date(F.lit(end))))
+    inside = features.where(d.isNotNull())
+    if start is not None:
+        inside = inside.where(d >= F.to_date(F.lit(start)))
+    if end is not None:
+        inside = inside.where(d < F.to_date(F.lit(end)))
     summed = inside.groupBy(*keys, period_of(d, freq).alias("date")).agg(
         F.sum(F.coalesce(F.col("revenue"), F.lit(0.0))).alias("value")
     )

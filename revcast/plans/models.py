@@ -3,7 +3,7 @@
 Tables (in schema ``revcast`` unless told otherwise):
 
 - ``<model_name>``: fitted parameters per version and series, partitioned by version;
-- ``model_aliases``: the log of alias moves, seeded from the source log;
+- ``alias_moves``: alias moves made here, a partition for each, added to those of the source log;
 - ``forecast_metrics``: backtest metrics per run and series, partitioned by run id;
 - ``feature_model``: lines from impressions to revenue, partitioned by version.
 """
@@ -19,16 +19,23 @@ from pyspark.sql import functions as F
 from revcast.operators import evaluate, forecast, registry, revenue_lines
 from revcast.operators import series as ser
 from revcast.plans.features import device_revenue, forecast_features
+from revcast.plans.tables import refresh_feature_tables
 from revcast.session import DEFAULT_SCHEMA, materialize
-from revcast.sources import read_source, write_table
+from revcast.sources import SOURCE_SCHEMAS, claim_version, has_source, read_source
 from revcast.sources.tables import table_exists, write_partition
 
 KEYS = ["device_type"]
 MODEL_NAME = "revenue_forecast"
 
 
-def _series(spark: SparkSession, location: str, keys: list[str] = KEYS) -> DataFrame:
-    return materialize(ser.revenue_series(device_revenue(spark, location, ser.SERIES_START, ser.SERIES_END), keys, "month"))
+def _series(
+    spark: SparkSession,
+    location: str,
+    keys: list[str] = KEYS,
+    start: str | None = ser.SERIES_START,
+    end: str | None = ser.SERIES_END,
+) -> DataFrame:
+    return materialize(ser.revenue_series(device_revenue(spark, location, start, end), keys, "month", start, end))
 
 
 def store_model_version(
@@ -75,7 +82,7 @@ def forecast_champion(
     """Forecast every stored series with the version the alias points to.
 
     ``aliases`` is the log of alias moves, by default the one in ``location``;
-    training keeps its own in table ``model_aliases``.  Nothing is fitted: there
+    ``alias_log`` adds the moves that training made.  Nothing is fitted: there
     are no rows if the alias is absent or its version is not stored.
     """
     log = read_source(spark, location, "model_aliases") if aliases is None else aliases
@@ -118,7 +125,7 @@ def train_feature_model(
     rows = materialize(forecast_features(spark, location).where(known))
     table = f"{schema}.feature_model"
     latest = spark.table(table).agg(F.max("version")).collect()[0][0] if table_exists(spark, table) else 0
-    version = int(latest or 0) + 1
+    version = claim_version(spark, table, int(latest or 0) + 1)
     fitted = revenue_lines.fit(rows.where(F.col("date") < test_from))
     write_partition(fitted.withColumn("version", F.lit(version).cast("bigint")), table, "version", version)
 
@@ -139,26 +146,44 @@ def _new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _alias_log(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    table = f"{schema}.model_aliases"
-    if not table_exists(spark, table):
-        write_table(read_source(spark, location, "model_aliases"), table)
-    return spark.table(table)
+def alias_log(spark: SparkSession, location: str, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """All alias moves: those of the source log, if ``location`` has one, and those made by training."""
+    moves = spark.createDataFrame([], SOURCE_SCHEMAS["model_aliases"])
+    if has_source(spark, location, "model_aliases"):
+        moves = read_source(spark, location, "model_aliases")
+    made = f"{schema}.alias_moves"
+    if table_exists(spark, made):
+        spark.sql(f"ALTER TABLE {made} RECOVER PARTITIONS")  # moves of other sessions
+        moves = moves.unionByName(spark.table(made).drop("move"))
+    return moves
 
 
-def train_revenue_forecast(
-    spark: SparkSession, location: str, model: str = "trend", schema: str = DEFAULT_SCHEMA
-) -> DataFrame:
-    """Forecast total monthly revenue 12 months ahead and register the model.
+def move_alias(spark: SparkSession, model_name: str, alias: str, version: int | None, schema: str = DEFAULT_SCHEMA) -> None:
+    """Point ``alias`` at ``version`` from now on; None removes it.  Earlier moves stay, also those made meanwhile."""
+    move = spark.createDataFrame([(alias, model_name, version)], "alias string, model_name string, version bigint")
+    move_id = _new_run_id()
+    timed = move.select("*", F.current_timestamp().alias("set_at"), F.lit(move_id).alias("move"))
+    write_partition(timed, f"{schema}.alias_moves", "move", move_id)
 
-    Side outputs: held-out backtest metrics under a new run id, the fitted
-    model as a new version (one above any version in the model table or the
-    alias log), and the ``champion`` alias moved to it.  Returns the median
-    path ``date, revenue_predictions``.
+
+def store_new_version(spark: SparkSession, total: DataFrame, model: str, aliases: DataFrame, schema: str = DEFAULT_SCHEMA) -> int:
+    """Fit ``model`` to one series and store it under a number above all versions stored or named by an alias."""
+    table = f"{schema}.{MODEL_NAME}"
+    known = aliases.where(F.col("model_name") == MODEL_NAME).select("version")
+    if table_exists(spark, table):
+        known = known.unionByName(spark.table(table).select("version"))
+    version = claim_version(spark, table, int(known.agg(F.max("version")).collect()[0][0] or 0) + 1)
+    store_model_version(spark, total, [], version, model, table)
+    return version
+
+
+def train_on_series(spark: SparkSession, total: DataFrame, aliases: DataFrame, model: str = "trend", schema: str = DEFAULT_SCHEMA) -> int:
+    """Backtest ``model`` on one monthly series, store it as a new version and make that the champion.
+
+    The held-out errors go to ``<schema>.forecast_metrics`` under a new run id.
+    Returns the version.
     """
-    total = _series(spark, location, [])
     run_id = _new_run_id()
-
     pairs = evaluate.backtest(total, [], model)
     rows = registry.metrics_rows(evaluate.error_metrics(pairs, []), [], run_id, model).withColumn(
         "device_type", F.lit(None).cast("string")
@@ -166,19 +191,69 @@ def train_revenue_forecast(
     write_partition(
         rows.select("model", "device_type", "metric", "value", "run_id"), f"{schema}.forecast_metrics", "run_id", run_id
     )
+    version = store_new_version(spark, total, model, aliases, schema)
+    move_alias(spark, MODEL_NAME, "champion", version, schema)
+    return version
 
-    table = f"{schema}.{MODEL_NAME}"
-    aliases = _alias_log(spark, location, schema)
-    known = aliases.where(F.col("model_name") == MODEL_NAME).select("version")
-    if table_exists(spark, table):
-        known = known.unionByName(spark.table(table).select("version"))
-    latest = known.agg(F.max("version")).collect()[0][0]
-    version = int(latest or 0) + 1
-    store_model_version(spark, total, [], version, model, table)
 
-    move = spark.createDataFrame(
-        [("champion", MODEL_NAME, version)], "alias string, model_name string, version bigint"
-    ).withColumn("set_at", F.current_timestamp())
-    write_table(aliases.unionByName(move), f"{schema}.model_aliases")
+def train_revenue_forecast(
+    spark: SparkSession,
+    location: str,
+    model: str = "trend",
+    schema: str = DEFAULT_SCHEMA,
+    start: str | None = ser.SERIES_START,
+    end: str | None = ser.SERIES_END,
+) -> DataFrame:
+    """Forecast total monthly revenue 12 months ahead and register the model (see ``train_on_series``).
 
+    Only revenue of dates in ``[start, end)`` counts.  Returns the median path
+    ``date, revenue_predictions``.
+    """
+    total = _series(spark, location, [], start, end)
+    train_on_series(spark, total, alias_log(spark, location, schema), model, schema)
     return forecast.forecast_median(forecast.forecast_quantiles(total, [], model), [])
+
+
+def run_project(
+    spark: SparkSession, schema: str, start: str | None = "2023-04-01", end: str | None = "2024-12-01", model: str = "trend"
+) -> DataFrame:
+    """The whole run over the tables ``ad_log``, ``ir_df`` and ``qoe_df`` of a catalog schema.
+
+    Refreshes the feature tables in the same schema, trains on their revenue of
+    dates in ``[start, end)``, and forecasts 12 months with the stored model that the
+    champion alias then points to.  Returns ``date, revenue_predictions``.
+    """
+    features = refresh_feature_tables(spark, schema, schema)
+    total = materialize(ser.revenue_series(features, [], "month", start, end))
+    train_on_series(spark, total, alias_log(spark, schema, schema), model, schema)
+    stored = spark.table(f"{schema}.{MODEL_NAME}")
+    return forecast.forecast_median(registry.forecast_alias(stored, alias_log(spark, schema, schema), [], MODEL_NAME), [])
+
+
+def promote_challenger(spark: SparkSession, location: str, schema: str = DEFAULT_SCHEMA, horizon: int = 6) -> DataFrame:
+    """Test all models on the latest months of total revenue and make the best one champion if it beats the present one.
+
+    Every model is fitted without the last ``horizon`` months and judged by its sMAPE
+    there.  A new champion is fitted to the whole series, stored as a new version,
+    and the alias moves to it; if the champion stays, or the series is too short to
+    tell, nothing is stored or moved.  Returns ``model, smape, was_champion, is_champion``.
+    """
+    total = _series(spark, location, [])
+    aliases = materialize(alias_log(spark, location, schema))
+    table = f"{schema}.{MODEL_NAME}"
+    old = None
+    if table_exists(spark, table):
+        holder = registry.resolve_aliases(aliases).where((F.col("model_name") == MODEL_NAME) & (F.col("alias") == "champion"))
+        old = next((r.model for r in spark.table(table).join(F.broadcast(holder), "version").select("model").limit(1).collect()), None)
+
+    errors = evaluate.error_metrics(evaluate.backtest_models(total, [], forecast.MODELS, horizon), ["model"])
+    smape = dict.fromkeys(sorted(forecast.MODELS)) | {r.model: r.smape for r in errors.collect()}  # a row a model
+    tested = {m: round(value, 9) for m, value in smape.items() if value is not None}
+    new = old
+    if tested:
+        best = min(tested, key=lambda m: (tested[m], m))
+        if old is None or tested.get(old, float("inf")) > tested[best]:
+            new = best
+            move_alias(spark, MODEL_NAME, "champion", store_new_version(spark, total, new, aliases, schema), schema)
+    rows = [(m, value, m == old, m == new) for m, value in smape.items()]
+    return spark.createDataFrame(rows, "model string, smape double, was_champion boolean, is_champion boolean")

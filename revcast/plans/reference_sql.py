@@ -176,8 +176,9 @@ FROM ad_log GROUP BY 1"""
 # ---------------------------------------------------------------- series
 
 
-def _series(freq: str, keyed: bool = True) -> str:
-    """Regular revenue series inside [2023-01-01, 2025-01-01); key device_type or none."""
+def _series(freq: str, keyed: bool = True, start: str = "2023-01-01", end: str = "2025-01-01") -> str:
+    """Regular revenue series inside [start, end); key device_type or none."""
+    inside = f"CAST(date AS DATE) >= DATE '{start}' AND CAST(date AS DATE) < DATE '{end}'"
     key = "device_type, " if keyed else ""
     on = "g.device_type IS NOT DISTINCT FROM s.device_type AND " if keyed else ""
     group = "GROUP BY device_type" if keyed else ""
@@ -195,7 +196,7 @@ FROM (
         SELECT {key}{grid} AS g FROM (
             SELECT {key}min(p) AS f, max(p) AS l FROM (
                 SELECT {key}{period} AS p FROM ({FORECAST_FEATURES_SQL})
-                WHERE CAST(date AS DATE) >= DATE '2023-01-01' AND CAST(date AS DATE) < DATE '2025-01-01'
+                WHERE {inside}
             ) {group}
         )
     )
@@ -203,7 +204,7 @@ FROM (
 LEFT JOIN (
     SELECT {key}{period} AS p, sum(coalesce(revenue, 0.0)) AS v
     FROM ({FORECAST_FEATURES_SQL})
-    WHERE CAST(date AS DATE) >= DATE '2023-01-01' AND CAST(date AS DATE) < DATE '2025-01-01'
+    WHERE {inside}
     GROUP BY ALL
 ) s ON {on}g.date = s.p"""
 
@@ -313,6 +314,8 @@ FROM ({FORECAST_TREND_SQL}) GROUP BY device_type, quantile"""
 
 TRAIN_REVENUE_FORECAST_SQL = f"""SELECT date, prediction AS revenue_predictions
 FROM ({_forecast(_series("month", keyed=False), "trend", keyed=False)}) WHERE quantile = 0.5"""
+RUN_PROJECT_SQL = f"""SELECT date, prediction AS revenue_predictions
+FROM ({_forecast(_series("month", False, "2023-04-01", "2024-12-01"), "trend", keyed=False)}) WHERE quantile = 0.5"""
 
 
 # ---------------------------------------------------------------- backtests

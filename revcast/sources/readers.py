@@ -22,6 +22,16 @@ def source_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
+def is_schema(location: str) -> bool:
+    """Whether a location names a catalog schema; every folder has a slash in its path."""
+    return "/" not in location
+
+
+def has_source(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether raw table ``name`` can be read: always for a folder, where reading a missing one is an error."""
+    return not is_schema(location) or spark.catalog.tableExists(f"{location}.{name}")
+
+
 def _readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     if stored == declared:
         return True
@@ -82,12 +92,16 @@ def read_source(
 ) -> DataFrame:
     """Read raw table ``name`` (one of ``SOURCE_SCHEMAS``) with its declared schema.
 
+    ``location`` is the folder that holds the tables' files, or the catalog schema
+    that holds them as tables (``schema`` or ``catalog.schema``, without a slash).
     Any format Spark reads works; ``options`` go to the reader (for example
     ``{"header": "true", "inferSchema": "true"}`` for CSV, whose text columns
     are then checked and cast like any other).
     """
     schema = SOURCE_SCHEMAS[name]
     legacy = LEGACY_COLUMN_NAMES.get(name)
+    if path is None and is_schema(location):
+        return conform(spark.read.table(f"{location}.{name}"), schema, legacy)
     where = path or source_path(location, name, fmt)
     raw = spark.read.format(fmt).options(**(options or {})).load(where)
     if fmt in TEXT_FORMATS:

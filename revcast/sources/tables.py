@@ -10,9 +10,11 @@ retention decision for the table's owner.
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from revcast.session import materialize
@@ -123,13 +125,50 @@ def write_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
         parts = [df.schema[c] for c in partition_by]
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data + parts)
         spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
             f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{folder}'"
         )
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
 
 
+def claim_version(spark: SparkSession, name: str, first: int = 1) -> int:
+    """The smallest version number from ``first`` on that no other run has claimed for table ``name``.
+
+    A claim is a file that only one run can create, so runs at the same time get
+    different numbers.  A number stays claimed even if its run stores nothing.
+    """
+    schema, table = _split(name)
+    folder = f"{_schema_location(spark, schema)}/{table.lower()}_versions"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(path(folder))
+    version = first
+    while not _create_new(fs, path(f"{folder}/{version}")):
+        version += 1
+    return version
+
+
+def _create_new(fs, path) -> bool:
+    """Create an empty file unless there is one; only one caller gets True."""
+    if path.toUri().getScheme() in (None, "file"):
+        # Hadoop's local file system looks first and creates then, which two runs could do at once.
+        try:
+            os.close(os.open(path.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    if fs.exists(path):
+        return False
+    try:
+        fs.create(path, False).close()
+    except Py4JJavaError:
+        if fs.exists(path):
+            return False
+        raise
+    return True
+
+
 def _table_location(spark: SparkSession, name: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"]

@@ -148,7 +148,7 @@ def test_training_adds_a_version_and_moves_champion(spark, data_dir):
     first = models.train_revenue_forecast(spark, location, schema=schema).collect()
     second = models.train_revenue_forecast(spark, location, schema=schema).collect()
     assert len(first) == 12 and sorted(first) == sorted(second)
-    champion = registry.resolve_aliases(spark.table(f"{schema}.model_aliases")).where(
+    champion = registry.resolve_aliases(models.alias_log(spark, location, schema)).where(
         "model_name = 'revenue_forecast' AND alias = 'champion'"
     ).collect()[0]
     assert champion.version == 10
