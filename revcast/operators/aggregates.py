@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import date_key
-from revcast.operators.features import MAX_BROADCAST_FANOUT_ROWS, sized_fanout
+from revcast.operators.features import sized_fanout
+from revcast.operators.sizes import MAX_BROADCAST_BYTES
 
 
 def daily_revenue(features: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def approx_impressions_by_device(
     identities: DataFrame,
     sessions: DataFrame,
     lg_config_k: int = 14,
-    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Approximate distinct impressions per (date, device_type) over the joined rows.
 
@@ -28,7 +29,7 @@ def approx_impressions_by_device(
     (date, device_type).  With ``lg_config_k`` 14 the relative standard
     error is about 0.8%, and small groups are counted exactly.
     """
-    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_bytes)
     devices = fanout.select("user_id", "device_type")
     dated = impressions.select("user_id", date_key("timestamp").alias("date"), "ad_impression_id")
     per_user_day = dated.groupBy("user_id", "date").agg(F.hll_sketch_agg("ad_impression_id", lg_config_k).alias("ids"))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcast.operators.forecast import MODELS, fit, fit_models, forecast_from_fitted
+from revcast.operators.forecast import DEFAULT_LEVELS, MODELS, fit, fit_models, forecast_from_fitted
 from revcast.operators.series import with_index
 
 
@@ -154,4 +154,37 @@ def rolling_origin_backtest(
     )
 
 
-__all__ = ["backtest", "backtest_models", "error_metrics", "model_leaderboard", "rolling_origin_backtest"]
+def calibration(
+    series: DataFrame,
+    keys: list[str],
+    model: str = "trend",
+    horizon: int = 12,
+    levels: tuple[float, ...] = DEFAULT_LEVELS,
+    freq: str = "day",
+    margin: float = 0.001,
+) -> DataFrame:
+    """How often actual values fell below each forecast quantile, over every past origin.
+
+    For every origin ``o`` from the third period to the last with ``horizon`` periods
+    after it, the model is fitted on ``y(1..o)``.  One row per series, step and
+    quantile: the number of ``origins``, the ``coverage`` (share of actuals at most
+    ``margin`` above the forecast) and the mean ``pinball_loss``.  The rows to fit grow
+    with the square of a series' length, which the number of periods bounds.
+    """
+    idx = with_index(series.select(*keys, "date", "value"), keys)
+    last = F.col("n_periods") - horizon
+    long = idx.where(last >= 3)
+    train = long.where(F.col("t") <= last).withColumn("o", F.explode(F.sequence(F.greatest("t", F.lit(3)), last)))
+    steps = long.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("o", F.col("t") - F.col("step"))
+    fitted = fit(train.select(*keys, "o", "date", "value"), [*keys, "o"], model, freq)
+    forecast = forecast_from_fitted(fitted, [*keys, "o"], horizon, levels)
+    pairs = _pair(steps.where((F.col("o") >= 3) & (F.col("o") <= last)), forecast, [*keys, "o"], ["quantile"])
+    q, over = F.col("quantile"), F.col("actual") - F.col("predicted")
+    return pairs.groupBy(*keys, "step", "quantile").agg(
+        F.count("*").alias("origins"),
+        F.avg((over <= margin).cast("double")).alias("coverage"),
+        F.avg(F.greatest(q * over, (q - 1) * over)).alias("pinball_loss"),
+    )
+
+
+__all__ = ["backtest", "backtest_models", "calibration", "error_metrics", "model_leaderboard", "rolling_origin_backtest"]

@@ -8,8 +8,8 @@ own a large share of all rows.  Instead:
 
 * each user's fan-out is summarised as one row per device it reaches, with
   the number of joined copies (``identity rows x sessions on that device``);
-  this table is much smaller than the impressions, and when a row count shows
-  it fits it is broadcast so impressions join it in place, with no shuffle
+  this table is much smaller than the impressions, and when its measured size
+  fits it is broadcast so impressions join it in place, with no shuffle
   on ``user_id``; otherwise impressions are first summed per (user, date),
   which shrinks a hot user to one row per date before the shuffled join;
 * revenue is the impressions' net value times the copies;
@@ -30,10 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import as_date, calendar_columns, date_key
-
-# Largest per-user device table joined map-side (about 60 bytes a row, so
-# roughly 120 MB); larger tables are joined by shuffling on user_id.
-MAX_BROADCAST_FANOUT_ROWS = 2_000_000
+from revcast.operators.sizes import MAX_BROADCAST_BYTES, broadcast_bytes
 
 FEATURE_COLUMNS = [
     "date",
@@ -74,16 +71,16 @@ def user_fanout(identities: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def sized_fanout(identities: DataFrame, sessions: DataFrame, max_rows: int = MAX_BROADCAST_FANOUT_ROWS):
+def sized_fanout(identities: DataFrame, sessions: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES):
     """The user fan-out, and whether it is small enough to broadcast.
 
-    Its rows are counted first (one job over the identity and session
-    tables, far smaller than the impressions); it is broadcast only when the
-    count is at most ``max_rows``.  Beyond that the callers shuffle on
+    It is measured first (one job over the identity and session
+    tables, far smaller than the impressions); it is broadcast only when it
+    takes at most ``max_bytes``.  Beyond that the callers shuffle on
     ``user_id`` after pre-aggregating impressions.
     """
     fanout = user_fanout(identities, sessions)
-    return fanout, fanout.count() <= max_rows
+    return fanout, broadcast_bytes(fanout) <= max_bytes
 
 
 def impression_pairs(impressions: DataFrame) -> DataFrame:
@@ -105,7 +102,7 @@ def device_day_totals(
     impressions: DataFrame,
     identities: DataFrame,
     sessions: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``date, device_type, revenue, impressions`` over the joined rows, exactly.
 
@@ -118,7 +115,7 @@ def device_day_totals(
     are first combined per (user, date), which shrinks hot users before the
     shuffle on ``user_id``.
     """
-    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_bytes)
     pairs = impression_pairs(impressions)
     single = (F.col("pairs") == 1) & F.col("ad_impression_id").isNotNull()
     shared = (F.col("pairs") > 1) & F.col("ad_impression_id").isNotNull()
@@ -146,7 +143,7 @@ def device_day_revenue(
     impressions: DataFrame,
     identities: DataFrame,
     sessions: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """``date, device_type, revenue`` over the joined rows, without impression ids.
 
@@ -156,7 +153,7 @@ def device_day_revenue(
     with map-side combining and then joined on ``user_id``.  Equal to the
     revenue column of ``device_day_totals``.
     """
-    fanout, small = sized_fanout(identities, sessions, max_broadcast_rows)
+    fanout, small = sized_fanout(identities, sessions, max_broadcast_bytes)
     dated = impressions.select("user_id", date_key("timestamp").alias("date"), "net_value")
     if small:
         joined = dated.join(F.broadcast(fanout), "user_id", "left")
@@ -177,7 +174,7 @@ def forecast_features(
     impressions: DataFrame,
     identities: DataFrame,
     sessions: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_FANOUT_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Daily revenue, distinct impressions and calendar attributes per device type.
 
@@ -186,7 +183,7 @@ def forecast_features(
     of its own.  Because the calendar columns depend only on the date, they
     are computed from it instead of joining the per-timestamp calendar.
     """
-    totals = device_day_totals(impressions, identities, sessions, max_broadcast_rows)
+    totals = device_day_totals(impressions, identities, sessions, max_broadcast_bytes)
     return with_calendar(totals).select(*FEATURE_COLUMNS)
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import utc_date
+from revcast.operators.sizes import broadcast_if_small
 
 # The served span of the data; a clock outside it is wrong.
 SERVED_FROM = datetime(2023, 1, 1, tzinfo=timezone.utc)
 SERVED_BEFORE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+#: Parts into which a day's impressions of a viewer without any session are spread.
+SPREAD = 1000
 
 
 def _nulls_last(columns: list[str]) -> list[Column]:
@@ -59,7 +62,9 @@ def attribute_to_sessions(impressions: DataFrame, sessions: DataFrame) -> DataFr
 
     Viewers are split by day, so one viewer with a large share of all impressions
     is spread over as many tasks as there are days.  The session open at the start
-    of each day comes from a table of one row per viewer and day.
+    of each day comes from a table of one row per viewer and day.  Viewers without
+    any session, such as the logged-out one, are spread further: their impressions
+    need no other row.
     """
     begun = (
         sessions.where(F.col("user_id").isNotNull() & F.col("start_time").isNotNull())
@@ -82,8 +87,11 @@ def attribute_to_sessions(impressions: DataFrame, sessions: DataFrame) -> DataFr
             F.struct("best.session_id", "best.device_type", "best.end_time").alias("state"),
         )
     )
-    served = impressions.select(
+    viewers = broadcast_if_small(begun.select("user_id").distinct().withColumn("known", F.lit(True)))
+    alone = F.when(F.col("known").isNull(), F.pmod(F.xxhash64("ad_impression_id"), F.lit(SPREAD))).otherwise(F.lit(0))
+    served = impressions.join(viewers, "user_id", "left").select(
         "user_id",
+        alone.cast("int").alias("part"),
         utc_date("timestamp").alias("day"),
         F.col("timestamp").alias("at"),
         F.lit(2).alias("kind"),
@@ -92,13 +100,13 @@ def attribute_to_sessions(impressions: DataFrame, sessions: DataFrame) -> DataFr
 
     # kind 0: the viewer's state when a day begins, from the last session of an earlier day.
     last_of_day = begun.groupBy("user_id", "day").agg(F.max_by("state", "at").alias("state"))
-    days = served.select("user_id", "day").distinct().withColumn("kind", F.lit(0))
+    days = served.where("part = 0").select("user_id", "day").distinct().withColumn("kind", F.lit(0))
     by_day = last_of_day.withColumn("kind", F.lit(1)).unionByName(days, allowMissingColumns=True)
     opening = _carry(by_day.withColumn("at", F.col("day")), "user_id").where("kind = 0 AND state IS NOT NULL")
     opening = opening.select("user_id", "day", F.lit(None).cast("timestamp").alias("at"), "kind", "state")
 
     rows = served.unionByName(begun, allowMissingColumns=True).unionByName(opening, allowMissingColumns=True)
-    return _carry(rows, "user_id", "day").where("kind = 2").select(
+    return _carry(rows.fillna(0, ["part"]), "user_id", "day", "part").where("kind = 2").select(
         "impression.ad_impression_id",
         "user_id",
         F.col("at").alias("timestamp"),

@@ -4,8 +4,8 @@ These joins are left outer equi-joins on ``user_id`` with no time condition,
 so an impression is repeated once per identity row and once per session of
 its user.  They are kept for callers who need the joined rows themselves;
 the feature table is computed without materialising them (see
-``revcast.operators.features``).  The smaller side is broadcast when a row
-count shows it fits, which also makes skewed users (a logged-out id can
+``revcast.operators.features``).  The smaller side is broadcast when its
+measured size fits, which also makes skewed users (a logged-out id can
 carry a large share of impressions) harmless; beyond that the join shuffles
 on ``user_id`` and adaptive execution splits skewed partitions.
 """
@@ -15,48 +15,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcast.operators.sizes import MAX_BROADCAST_BYTES, broadcast_if_small
 
-# Largest identity or session table joined map-side; beyond it the join
-# shuffles on user_id and adaptive execution splits skewed users.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def _left_join_by_user(left: DataFrame, right: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    if right.count() <= max_broadcast_rows:
-        right = F.broadcast(right)
-    l, r = left.alias("l"), right.alias("r")
+def _left_join_by_user(left: DataFrame, right: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    l, r = left.alias("l"), broadcast_if_small(right, max_broadcast_bytes).alias("r")
     joined = l.join(r, F.col("l.user_id") == F.col("r.user_id"), "left")
     extra = [F.col(f"r.`{c}`") for c in right.columns if c != "user_id"]
     return joined.select(*[F.col(f"l.`{c}`") for c in left.columns], *extra)
 
 
 def join_identity(
-    impressions: DataFrame, identities: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    impressions: DataFrame, identities: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Every impression with the attributes of each identity row of its user.
 
     Unknown and NULL users get NULL attributes; repeated identity rows repeat
     the impression.  ``user_id`` appears once.  The identity table is
-    broadcast when its counted rows fit ``max_broadcast_rows``.
+    broadcast when it fits ``max_broadcast_bytes``.
     """
-    return _left_join_by_user(impressions, identities, max_broadcast_rows)
+    return _left_join_by_user(impressions, identities, max_broadcast_bytes)
 
 
-def join_sessions(rows: DataFrame, sessions: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_sessions(rows: DataFrame, sessions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Every row with each playback session of its user, regardless of time.
 
     A user with k sessions gives k copies of each row; a user with none gets
-    NULL session columns.  The session table is broadcast when its counted
-    rows fit ``max_broadcast_rows``.
+    NULL session columns.  The session table is broadcast when it fits
+    ``max_broadcast_bytes``.
     """
-    return _left_join_by_user(rows, sessions, max_broadcast_rows)
+    return _left_join_by_user(rows, sessions, max_broadcast_bytes)
 
 
 def join_viewers(
     impressions: DataFrame,
     identities: DataFrame,
     sessions: DataFrame,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Every impression with each pair of an identity row and a session of its user.
 
@@ -67,7 +62,7 @@ def join_viewers(
     viewers = identities.where(F.col("user_id").isNotNull()).join(
         sessions.where(F.col("user_id").isNotNull()), "user_id", "full"
     )
-    return _left_join_by_user(impressions, viewers, max_broadcast_rows)
+    return _left_join_by_user(impressions, viewers, max_broadcast_bytes)
 
 
 def calendar_by_date(time_features: DataFrame) -> DataFrame:

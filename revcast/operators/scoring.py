@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,12 +84,16 @@ def score_with(rows: DataFrame, model, name: str = "predictions") -> DataFrame:
     """Every row once, unchanged, plus what ``model`` returns for it.
 
     ``model`` is any picklable object with ``predict(rows)``: it gets a pandas
-    frame with all columns of some rows and returns a number or None for each.
+    frame with all columns of some rows and returns a number or None for each.  One
+    that has ``load()`` is asked once per task for the object that predicts, so a
+    model read from shared storage is read once for all rows of the task.
     """
 
     @pandas_udf("double")
-    def predict(row: pd.DataFrame) -> pd.Series:
-        return pd.Series(model.predict(row), dtype="float64")
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        predictor = model.load() if hasattr(model, "load") else model
+        for batch in batches:
+            yield pd.Series(predictor.predict(batch), dtype="float64")
 
     return rows.withColumn(name, predict(F.struct(*[F.col(f"`{c}`") for c in rows.columns])))
 

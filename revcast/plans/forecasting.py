@@ -158,6 +158,11 @@ def rolling_origin_backtest(spark: SparkSession, location: str, **window: str |
     return evaluate.rolling_origin_backtest(stored_series(spark, location, **window), KEYS)
 
 
+def forecast_calibration(spark: SparkSession, location: str, **window: str | None) -> DataFrame:
+    """Coverage and loss of the daily trend forecast's quantiles per device and step, over every past day."""
+    return evaluate.calibration(stored_series(spark, location, freq="day", **window), KEYS)
+
+
 def forecast_with_model(spark: SparkSession, location: str, model=None) -> DataFrame:
     """A caller's model run over every monthly series; by default the numpy drift model."""
     from revcast.operators.custom_models import DriftModel, forecast_with

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcast.operators import homes
 from revcast.operators import impressions as imp
 from revcast.session import DEFAULT_SCHEMA
 from revcast.sources import read_source, write_table
@@ -33,3 +34,13 @@ def attribute_impressions(spark: SparkSession, location: str) -> DataFrame:
 def revenue_by_plan(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue and reach of clean impressions per subscription plan held when the ad was served."""
     return imp.revenue_by_plan(_clean(spark, location), read_source(spark, location, "ir_df"))
+
+
+def link_households(spark: SparkSession, location: str) -> DataFrame:
+    """Every viewer's home, so that a home with several household ids is counted once."""
+    return homes.link_households(read_source(spark, location, "ir_df"))
+
+
+def ad_frequency(spark: SparkSession, location: str) -> DataFrame:
+    """How many homes saw each ad once, twice, three times and so on, for setting frequency caps."""
+    return homes.ad_frequency(_clean(spark, location), link_households(spark, location))

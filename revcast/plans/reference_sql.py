@@ -465,6 +465,44 @@ FROM (
 )
 GROUP BY ALL"""
 
+LINK_HOUSEHOLDS_SQL = """WITH RECURSIVE links AS (
+    SELECT DISTINCT a.household_id AS h, b.household_id AS other FROM ir_df a JOIN ir_df b USING (user_id)
+), reached AS (
+    SELECT h, other FROM links UNION SELECT r.h, l.other FROM reached r JOIN links l ON r.other = l.h
+), homes AS (SELECT h, min(other) AS home_id FROM reached GROUP BY h),
+members AS (SELECT i.user_id, i.household_id, home_id FROM ir_df i JOIN homes ON h = i.household_id)
+SELECT DISTINCT user_id, home_id, viewers, households FROM members JOIN (
+    SELECT home_id, count(DISTINCT user_id) AS viewers, count(DISTINCT household_id) AS households FROM members GROUP BY home_id
+) USING (home_id)"""
+
+AD_FREQUENCY_SQL = f"""SELECT ad_id, exposures, count(home_id) AS homes, sum(n) AS impressions, sum(revenue) AS revenue FROM (
+    SELECT ad_id, home_id, count(*) AS n, CASE WHEN home_id IS NOT NULL THEN count(*) END AS exposures, sum(net_value) AS revenue
+    FROM ({CLEAN_IMPRESSIONS_SQL}) LEFT JOIN ({LINK_HOUSEHOLDS_SQL}) USING (user_id) GROUP BY ad_id, home_id
+) GROUP BY ad_id, exposures"""
+
+# Every prefix of a series is fitted anew by least squares.
+FORECAST_CALIBRATION_SQL = f"""WITH idx AS (
+    SELECT device_type, value, row_number() OVER (PARTITION BY device_type ORDER BY date) AS t,
+           count(*) OVER (PARTITION BY device_type) AS periods
+    FROM ({_series("day")})
+), lines AS (
+    SELECT o.device_type, o.t AS o, regr_slope(i.value, i.t) AS b, avg(i.value) - regr_slope(i.value, i.t) * avg(i.t) AS a,
+           avg(i.t) AS middle, regr_sxx(i.value, i.t) AS sxx
+    FROM idx o JOIN idx i ON i.device_type IS NOT DISTINCT FROM o.device_type AND i.t <= o.t
+    WHERE o.t >= 3 AND o.t <= o.periods - 12 GROUP BY ALL
+), fitted AS (
+    SELECT l.*, sqrt(sum(power(i.value - l.a - l.b * i.t, 2)) / max(l.o - 2)) AS sigma
+    FROM lines l JOIN idx i ON i.device_type IS NOT DISTINCT FROM l.device_type AND i.t <= l.o GROUP BY ALL
+), pairs AS (
+    SELECT f.device_type, CAST(i.t - f.o AS INTEGER) AS step, q, i.value AS actual,
+           f.a + f.b * i.t + z * f.sigma * sqrt(1 + 1.0 / f.o + power(i.t - f.middle, 2) / f.sxx) AS predicted
+    FROM fitted f JOIN idx i ON i.device_type IS NOT DISTINCT FROM f.device_type AND i.t > f.o AND i.t <= f.o + 12
+    CROSS JOIN (VALUES (0.1::DOUBLE, -{Z90}), (0.5::DOUBLE, 0.0), (0.9::DOUBLE, {Z90})) levels(q, z)
+)
+SELECT device_type, step, q AS quantile, count(*) AS origins, avg(CASE WHEN actual <= predicted + 0.001 THEN 1.0 ELSE 0.0 END) AS coverage,
+       avg(greatest(q * (actual - predicted), (q - 1) * (actual - predicted))) AS pinball_loss
+FROM pairs GROUP BY ALL"""
+
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text, for every job whose result SQL can state."""

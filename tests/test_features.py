@@ -85,9 +85,9 @@ def brute_force(ad, ir, qoe):
     )
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, feat.MAX_BROADCAST_FANOUT_ROWS])
+@pytest.mark.parametrize("max_broadcast_bytes", [0, feat.MAX_BROADCAST_BYTES])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_decomposition_equals_brute_force_join(spark, seed, max_broadcast_rows):
+def test_decomposition_equals_brute_force_join(spark, seed, max_broadcast_bytes):
     # Made-up rows: few users, ids reused across users and days, repeats, NULLs.
     rnd = random.Random(seed)
     users = ["u1", "u2", "u3", "u4", None]
@@ -107,9 +107,9 @@ def test_decomposition_equals_brute_force_join(spark, seed, max_broadcast_rows):
     ir = identity_rows(spark, [rnd.choice(users[:4]) for _ in range(5)])
     qoe = session_rows(spark, [(rnd.choice(users), rnd.choice(["mobile", "Mobile", None, "tv"])) for _ in range(8)])
     want = rows_of_spark(brute_force(ad, ir, qoe))
-    got = feat.device_day_totals(ad, ir, qoe, max_broadcast_rows)
+    got = feat.device_day_totals(ad, ir, qoe, max_broadcast_bytes)
     assert_same_rows(rows_of_spark(got), want)
-    revenue = feat.device_day_revenue(ad, ir, qoe, max_broadcast_rows)
+    revenue = feat.device_day_revenue(ad, ir, qoe, max_broadcast_bytes)
     assert_same_rows(rows_of_spark(revenue), [row[:3] for row in want])
 
 
@@ -162,7 +162,7 @@ def test_viewer_join_splits_a_hot_user(spark):
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        split = joins.join_viewers(ad, ir, qoe, max_broadcast_rows=0)
+        split = joins.join_viewers(ad, ir, qoe, max_broadcast_bytes=0)
         got = split.collect()
         assert "skew=true" in split._jdf.queryExecution().executedPlan().toString()
     finally:

@@ -2,6 +2,9 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from revcast.operators import homes
 from revcast.operators import impressions as imp
 from revcast.plans import impressions as jobs
 from revcast.sources import read_source
@@ -37,3 +40,23 @@ def test_sessions_carry_over_days_and_later_ones_do_not_count(spark):
     assert got == {
         "a": (None, None), "b": ("s1", True), "c": ("s1", False), "d": ("s2", None), "e": (None, None), "f": (None, None),
     }
+
+
+def test_viewers_without_sessions_are_spread_within_a_day(spark):
+    served = spark.range(2000).selectExpr("CAST(id AS string) AS ad_impression_id", "'logged-out' AS user_id", "TIMESTAMP '2024-05-09 08:00:00' AS timestamp", "1.0D AS net_value")
+    sessions = spark.createDataFrame([("s", "v", at(2024, 5, 1), None, "tablet")], "session_id string, user_id string, start_time timestamp, end_time timestamp, device_type string")
+    found = imp.attribute_to_sessions(served, sessions)
+    assert found.where("session_id IS NULL").count() == 2000
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "part#" in plan and (len(sizes) > 1 or "AQEShuffleRead coalesced" in plan)
+
+
+def test_homes_of_a_long_chain_and_a_star(spark):
+    chain = [(f"u{i}", f"h{(i + d) * 7919 % 1009:04}") for i in range(200) for d in (0, 1)]
+    star = [(f"s{i}", h) for i in range(30) for h in ("z-middle", f"y{i:02}")]
+    rows = spark.createDataFrame([*chain, *star, ("alone", "x"), ("alone", "x")], "user_id string, household_id string")
+    found = {r.user_id: tuple(r)[1:] for r in homes.link_households(rows).collect()}
+    least = min(h for _, h in chain)
+    assert found == {u: (least, 200, 201) for u, _ in chain} | {u: ("y00", 30, 31) for u, _ in star} | {"alone": ("x", 1, 1)}
+    assert homes.link_households(rows.limit(0)).count() == 0

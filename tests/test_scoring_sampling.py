@@ -1,5 +1,6 @@
 """Scoring by join, SQL function and zero-shot table function; key sampling and alignment."""
 
+import uuid
 from datetime import date
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revcast.operators import sampling, scoring
 from revcast.operators import series as ser
+from revcast.operators.sizes import broadcast_bytes
 from revcast.plans import features, models, scoring as scoring_jobs
 from revcast.plans import sampling as sampling_jobs
 from revcast.sources import read_sources
@@ -141,3 +143,27 @@ def test_align_user_keys(spark, location):
     assert set(a.values()) <= known
     assert ad.drop("user_id").exceptAll(s["ad_log"].drop("user_id")).count() == 0
     assert ad.count() == s["ad_log"].count()
+
+
+class StoredModel:
+    """A made-up model that notes every time it is loaded."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def load(self):
+        open(f"{self.folder}/{uuid.uuid4().hex}", "x").close()
+        return scoring.ImpressionRate()
+
+
+def test_model_is_loaded_once_per_task(spark, tmp_path):
+    rows = spark.range(0, 50_000, numPartitions=3).selectExpr("CAST(id % 7 + 1 AS int) AS dayofweek", "id AS impressions")
+    assert scoring.score_with(rows, StoredModel(str(tmp_path))).where("predictions IS NULL").count() == 0
+    assert len(list(tmp_path.iterdir())) == 3  # each task has several batches
+
+
+def test_broadcasts_are_limited_by_bytes(spark):
+    wide = spark.range(2000).selectExpr("id", "repeat('x', 1000) AS text", "array(id, id) AS pair")
+    narrow = spark.range(20_000).selectExpr("id")
+    assert 2_000_000 < broadcast_bytes(wide) < 2_500_000 and broadcast_bytes(narrow) < 1_000_000
+    assert broadcast_bytes(narrow.limit(0)) == 0

@@ -131,8 +131,8 @@ def test_approx_device_counts_agree_on_both_join_paths(spark, data_dir):
         (r.date, r.device_type): r.impressions
         for r in feat.device_day_totals(s["ad_log"], s["ir_df"], s["qoe_df"]).collect()
     }
-    for limit in (0, feat.MAX_BROADCAST_FANOUT_ROWS):
-        got = aggregates.approx_impressions_by_device(s["ad_log"], s["ir_df"], s["qoe_df"], max_broadcast_rows=limit)
+    for limit in (0, feat.MAX_BROADCAST_BYTES):
+        got = aggregates.approx_impressions_by_device(s["ad_log"], s["ir_df"], s["qoe_df"], max_broadcast_bytes=limit)
         rows = {(r.date, r.device_type): r.impressions for r in got.collect()}
         assert rows.keys() == exact.keys()
         assert all(abs(rows[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
