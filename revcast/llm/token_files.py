@@ -33,8 +33,8 @@ from revcast.session import new_checkpoint_path
 CHUNK = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words whose ids a Python worker remembers, about 200 MB.
-KEPT_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, about 100 MB.
+KEPT_WORDS = 500_000
 #: Texts handed to the tokenizer at once; what it returns is far larger than the ids.
 AT_ONCE = 10_000
 #: Words of letters joined in one text for the tokenizer.
@@ -200,6 +200,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = END_
         starts[part], total = total, total + ends[part]
 
     def pack(batches):
+        _word_ids.cache_clear()  # a worker that encoded texts before has no more use for its words
         for batch in batches:
             for row in range(batch.num_rows):
                 payload, offsets = huffman.encode(np.frombuffer(batch.column("ids")[row].as_buffer(), dtype=np.uint32), lengths, codes)
@@ -231,6 +232,7 @@ def read_tokens(spark: SparkSession, path: str, digest: bool = False) -> DataFra
         lengths[r.id] = r.bits
 
     def unpack(batches):
+        _word_ids.cache_clear()
         table = huffman.decoding_table(lengths)
         for batch in batches:
             for row in range(batch.num_rows):
