@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
-from revcast.llm.text import bind, covered_words, lower_ascii, split_words, word_hashes
+from revcast.llm.text import bind, covered_words, lower_ascii, split_words, whole_row, word_hashes
 
 WIDTH = 10
 #: Words of a window that the bit table looks at.
@@ -130,7 +130,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, remove: str = "documents",
         .where(F.size("spans") > 0)
         .select("__key", "spans")
     )
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("__key"))
+    keyed = docs.select(whole_row(docs).alias("doc"), key.alias("__key"))
     if remove == "documents":
         return keyed.join(hits, "__key", "left_anti").select("doc.*")
     found = F.col(f"doc.{text}")

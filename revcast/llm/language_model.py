@@ -131,7 +131,8 @@ def _sum_counts(asked: pa.Table) -> pa.Table:
     _, which = np.unique(wide.view("<u8").ravel(), return_inverse=True)
     counts = np.concatenate([np.frombuffer(c.as_buffer(), dtype="<u4") for c in asked.column("counts")])
     totals = np.bincount(which, weights=counts).astype("<u8")
-    answers = [part.tobytes() for part in np.split(np.minimum(totals, 2**32 - 1).astype("<u4")[which], ends[:-1])]
+    width = "<u4" if totals.max(initial=0) < 2**32 else "<u8"
+    answers = [part.tobytes() for part in np.split(totals.astype(width)[which], ends[:-1])]
     n = len(answers)
     return pa.table(
         {
@@ -197,7 +198,8 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF) ->
         found = {(k.as_py(), s.as_py()): t for k, s, t in zip(counted.column("kind"), counted.column("shard"), counted.column("totals"))}
         counts = {1: np.zeros(chunk.n_words), 2: np.zeros(len(chunk.pairs))}
         for order, shard, which, _ in chunk.questions(shards):
-            counts[order][which] = np.frombuffer(found[order, shard].as_buffer(), dtype="<u4")
+            totals = found[order, shard].as_buffer()
+            counts[order][which] = np.frombuffer(totals, dtype=f"<u{totals.size // len(which)}")
         plain, scores = traverse(chunk, counts[1], counts[2], n_train, n_distinct, backoff)
         known = np.add.reduceat(counts[1][chunk.tokens] > 0, np.cumsum(chunk.sizes) - chunk.sizes, dtype=np.int64)
         return pa.table(

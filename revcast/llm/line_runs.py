@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
-from revcast.llm.text import BLANKS
+from revcast.llm.text import BLANKS, whole_row
 
 LEAST_LINES = 3
 LEAST_WORDS = 50
@@ -102,7 +102,7 @@ def remove_repeated_lines(
     gone = later.groupBy("id", "text_hash").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("lines")
     )
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), *own)
+    rows = docs.select(whole_row(docs).alias("doc"), *own)
     found = rows.join(gone.withColumnsRenamed({"id": "gone_id", "text_hash": "gone_hash"}), F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("text_hash") == F.col("gone_hash")), "left")
     whole = F.col(f"doc.{text}")
     rest = F.array_join(F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
-from revcast.llm.text import split_words
+from revcast.llm.text import split_words, whole_row
 
 SEED = 17
 MAX_EPOCHS = 4
@@ -81,7 +81,7 @@ def mix(
     whole epoch.  Rows equal in all columns are taken together.
     """
     path = [f"__{k}" for k in range(len(levels))]
-    row = F.xxhash64(F.lit(seed), *docs.columns)
+    row = F.xxhash64(F.lit(seed), whole_row(docs))
     keys = [*(_name(c).alias(p) for p, c in zip(path, levels.values())), row.alias("__row")]
     light = stored(docs.select(*keys, n_tokens.cast("long").alias("n")), "mixture-rows")
     names = dict(zip(path, levels))
@@ -112,7 +112,7 @@ def mix(
     chosen = stored(plan.join(last, path, "left"), "mixture-cuts")
     whole = F.when(F.col("whole") > 0, F.sequence(F.lit(0), F.col("whole") - 1)).otherwise(F.array().cast("array<int>"))
     epochs = F.when(place <= F.col("last"), F.concat(whole, F.array("whole"))).otherwise(whole)
-    taken = docs.select(F.struct(*docs.columns).alias("doc"), *keys).join(chosen, path)
+    taken = docs.select(whole_row(docs).alias("doc"), *keys).join(chosen, path)
     return taken.select("doc", F.explode(epochs).alias("epoch"))
 
 

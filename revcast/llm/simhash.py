@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from revcast.llm.components import connect
 from revcast.llm.store import stored
-from revcast.llm.text import bind, lower_ascii, split_words
+from revcast.llm.text import bind, lower_ascii, split_words, whole_row
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -120,7 +120,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
     """
     marked = stored(
         with_fingerprints(
-            docs, [F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")], F.col(text), shingle
+            docs, [whole_row(docs).alias("doc"), F.monotonically_increasing_id().alias("row")], F.col(text), shingle
         ),
         "fingerprinted",
     )

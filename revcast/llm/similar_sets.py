@@ -37,6 +37,8 @@ HUBS = 2
 CROWD = 32
 #: Shingles that a task handles at once, unless a single set has more.
 AT_ONCE = 200_000
+#: Most row numbers sent to every task to pick sets by; more are joined by shuffle.
+MOST_SENT = 2_000_000
 #: 64-bit words of the short sketch with which pairs of a larger group are told apart as they meet.
 MARKS = 8
 
@@ -199,7 +201,10 @@ def _of_nodes(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets that ``pairs`` name, one row for all copies of a set."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rows = sets.select("node", "row").join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    return sets.join(stored(rows.select("row"), "set-rows"), "row", "left_semi").select("node", "n", "shingles")
+    rows = stored(rows.select("row"), "set-rows")
+    if rows.count() <= MOST_SENT:
+        rows = F.broadcast(rows)
+    return sets.join(rows, "row", "left_semi").select("node", "n", "shingles")
 
 
 def _both_sides(pairs: DataFrame, of_node: DataFrame) -> DataFrame:

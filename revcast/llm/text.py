@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The white space that parts words: blank, tab, line feed, vertical tab, form feed, return.
@@ -21,6 +21,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a table as one struct, whatever their names."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def split_words(text: Column, parting: str = BLANKS, pattern: str = r"[ \t-\r]+") -> Column:
     """The words of a text between runs of ``parting`` characters; none for a null or empty text.
 

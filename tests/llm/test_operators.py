@@ -14,11 +14,12 @@ from revcast.llm import huffman, simhash
 from revcast.llm.components import connect
 from revcast.llm.decontaminate import decontaminate, find_spans
 from revcast.llm.html_text import main_text, tag_costs
-from revcast.llm.language_model import BACKOFF, score_texts
+from revcast.llm.language_model import BACKOFF, _sum_counts, score_texts
 from revcast.llm.line_runs import remove_repeated_lines
-from revcast.llm.mixing import mix
+from revcast.llm.mixing import mix, mix_documents
 from revcast.llm.quality_rules import cascade_order, keep_good, repeated_window_words
 from revcast.llm.repeated_bytes import find_repeats
+from revcast.llm.simhash import drop_near_copies
 from revcast.llm.text import split_words
 from revcast.llm.token_files import WordIds, encode_texts, read_tokens, tokenizer_definition, write_tokens
 from revcast.llm.url_filter import judge_urls
@@ -249,3 +250,18 @@ def test_urls_that_part_deep_in_the_path(spark):
     assert {(r.template, r.verdict) for r in got if "deep" not in r.path} == {
         ("/*/*/*/*/*/good/*/*", "allow"), ("/*/*/*/*/*/bad/*/*", "block"),
     }
+
+
+def test_columns_with_dots_and_clashing_names_stay(spark, docs):
+    odd = docs.withColumns({"meta.url": F.lit("u"), "count": F.lit(1), "fp": F.lit("f")})
+    items = spark.createDataFrame([("i", prose(50, 30))], "item_id string, text string")
+    for result in (keep_good(odd), drop_near_copies(odd), decontaminate(odd, items), mix_documents(odd).select("doc.*")):
+        assert result.columns == odd.columns and result.count() > 0
+    assert set(odd.columns) < set(remove_repeated_lines(odd).columns)
+
+
+def test_counts_beyond_32_bits_add_up():
+    keys = np.array([5, 9], dtype="<u8").tobytes()
+    asked = pa.table({"kind": [1, 1], "shard": [0, 0], "chunk": [1, 2], "keys": [keys] * 2, "counts": [np.array([3 * 10**9, 1], dtype="<u4").tobytes()] * 2})
+    totals = _sum_counts(asked).column("totals").to_pylist()
+    assert np.frombuffer(totals[0], dtype="<u8").tolist() == [6 * 10**9, 2] and totals[2] is None
