@@ -9,6 +9,8 @@ from revcast.session import checkpoint_root
 
 #: Rows from which the place of the first n rows is estimated.
 CUT_SAMPLE = 10_000
+#: Keys up to which a sample is drawn by keeping the first ones of every task.
+DRAWN_AT_ONCE = 100_000
 
 
 def seeded_order(column: str, seed: int) -> list[Column]:
@@ -19,11 +21,22 @@ def seeded_order(column: str, seed: int) -> list[Column]:
 def sample_keys(df: DataFrame, column: str, n: int, seed: int) -> DataFrame:
     """Exactly ``n`` distinct non-NULL values of ``column`` (all if fewer), repeatable by seed.
 
-    Each distinct value is equally likely whatever its number of rows.  The
-    top ``n`` by hash are kept per partition and merged, so no full sort runs.
+    Each distinct value is equally likely whatever its number of rows: the first
+    ``n`` in ``seeded_order`` are taken.  For a large sample a histogram of the hashes
+    tells up to where all values belong to it, so only those of one slot are sorted.
     """
     keys = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return keys.orderBy(*seeded_order(column, seed)).limit(n)
+    order = seeded_order(column, seed)
+    if n <= DRAWN_AT_ONCE:
+        return keys.orderBy(*order).limit(n)
+    slot = F.shiftright(order[0], 48)
+    below = 0
+    for found in sorted(keys.groupBy(slot.alias("slot")).count().collect()):  # at most 65,536 rows
+        if below + found["count"] > n:
+            last = keys.where(slot == found.slot).orderBy(*order).limit(n - below)
+            return keys.where(slot < found.slot).union(last)
+        below += found["count"]
+    return keys
 
 
 def global_row_numbers(df: DataFrame, order_by: list[Column | str], name: str = "row_number") -> DataFrame:

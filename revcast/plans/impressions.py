@@ -10,7 +10,8 @@ from revcast.session import DEFAULT_SCHEMA
 from revcast.sources import read_source, write_table
 
 
-def _clean(spark: SparkSession, location: str) -> DataFrame:
+def vetted_impressions(spark: SparkSession, location: str) -> DataFrame:
+    """Each impression once, at its first delivery inside the served span; nothing is written."""
     served, _ = imp.split_by_clock(read_source(spark, location, "ad_log"))
     return imp.first_deliveries(served)
 
@@ -28,12 +29,12 @@ def clean_impressions(spark: SparkSession, location: str, schema: str = DEFAULT_
 
 def attribute_impressions(spark: SparkSession, location: str) -> DataFrame:
     """Each clean impression with the viewer's latest session begun by then, so its revenue counts once."""
-    return imp.attribute_to_sessions(_clean(spark, location), read_source(spark, location, "qoe_df"))
+    return imp.attribute_to_sessions(vetted_impressions(spark, location), read_source(spark, location, "qoe_df"))
 
 
 def revenue_by_plan(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue and reach of clean impressions per subscription plan held when the ad was served."""
-    return imp.revenue_by_plan(_clean(spark, location), read_source(spark, location, "ir_df"))
+    return imp.revenue_by_plan(vetted_impressions(spark, location), read_source(spark, location, "ir_df"))
 
 
 def link_households(spark: SparkSession, location: str) -> DataFrame:
@@ -43,4 +44,4 @@ def link_households(spark: SparkSession, location: str) -> DataFrame:
 
 def ad_frequency(spark: SparkSession, location: str) -> DataFrame:
     """How many homes saw each ad once, twice, three times and so on, for setting frequency caps."""
-    return homes.ad_frequency(_clean(spark, location), link_households(spark, location))
+    return homes.ad_frequency(vetted_impressions(spark, location), link_households(spark, location))

@@ -123,23 +123,30 @@ def train_feature_model(
     """
     known = (F.col("date") >= ser.SERIES_START) & (F.col("date") < ser.SERIES_END) & F.col("revenue").isNotNull()
     rows = materialize(forecast_features(spark, location).where(known))
-    table = f"{schema}.feature_model"
+    stored = store_as_new_version(spark, revenue_lines.fit(rows.where(F.col("date") < test_from)), f"{schema}.feature_model")
+    tested = revenue_lines.predict(rows.where(F.col("date") >= test_from), stored)
+    tested = materialize(tested.select("date", "device_type", "revenue", "prediction"))
+    log_test_errors(spark, tested.withColumnsRenamed({"revenue": "actual", "prediction": "predicted"}), "feature_model", schema)
+    return tested
+
+
+def store_as_new_version(spark: SparkSession, model: DataFrame, table: str) -> DataFrame:
+    """Add the rows of ``model`` to ``table`` under a version number of their own, and read them back."""
     latest = spark.table(table).agg(F.max("version")).collect()[0][0] if table_exists(spark, table) else 0
     version = claim_version(spark, table, int(latest or 0) + 1)
-    fitted = revenue_lines.fit(rows.where(F.col("date") < test_from))
-    write_partition(fitted.withColumn("version", F.lit(version).cast("bigint")), table, "version", version)
+    write_partition(model.withColumn("version", F.lit(version).cast("bigint")), table, "version", version)
+    return spark.table(table).where(F.col("version") == version)
 
-    stored = spark.table(table).where(F.col("version") == version)
-    tested = revenue_lines.predict(rows.where(F.col("date") >= test_from), stored)
-    tested = materialize(tested.select("date", "device_type", "revenue", "prediction"))
-    errors = evaluate.error_metrics(tested.withColumnsRenamed({"revenue": "actual", "prediction": "predicted"}), [])
+
+def log_test_errors(spark: SparkSession, pairs: DataFrame, model: str, schema: str = DEFAULT_SCHEMA) -> None:
+    """Record the errors of all ``pairs`` of ``actual`` and ``predicted`` under a new run id."""
     run_id = _new_run_id()
-    logged = registry.metrics_rows(errors, [], run_id, "feature_model", registry.METRICS | {"sMAPE": "smape"})
+    errors = evaluate.error_metrics(pairs, [])
+    logged = registry.metrics_rows(errors, [], run_id, model, registry.METRICS | {"sMAPE": "smape"})
     logged = logged.withColumn("device_type", F.lit(None).cast("string"))
     write_partition(
         logged.select("model", "device_type", "metric", "value", "run_id"), f"{schema}.forecast_metrics", "run_id", run_id
     )
-    return tested
 
 
 def _new_run_id() -> str:

@@ -109,6 +109,15 @@ def test_sample_keys_repeatable_and_distinct(spark, location):
     assert every == ir.select("user_id").distinct().count()
 
 
+@pytest.mark.parametrize("n", [1, 700, 2999, 3000, 5000])
+def test_large_samples_are_those_of_small_ones(spark, monkeypatch, n):
+    keys = spark.range(6000).select((F.col("id") % 3000).cast("string").alias("k")).union(spark.sql("SELECT CAST(NULL AS string)"))
+    want = {r.k for r in sampling.sample_keys(keys, "k", n, 5).collect()}
+    monkeypatch.setattr(sampling, "DRAWN_AT_ONCE", 0)
+    got = [r.k for r in sampling.sample_keys(keys, "k", n, 5).collect()]
+    assert len(got) == len(want) == min(n, 3000) and set(got) == want
+
+
 def test_global_row_numbers_follow_the_order(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5003).alias("v"))
     numbered = sampling.global_row_numbers(df, ["v"]).toPandas().sort_values("row_number")
