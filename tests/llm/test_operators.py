@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -148,6 +149,37 @@ def test_lines_repeated_inside_a_document_stay_once(spark):
     assert sorted((r.doc_id, r.text) for r in got) == [(1, "a\nb\nc\nx\ny"), (1, "d\ne\nf"), *rows[2:]]
 
 
+def test_removed_lines_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    names = [prose(70 + i, n) for i, n in enumerate([1, 2, 3, 20, 30, 35, 55, 1, 2, 28])]
+    texts = {i: [names[k] for k in rng.permutation(10)[: rng.integers(1, 9)]] for i in range(60)}
+    seen, want = set(), {}
+    for i, lines in texts.items():
+        gone, new = set(), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                whole = b - a == len(lines)
+                if b - a >= 3 or sum(len(x.split()) for x in run) >= 50 or whole:
+                    short = whole and b - a < 3 and sum(len(x.split()) for x in run) < 50
+                    new.add((short, run))
+                    gone |= set(range(a, b)) if (short, run) in seen else set()
+        seen |= new
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    frame = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in texts.items()], "doc_id long, text string").repartition(5)
+    assert {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(frame).collect()} == want
+    assert sum(n for _, n in want.values()) > 20
+
+
+def test_long_copies_go_quickly_and_odd_columns_stay(spark):
+    long = "\n".join(f"line {i}" for i in range(200_000))
+    frame = spark.createDataFrame([(1, long, "u"), (2, long + "\nlast", "v")], "doc_id long, text string, `meta.url` string")
+    start = time.monotonic()
+    got = {r.doc_id: tuple(r) for r in remove_repeated_lines(frame).collect()}
+    assert got == {1: (1, long, "u", 0), 2: (2, "last", "v", 200_000)} and time.monotonic() - start < 60
+    assert remove_repeated_lines(frame.limit(0)).isEmpty()
+
+
 def test_mixture_fills_siblings_first(spark):
     rows = [(i, "x", "p" if i < 10 else "q") for i in range(20)] + [(100 + i, "y", "r") for i in range(80)]
     frame = spark.createDataFrame(rows, "id long, top string, leaf string")
