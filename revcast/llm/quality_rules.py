@@ -130,13 +130,14 @@ def judge_documents(spark: SparkSession, location: str) -> DataFrame:
     worded = docs.withColumn(WORDS, split_words(F.col("text")))
     lazy = default_rules(measures(F.col("text"), F.col(WORDS)))
     order = cascade_order(worded, lazy)
-    found = worded.select("doc_id", *(c.alias(n) for n, c in measures(F.col("text"), F.col(WORDS)).items()))
-    m = {name: F.col(name) for name in found.columns}
-    base = base_rules(m)
-    broken = first_broken(default_rules(m), order)
-    return found.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        (base["too_short"] | base["repeated_runs"]).alias("base_failed"),
-        broken.isNull().alias("kept"),
-        broken.alias("broken_rule"),
+    measured = measures(F.col("text"), F.col(WORDS))
+    shouted = measured.pop("n_shouted")  # only looked at where no rule before it fits
+    found = worded.select("doc_id", WORDS, *(c.alias(n) for n, c in measured.items()))
+    m = {name: F.col(name) for name in measured} | {"n_shouted": shouted}
+    base, rules = base_rules(m), default_rules(m)
+    kept = first_broken(rules, order).isNull()
+    judged = found.select("*", (base["too_short"] | base["repeated_runs"]).alias("base_failed"), kept.alias("kept"))
+    # The reason is the first in the rules' own order, so it does not change with the cascade's.
+    return judged.select(
+        "doc_id", *measured, "base_failed", "kept", F.when(~F.col("kept"), first_broken(rules, list(rules))).alias("broken_rule")
     )
