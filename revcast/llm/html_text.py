@@ -26,6 +26,10 @@ LEAST_COST, MOST_COST = 0.05, 2.0
 NEW_TAG_COST = 0.5
 #: What a word in an ``article`` or ``main`` element counts for; others count 1.
 MARKED_WORD = 1.5
+#: Share of its cost that a tag has within such an element, where lists, tables and links belong to the text.
+MARKED_TAG = 0.1
+#: Words' worth of the overall frequency of a tag that is added to those inside and outside of the text.
+SMOOTHING = 1000
 #: How many times the score of the rest a text inside a noise element must have to be the page's text.
 OUTWEIGHS = 2.0
 
@@ -42,6 +46,8 @@ NOISE_NAME = re.compile(
     r"masthead|complementary|contentinfo)(?=$|[\s_-])|^(?:site-|page-)?header$",
     re.I,
 )
+#: Whole words of a class, id or role that name the text, whatever stands beside them.
+TEXT_NAMES = set("article content entry main post story".split())
 #: Tags that do not part words or blocks.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small "
@@ -63,7 +69,8 @@ def _is_noise(tag: str, attributes: str) -> bool:
         return True
     if tag in ("body", "html") or "=" not in attributes:
         return False
-    return any(NOISE_NAME.search(next(filter(None, m), "")) for m in NAMED.findall(attributes))
+    names = [next(filter(None, m), "") for m in NAMED.findall(attributes)]
+    return any(map(NOISE_NAME.search, names)) and TEXT_NAMES.isdisjoint(" ".join(names).lower().split())
 
 
 def page_tokens(page: str, keep_noise: bool = False, enter: int = -1) -> tuple[list[tuple[str, str, bool]], int, bool]:
@@ -96,7 +103,8 @@ def page_tokens(page: str, keep_noise: bool = False, enter: int = -1) -> tuple[l
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
             continue
-        if not closing and not keep_noise and tag not in VOID and _is_noise(tag, attributes):
+        headline = tag == "header" and marked > 0
+        if not closing and not keep_noise and not headline and tag not in VOID and _is_noise(tag, attributes):
             skipped, depth, inner = tag, 1, -1
             tokens.append(("tag", "div", marked > 0))
             continue
@@ -112,7 +120,8 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
     """What each tag costs a stretch, from pages with a marked text.
 
     The cost is the logarithm of how much more often, for each word, the tag
-    stands outside the marked text than inside, within fixed bounds.
+    stands outside the marked text than inside, within fixed bounds.  Rare tags
+    count as about equally frequent in both.
     """
     tags, words = {True: Counter(), False: Counter()}, Counter()
     for page in pages:
@@ -123,7 +132,8 @@ def tag_costs(pages: list[str]) -> dict[str, float]:
                 words[marked] += len(value.split())
 
     def rate(tag: str, marked: bool) -> float:
-        return (tags[marked][tag] + 1) / (words[marked] + 100)
+        usual = (tags[True][tag] + tags[False][tag]) / max(1, words[True] + words[False])
+        return (tags[marked][tag] + SMOOTHING * usual) / (words[marked] + SMOOTHING)
 
     return {
         tag: min(MOST_COST, max(LEAST_COST, math.log(rate(tag, False) / rate(tag, True))))
@@ -144,7 +154,7 @@ def best_stretch(tokens: list[tuple[str, str, bool]], costs: dict[str, float]) -
                 before, inside = cost, marked
             current.append(value)
             continue
-        cost += costs.get(value, NEW_TAG_COST)
+        cost += costs.get(value, NEW_TAG_COST) * (MARKED_TAG if marked and value not in MARKED else 1.0)
         if value not in INLINE:
             if text := " ".join("".join(current).split()):
                 blocks.append((text, before, inside))
@@ -184,7 +194,8 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
 def learn_costs(pages: DataFrame) -> dict[str, float]:
     """Tag costs from up to ``LABELLED_PAGES`` of the pages that mark their text."""
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    return tag_costs([r.html for r in marked.select("html").limit(LABELLED_PAGES).toLocalIterator()])
+    drawn = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES)
+    return tag_costs([r.html for r in drawn.toLocalIterator()])
 
 
 def extract_text(pages: DataFrame, costs: dict[str, float] | None = None) -> DataFrame:

@@ -149,6 +149,32 @@ def test_lines_repeated_inside_a_document_stay_once(spark):
     assert sorted((r.doc_id, r.text) for r in got) == [(1, "a\nb\nc\nx\ny"), (1, "d\ne\nf"), *rows[2:]]
 
 
+BODY = "<p>" + "word " * 60 + "</p>"
+MENU = "<nav><ul>" + "<li><a href='/'>Home page</a></li>" * 9 + "</ul></nav>"
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        (f"<article>{BODY}<ul>{'<li>item</li>' * 12}</ul></article>", ["item"] * 12),
+        (f"<article>{BODY}<table>{'<tr><td>cell</td><td>two</td></tr>' * 8}</table></article>", ["cell", "two"] * 8),
+        (f"<main>{BODY}<ul>{'<li><a href=x>link</a></li>' * 60}</ul><p>last one</p></main>", ["link"] * 60 + ["last", "one"]),
+        (f"<div class='article share'>{BODY}</div>", []),
+        (f"<div class='content comments-enabled'>{BODY}</div>", []),
+        (f"<div id='main' class='no-sidebar'>{BODY}<div class='post-comments'>So true</div></div>", []),
+    ],
+)
+def test_lists_tables_and_named_bodies_stay_in_the_text(page, want):
+    labelled = [f"{MENU}<header>Site</header><article><h1>A title</h1>{BODY}</article><div>{MENU}</div>"] * 5  # made-up pages
+    text = main_text(f"{MENU}<header>Site</header>{page}<footer>Imprint</footer>", tag_costs(labelled))
+    assert text.split() == ["word"] * 60 + want
+
+
+def test_headline_in_the_header_of_an_article_stays():
+    text = main_text(f"<header>Site</header><article><header><h1>A title</h1></header>{BODY}</article>", {})
+    assert text.startswith("A title word") and "Site" not in text
+
+
 def test_removed_lines_match_brute_force(spark):
     rng = np.random.default_rng(8)
     names = [prose(70 + i, n) for i, n in enumerate([1, 2, 3, 20, 30, 35, 55, 1, 2, 28])]
