@@ -192,10 +192,16 @@ def main_text(page: str | None, costs: dict[str, float]) -> str:
 
 
 def learn_costs(pages: DataFrame) -> dict[str, float]:
-    """Tag costs from up to ``LABELLED_PAGES`` of the pages that mark their text."""
+    """Tag costs from up to ``LABELLED_PAGES`` of the pages that mark their text, the same ones each time.
+
+    Pages are drawn by a hash.  A count tells which hashes are needed, so only about
+    as many pages as are used leave their tasks.
+    """
     marked = pages.where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    drawn = marked.select("html").orderBy(F.xxhash64("html"), "html").limit(LABELLED_PAGES)
-    return tag_costs([r.html for r in drawn.toLocalIterator()])
+    place = F.xxhash64("page_id", "url", "html")
+    share = min(1.0, 1.2 * LABELLED_PAGES / max(1, marked.count()))
+    drawn = marked.where(place <= min(2**63 - 1, int(share * 2**64) - 2**63)).orderBy(place, "html").limit(LABELLED_PAGES)
+    return tag_costs([r.html for r in drawn.select("html").toLocalIterator()])
 
 
 def extract_text(pages: DataFrame, costs: dict[str, float] | None = None) -> DataFrame:
