@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
+from revcast.llm.words import places_by_value
 
 CHUNK_TOKENS = 2_000_000
 SHARD_TOKENS = 4_000_000
@@ -85,13 +86,9 @@ class Chunk:
         """``(order, shard, which keys, key bytes)`` of words (1) and pairs (2)."""
         for order, keys, width in ((1, self.hashes, 8), (2, self.pair_hashes, 6)):
             shard = (keys >> np.uint64(16)) % np.uint64(shards) if order == 1 else (keys >> np.uint64(40)) % np.uint64(shards)
-            by_shard = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[by_shard], np.arange(shards + 1, dtype=np.uint64))
             raw = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-            for s in range(shards):
-                which = by_shard[bounds[s] : bounds[s + 1]]
-                if len(which):
-                    yield order, s, which, np.ascontiguousarray(raw[which]).tobytes()
+            for s, which in places_by_value(shard):
+                yield order, s, which, np.ascontiguousarray(raw[which]).tobytes()
 
     def training_counts(self) -> dict[int, np.ndarray]:
         used = np.repeat(~self.held_out, self.sizes)
@@ -107,16 +104,16 @@ def _ask(shards: int):
             for k in range(batch.num_rows):
                 chunk = Chunk({name: batch.column(name)[k] for name in batch.schema.names})
                 counts = chunk.training_counts()
-                for order, shard, which, keys in chunk.questions(shards):
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "kind": pa.array([order], pa.int32()),
-                            "shard": pa.array([shard], pa.int32()),
-                            "chunk": batch.column("chunk").slice(k, 1),
-                            "keys": pa.array([keys], pa.binary()),
-                            "counts": pa.array([counts[order][which].astype("<u4").tobytes()], pa.binary()),
-                        }
-                    )
+                orders, dealt, places, keys = zip(*chunk.questions(shards))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "kind": pa.array(orders, pa.int32()),
+                        "shard": pa.array(dealt, pa.int32()),
+                        "chunk": pa.array([batch.column("chunk")[k].as_py()] * len(keys), pa.int64()),
+                        "keys": pa.array(keys, pa.binary()),
+                        "counts": pa.array([counts[o][which].astype("<u4").tobytes() for o, which in zip(orders, places)], pa.binary()),
+                    }
+                )
 
     return ask
 
@@ -185,11 +182,14 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF) ->
     chunks = stored(source.mapInArrow(_chunks, CHUNK_SCHEMA), "model-chunks")
     tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)
     used = F.aggregate(F.zip_with("sizes", "held_out", lambda n, out: F.when(out, 0).otherwise(n)), F.lit(0).cast("long"), lambda a, n: a + n)
-    n_all, n_train = chunks.agg(F.coalesce(F.sum(tokens), F.lit(0)), F.coalesce(F.sum(used), F.lit(0))).first()
+    n_all, n_train, n_chunks = chunks.agg(F.coalesce(F.sum(tokens), F.lit(0)), F.coalesce(F.sum(used), F.lit(0)), F.count("*")).first()
     shards = max(8, n_all // SHARD_TOKENS)
     asked = chunks.mapInArrow(_ask(shards), "kind int, shard int, chunk long, keys binary, counts binary")
     answers = stored(
-        asked.groupBy("kind", "shard").applyInArrow(_sum_counts, "kind int, shard int, chunk long, totals binary, distinct long"), "model-counts"
+        asked.repartition(4 * shards, "kind", "shard")
+        .groupBy("kind", "shard")
+        .applyInArrow(_sum_counts, "kind int, shard int, chunk long, totals binary, distinct long"),
+        "model-counts",
     )
     n_distinct = answers.where("kind = 1").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
 
@@ -215,7 +215,8 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF) ->
         )
 
     counted = answers.where("chunk is not null").drop("distinct")
-    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+    own, counted = (table.repartition(max(8, 2 * n_chunks), "chunk").groupBy("chunk") for table in (chunks, counted))
+    return own.cogroup(counted).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

@@ -1,15 +1,14 @@
 """Removes passages that repeat, byte for byte, in a document with a smaller id.
 
-A repeat is a window of ``WIDTH`` bytes.  The windows are sorted only as far as
-that depth, most significant digit first, and a group that one digit leaves alone
-is not sorted further:
+A repeat is a window of ``WIDTH`` bytes.  Windows are grouped by 64-bit hashes in
+two passes, and one that the first pass settles does not enter the second:
 
-1. The first digit of a window is the least 16-byte gram in it.  Neighbouring
+1. Windows are grouped by the least 16-byte gram in them, their *digit*.  Neighbouring
    windows mostly share it, so they are handled together, as a *run*.  A run that
    also stands in a smaller document is repeated as a whole.
-2. Of the others only runs whose gram also heads a different run can hold
+2. Of the others only runs whose digit also heads a different run can hold
    repeated windows.  Their windows, a few in a hundred, are compared one by one:
-   equal groups are exactly the repeated windows.
+   groups of equal hashes are the repeated windows.
 
 Documents stay in chunks that are written once, in buckets that later passes read
 without a shuffle.  A chunk asks about each key once, with its smallest document
@@ -30,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
+from revcast.llm.words import places_by_value
 
 WIDTH = 50
 CHUNK_BYTES = 8_000_000
@@ -127,29 +127,25 @@ def _least_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    shard = (keys >> np.uint64(20)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-    for s in range(shards):
-        if bounds[s] < bounds[s + 1]:
-            yield s, order[bounds[s] : bounds[s + 1]]
+    return places_by_value((keys >> np.uint64(20)) % np.uint64(shards))
 
 
 ASKED = "kind string, shard int, chunk long, keys binary, held binary"
 ANSWERED = "kind string, shard int, chunk long, bits binary"
 
 
-def _questions(kind: str, chunk: int, keys: np.ndarray, held: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    for shard, which in _deal(keys, shards):
-        yield pa.RecordBatch.from_pydict(
-            {
-                "kind": [kind],
-                "shard": pa.array([shard], pa.int32()),
-                "chunk": pa.array([chunk], pa.int64()),
-                "keys": pa.array([keys[which].tobytes()], pa.binary()),
-                "held": pa.array([held[which].tobytes()], pa.binary()),
-            }
-        )
+def _questions(kind: str, chunk: int, keys: np.ndarray, held: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row for every shard that the keys of a chunk fall into."""
+    dealt = list(_deal(keys, shards))
+    return pa.RecordBatch.from_pydict(
+        {
+            "kind": pa.array([kind] * len(dealt), pa.string()),
+            "shard": pa.array([shard for shard, _ in dealt], pa.int32()),
+            "chunk": pa.array([chunk] * len(dealt), pa.int64()),
+            "keys": pa.array([keys[which].tobytes() for _, which in dealt], pa.binary()),
+            "held": pa.array([held[which].tobytes() for _, which in dealt], pa.binary()),
+        }
+    )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -230,11 +226,11 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 chunk = open_chunk(table)
                 _, _, digit, whole, doc = chunk.runs()
                 keys, least, _ = _least_by_key(whole, chunk.ids[doc])
-                yield from _questions("run", number, keys, least, shards)
+                yield _questions("run", number, keys, least, shards)
                 short = (whole >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
                 keys, least, which = _least_by_key(digit, short)
                 least[which[short != least[which]]] = 0
-                yield from _questions("digit", number, keys, least, shards)
+                yield _questions("digit", number, keys, least, shards)
 
     def settle_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = open_chunk(table)
@@ -263,9 +259,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         chunk = open_chunk(table)
         _, hashes, ids = open_windows(chunk, {k: settled.column(k)[0] for k in settled.schema.names})
         keys, least, _ = _least_by_key(hashes, ids)
-        asked = list(_questions("window", table.column("chunk")[0].as_py(), keys, least, shards))
-        empty = pa.schema([("kind", pa.string()), ("shard", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("held", pa.binary())])
-        return pa.Table.from_batches(asked, empty)
+        return pa.Table.from_batches([_questions("window", table.column("chunk")[0].as_py(), keys, least, shards)])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         chunk = open_chunk(table)
@@ -295,14 +289,18 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             }
         )
 
+    def answered(asked: DataFrame, purpose: str) -> DataFrame:
+        by_shard = asked.repartition(4 * shards, "kind", "shard").groupBy("kind", "shard")
+        return stored(by_shard.applyInArrow(_answer, ANSWERED), purpose)
+
     by_chunk = chunks.groupBy("chunk")
-    runs = stored(chunks.mapInArrow(ask_runs, ASKED).groupBy("kind", "shard").applyInArrow(_answer, ANSWERED), "repeated-runs")
+    runs = answered(chunks.mapInArrow(ask_runs, ASKED), "repeated-runs")
     settled = stored(
         by_chunk.cogroup(runs.groupBy("chunk")).applyInArrow(settle_runs, "chunk long, start binary, end binary, open_start binary, open_end binary"),
         "settled-runs",
     )
     windows = by_chunk.cogroup(settled.groupBy("chunk")).applyInArrow(ask_windows, ASKED)
-    answers = stored(windows.groupBy("kind", "shard").applyInArrow(_answer, ANSWERED), "repeated-windows")
+    answers = answered(windows, "repeated-windows")
     found = settled.unionByName(answers, allowMissingColumns=True)
     return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
         remove, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
