@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from revcast.session import new_checkpoint_path
 
+#: Bytes of a file's row groups; readers and writers hold one in memory.
+ROW_GROUP_BYTES = 16_000_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder, read again.
@@ -14,5 +17,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     values such as row numbers stay what they were when written.
     """
     path = new_checkpoint_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
