@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revcast.llm.store import stored
 from revcast.llm.text import bind, covered_words, lower_ascii, split_words, whole_row, word_hashes
+from revcast.operators.sizes import broadcast_if_small
 
 WIDTH = 10
 #: Words of a window that the bit table looks at.
@@ -125,11 +126,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, remove: str = "documents",
     if remove not in ("documents", "spans"):
         raise ValueError("remove is 'documents' or 'spans'")
     key = F.xxhash64(F.col(text))
-    hits = (
-        find_spans(docs.select(key.alias("__key"), text), items, ["__key"], text, width)
-        .where(F.size("spans") > 0)
-        .select("__key", "spans")
-    )
+    found = find_spans(docs.select(key.alias("__key"), text), items, ["__key"], text, width).where(F.size("spans") > 0)
+    hits = broadcast_if_small(stored(found.select("__key", *["spans"] * (remove == "spans")), "benchmark-hits"))
     keyed = docs.select(whole_row(docs).alias("doc"), key.alias("__key"))
     if remove == "documents":
         return keyed.join(hits, "__key", "left_anti").select("doc.*")

@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from revcast.llm.components import connect
 from revcast.llm.store import stored
 from revcast.llm.text import bind, lower_ascii, split_words, whole_row
+from revcast.operators.sizes import broadcast_if_small
 
 SHINGLE = 3
 MAX_BITS = 2
@@ -132,7 +133,8 @@ def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MA
         .agg(F.min("first").alias("first"))
         .select("first.row")
     )
-    return marked.join(kept, "row", "left_semi").select("doc.*")
+    gone = stored(marked.select("row").join(kept, "row", "left_anti"), "near-copies")
+    return marked.join(broadcast_if_small(gone), "row", "left_anti").select("doc.*")
 
 
 def label_near_copies(spark: SparkSession, location: str) -> DataFrame:
