@@ -76,8 +76,8 @@ def mix(
 
     ``levels`` names the tree's levels from the root down and ``weights`` the
     weight of a path such as ``("long", "de")`` among its siblings; 0 leaves a
-    branch out.  Null values of a level form a branch "(none)".  The last document
-    of a prefix may pass the budget.  Rows without tokens are taken with every
+    branch out.  Null values of a level form a branch "(none)".  A document that
+    crosses the budget is taken if that lands closer to it.  Rows without tokens are taken with every
     whole epoch.  Rows equal in all columns are taken together.
     """
     path = [f"__{k}" for k in range(len(levels))]
@@ -102,12 +102,14 @@ def mix(
     before = F.sum("n").over(Window.partitionBy(*path).orderBy("part")) - F.col("n")
     cut = sums.withColumn("before", before).where("before < rest and before + n >= rest").select(*path, "part", "before")
     in_part = Window.partitionBy(*path).orderBy("place")
+    middle = F.col("before") + F.sum("n").over(in_part) - F.col("n") / 2
     last = (
         placed.join(cut, [*path, "part"])
-        .withColumn("seen", F.col("before") + F.sum("n").over(in_part) - F.col("n"))
-        .where("seen < rest")
+        .groupBy(*path, "rest", "before", "place")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("inside", middle <= F.col("rest"))
         .groupBy(*path)
-        .agg(F.max("place").alias("last"))
+        .agg(F.coalesce(F.max(F.when(F.col("inside"), F.col("place"))), F.min("place") - 1).alias("last"))
     )
     chosen = stored(plan.join(last, path, "left"), "mixture-cuts")
     whole = F.when(F.col("whole") > 0, F.sequence(F.lit(0), F.col("whole") - 1)).otherwise(F.array().cast("array<int>"))
