@@ -7,7 +7,8 @@ the feature table is computed without materialising them (see
 ``revcast.operators.features``).  The smaller side is broadcast when its
 measured size fits, which also makes skewed users (a logged-out id can
 carry a large share of impressions) harmless; beyond that the join shuffles
-on ``user_id`` and adaptive execution splits skewed partitions.
+on ``user_id``, deals the rows of a very frequent id over several tasks, and
+adaptive execution splits other skewed partitions.
 """
 
 from __future__ import annotations
@@ -15,12 +16,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcast.operators.sizes import MAX_BROADCAST_BYTES, broadcast_if_small
+from revcast.operators.sizes import MAX_BROADCAST_BYTES, broadcast_bytes
+
+#: Rows of one user that a shuffled join gives to one task; more are dealt over several.
+ROWS_AT_ONCE = 500_000
+
+
+def _deal_crowded_users(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a column ``__part`` that splits the rows of users with more than ``ROWS_AT_ONCE``.
+
+    A row of ``left`` is in one part, one of ``right`` in all parts of its user.
+    """
+    parts = F.ceil(F.count("*") / ROWS_AT_ONCE).cast("int").alias("__parts")
+    found = left.groupBy(F.col("user_id").alias("__user")).agg(parts).where("__parts > 1")
+    # At most one row for every ROWS_AT_ONCE rows of the table.
+    crowded = F.broadcast(left.sparkSession.createDataFrame(found.collect(), found.schema))
+    n = F.coalesce("__parts", F.lit(1))
+    dealt = left.join(crowded, F.col("user_id").eqNullSafe(F.col("__user")), "left").withColumn("__part", F.pmod(F.monotonically_increasing_id(), n).cast("int"))
+    copied = right.join(crowded, F.col("user_id") == F.col("__user"), "left").withColumn("__part", F.explode(F.sequence(F.lit(0), n - 1)))
+    return dealt, copied
 
 
 def _left_join_by_user(left: DataFrame, right: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    l, r = left.alias("l"), broadcast_if_small(right, max_broadcast_bytes).alias("r")
-    joined = l.join(r, F.col("l.user_id") == F.col("r.user_id"), "left")
+    same = F.col("l.user_id") == F.col("r.user_id")
+    if broadcast_bytes(right) <= max_broadcast_bytes:
+        l, r = left, F.broadcast(right)
+    else:
+        l, r = _deal_crowded_users(left, right)
+        same &= F.col("l.__part") == F.col("r.__part")
+    joined = l.alias("l").join(r.alias("r"), same, "left")
     extra = [F.col(f"r.`{c}`") for c in right.columns if c != "user_id"]
     return joined.select(*[F.col(f"l.`{c}`") for c in left.columns], *extra)
 

@@ -170,3 +170,17 @@ def test_viewer_join_splits_a_hot_user(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     want = joins.join_sessions(joins.join_identity(ad, ir), qoe).collect()
     assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_viewer_join_deals_a_crowded_user_over_tasks(spark, monkeypatch):
+    # Made-up tables: one known user, one unknown id and NULL have most impressions.
+    monkeypatch.setattr(joins, "ROWS_AT_ONCE", 1_000)
+    user = F.when(F.col("id") % 4 == 0, "hot").when(F.col("id") % 4 == 1, "nobody").when(F.col("id") % 4 == 2, F.col("id").cast("string"))
+    ad = spark.range(40_000).select(user.alias("user_id"), "id")
+    ir = spark.createDataFrame([("hot", "h1"), ("hot", "h2"), ("6", "h3")], "user_id string, household_id string")
+    qoe = spark.createDataFrame([("hot", "s1"), ("hot", "s2"), ("10", "s3"), (None, "s4")], "user_id string, session_id string")
+    dealt, copied = joins._deal_crowded_users(ad, qoe)
+    assert dealt.groupBy("user_id", "__part").count().agg(F.max("count")).first()[0] <= 2_000
+    assert copied.where("user_id = 'hot'").count() == 20 and copied.where("user_id is null").count() == 1
+    want = joins.join_sessions(joins.join_identity(ad, ir), qoe).collect()
+    assert sorted(map(str, joins.join_viewers(ad, ir, qoe, max_broadcast_bytes=0).collect())) == sorted(map(str, want))
