@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm.store import stored
+from revcast.llm.store import bucketed, stored
 from revcast.llm.words import places_by_value
 
 CHUNK_TOKENS = 2_000_000
@@ -99,21 +99,19 @@ class Chunk:
 
 
 def _ask(shards: int):
-    def ask(batches):
-        for batch in batches:
-            for k in range(batch.num_rows):
-                chunk = Chunk({name: batch.column(name)[k] for name in batch.schema.names})
-                counts = chunk.training_counts()
-                orders, dealt, places, keys = zip(*chunk.questions(shards))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "kind": pa.array(orders, pa.int32()),
-                        "shard": pa.array(dealt, pa.int32()),
-                        "chunk": pa.array([batch.column("chunk")[k].as_py()] * len(keys), pa.int64()),
-                        "keys": pa.array(keys, pa.binary()),
-                        "counts": pa.array([counts[o][which].astype("<u4").tobytes() for o, which in zip(orders, places)], pa.binary()),
-                    }
-                )
+    def ask(own: pa.Table) -> pa.Table:
+        chunk = Chunk({name: own.column(name)[0] for name in own.schema.names})
+        counts = chunk.training_counts()
+        orders, dealt, places, keys = zip(*chunk.questions(shards))
+        return pa.table(
+            {
+                "kind": pa.array(orders, pa.int32()),
+                "shard": pa.array(dealt, pa.int32()),
+                "chunk": pa.array([own.column("chunk")[0].as_py()] * len(keys), pa.int64()),
+                "keys": pa.array(keys, pa.binary()),
+                "counts": pa.array([counts[o][which].astype("<u4").tobytes() for o, which in zip(orders, places)], pa.binary()),
+            }
+        )
 
     return ask
 
@@ -176,15 +174,18 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF) ->
 
     Null texts count as empty, which have the end as their only token.  Repeated
     rows are all learned from and all scored.  If every row is held out, all
-    tokens are unknown and equally likely.
+    tokens are unknown and equally likely.  The chunks stay in the warehouse as a
+    table named ``model_chunks_...``, since the result is read from it.
     """
     source = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    chunks = stored(source.mapInArrow(_chunks, CHUNK_SCHEMA), "model-chunks")
+    n_bytes = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks = bucketed(source.mapInArrow(_chunks, CHUNK_SCHEMA), "chunk", max(8, n_bytes // (5 * CHUNK_TOKENS)), "model_chunks")
     tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)
     used = F.aggregate(F.zip_with("sizes", "held_out", lambda n, out: F.when(out, 0).otherwise(n)), F.lit(0).cast("long"), lambda a, n: a + n)
-    n_all, n_train, n_chunks = chunks.agg(F.coalesce(F.sum(tokens), F.lit(0)), F.coalesce(F.sum(used), F.lit(0)), F.count("*")).first()
+    n_all, n_train = chunks.agg(F.coalesce(F.sum(tokens), F.lit(0)), F.coalesce(F.sum(used), F.lit(0))).first()
     shards = max(8, n_all // SHARD_TOKENS)
-    asked = chunks.mapInArrow(_ask(shards), "kind int, shard int, chunk long, keys binary, counts binary")
+    by_chunk = chunks.groupBy("chunk")
+    asked = by_chunk.applyInArrow(_ask(shards), "kind int, shard int, chunk long, keys binary, counts binary")
     answers = stored(
         asked.repartition(4 * shards, "kind", "shard")
         .groupBy("kind", "shard")
@@ -215,8 +216,7 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF) ->
         )
 
     counted = answers.where("chunk is not null").drop("distinct")
-    own, counted = (table.repartition(max(8, 2 * n_chunks), "chunk").groupBy("chunk") for table in (chunks, counted))
-    return own.cogroup(counted).applyInArrow(
+    return by_chunk.cogroup(counted.groupBy("chunk")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 

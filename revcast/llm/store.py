@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from revcast.session import new_checkpoint_path
@@ -19,3 +21,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_checkpoint_path(df.sparkSession, purpose)
     df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, key: str, buckets: int, purpose: str) -> DataFrame:
+    """``df`` written once to a new warehouse table in buckets of ``key``.
+
+    Grouping by ``key`` then reads one bucket a task, without a shuffle, and hands
+    on one group at a time, so rows may be large however many there are.
+    """
+    name = f"{purpose}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, key).option("compression", "zstd").saveAsTable(name)
+    return df.sparkSession.table(name)

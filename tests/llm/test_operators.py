@@ -20,6 +20,7 @@ from revcast.llm.line_runs import remove_repeated_lines
 from revcast.llm.mixing import mix, mix_documents
 from revcast.llm.quality_rules import cascade_order, keep_good, repeated_window_words
 from revcast.llm.repeated_bytes import find_repeats
+from revcast.llm.store import bucketed
 from revcast.llm.simhash import drop_near_copies
 from revcast.llm.text import split_words
 from revcast.llm.token_files import WordIds, encode_texts, read_tokens, tokenizer_definition, write_tokens
@@ -323,3 +324,11 @@ def test_counts_beyond_32_bits_add_up():
     asked = pa.table({"kind": [1, 1], "shard": [0, 0], "chunk": [1, 2], "keys": [keys] * 2, "counts": [np.array([3 * 10**9, 1], dtype="<u4").tobytes()] * 2})
     totals = _sum_counts(asked).column("totals").to_pylist()
     assert np.frombuffer(totals[0], dtype="<u8").tolist() == [6 * 10**9, 2] and totals[2] is None
+
+
+def test_large_rows_reach_tasks_one_group_at_a_time(spark):
+    # Made-up rows that one split of a file could hold together.
+    rows = bucketed(spark.range(40).select("id", F.repeat(F.lit("x"), 10_000).alias("data")), "id", 8, "large_rows")
+    seen = rows.groupBy("id").applyInArrow(lambda t: pa.table({"n": pa.array([t.num_rows], pa.int64())}), "n long")
+    assert [r.n for r in seen.collect()] == [1] * 40
+    assert "Exchange" not in seen._jdf.queryExecution().executedPlan().toString()
