@@ -3,11 +3,11 @@
 A repeat is a window of ``WIDTH`` bytes.  Windows are grouped by 64-bit hashes in
 two passes, and one that the first pass settles does not enter the second:
 
-1. Windows are grouped by the least 16-byte gram in them, their *digit*.  Neighbouring
+1. Windows are grouped by the least gram of half their size in them, their *digit*.  Neighbouring
    windows mostly share it, so they are handled together, as a *run*.  A run that
    also stands in a smaller document is repeated as a whole.
 2. Of the others only runs whose digit also heads a different run can hold
-   repeated windows.  Their windows, a few in a hundred, are compared one by one:
+   repeated windows.  Their windows, some in a hundred, are compared one by one:
    groups of equal hashes are the repeated windows.
 
 Documents stay in chunks that are written once, in buckets that later passes read
@@ -18,7 +18,6 @@ documents share costs a shard one entry for each chunk.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.llm.store import stored
+from revcast.llm.store import bucketed, stored
 from revcast.llm.words import places_by_value
 
 WIDTH = 50
@@ -51,11 +50,11 @@ def _join(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
 
 def gram_and_window_hashes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, int]:
     """64-bit hashes of all grams and all windows of ``data``, and the length of a gram."""
-    gram = 1 << max(0, (width // 3).bit_length() - 1)
+    gram = max(1, width // 2)
     size, h, grams = 1, _BYTE[data], None
     while True:
-        if size == gram:
-            grams = h
+        if size <= gram < 2 * size:
+            grams = _join(h[: size - gram], h[gram - size :]) if size < gram else h
         if 2 * size > width:
             break
         h = _join(h[:-size], h[size:])
@@ -119,62 +118,78 @@ class Chunk:
         return np.concatenate(found)
 
 
-def _least_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the least value of each, and which of them each entry has."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    order = np.lexsort((values, which))
-    return distinct, values[order][np.searchsorted(which[order], np.arange(len(distinct)))], which
+def _least_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, the least value and an entry of each, and which of them each entry has."""
+    order = np.argsort(keys)
+    ascending = keys[order]
+    new = np.append(True, ascending[1:] != ascending[:-1])[: len(keys)]
+    starts = np.flatnonzero(new)
+    which = np.empty(len(keys), dtype=np.int64)
+    which[order] = np.cumsum(new) - 1
+    least = np.minimum.reduceat(values[order], starts) if len(keys) else values
+    return ascending[starts], least, order[starts], which
 
 
-def _deal(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    return places_by_value((keys >> np.uint64(20)) % np.uint64(shards))
+def _deal(hashes: np.ndarray, ids: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every shard with the places of its keys, in the order of their document ids."""
+    order = np.argsort(ids, kind="stable")
+    for shard, which in places_by_value((hashes[order] >> np.uint64(32)) % np.uint64(shards)):
+        yield shard, order[which]
 
 
-ASKED = "kind string, shard int, chunk long, keys binary, held binary"
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Ascending ids as the first one and the steps between them, which mostly take a byte or two."""
+    steps = np.diff(ids.view(np.uint64))
+    return ids[:1].tobytes() + steps.astype(np.min_scalar_type(steps.max(initial=0))).tobytes()
+
+
+def unpack_ids(packed: pa.Buffer, n: int) -> np.ndarray:
+    first = np.frombuffer(packed, dtype=np.uint64, count=1)
+    steps = np.frombuffer(packed, dtype=f"<u{(packed.size - 8) // (n - 1)}", offset=8) if n > 1 else first[:0]
+    return np.cumsum(np.concatenate([first, steps]), dtype=np.uint64).view(np.int64)
+
+
+ASKED = "kind string, shard int, chunk long, keys binary, ids binary"
 ANSWERED = "kind string, shard int, chunk long, bits binary"
 
 
-def _questions(kind: str, chunk: int, keys: np.ndarray, held: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for every shard that the keys of a chunk fall into."""
-    dealt = list(_deal(keys, shards))
-    return pa.RecordBatch.from_pydict(
+def _questions(kind: str, chunk: int, keys: np.ndarray, ids: np.ndarray, hashes: np.ndarray, shards: int) -> pa.Table:
+    """One row for every shard that the keys of a chunk fall into by their ``hashes``."""
+    dealt = list(_deal(hashes, ids, shards))
+    return pa.table(
         {
             "kind": pa.array([kind] * len(dealt), pa.string()),
             "shard": pa.array([shard for shard, _ in dealt], pa.int32()),
             "chunk": pa.array([chunk] * len(dealt), pa.int64()),
             "keys": pa.array([keys[which].tobytes() for _, which in dealt], pa.binary()),
-            "held": pa.array([held[which].tobytes() for _, which in dealt], pa.binary()),
+            "ids": pa.array([pack_ids(ids[which]) for _, which in dealt], pa.binary()),
         }
     )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """One bit for each key of each chunk.
+    """Two bits for each key of each chunk.
 
-    Runs and windows hold their smallest document id; the bit says whether another
-    chunk has a smaller one.  Digits hold the run they head, or 0 for several; the
-    bit says whether there are several.
+    The first says whether another chunk has the key in a smaller document, the
+    second whether another key has the same upper half, which is a run's digit.
     """
-    kind = asked.column("kind")[0].as_py()
     keys = [np.frombuffer(k.as_buffer(), dtype=np.uint64) for k in asked.column("keys")]
-    held = np.concatenate([np.frombuffer(h.as_buffer(), dtype=np.uint32 if kind == "digit" else np.int64) for h in asked.column("held")])
-    _, least, which = _least_by_key(np.concatenate(keys), held)
-    if kind == "digit":
-        differs = np.zeros(len(least), dtype=bool)
-        differs[which[(held != least[which]) | (held == 0)]] = True
-        bits = differs[which]
-    else:
-        bits = least[which] < held
+    ids = np.concatenate([unpack_ids(i.as_buffer(), len(k)) for i, k in zip(asked.column("ids"), keys)])
+    distinct, least, _, which = _least_by_key(np.concatenate(keys), ids)
+    same = np.diff(distinct >> np.uint64(32)) == 0
+    shared = np.append(same, False) | np.append(False, same)
+    bits = np.stack([least[which] < ids, shared[which]], axis=1)
     parts = np.split(bits, np.cumsum([len(k) for k in keys])[:-1])
     return asked.select(["kind", "shard", "chunk"]).append_column("bits", pa.array([np.packbits(p).tobytes() for p in parts], pa.binary()))
 
 
-def _read_bits(answers: pa.Table, kind: str, keys: np.ndarray, shards: int) -> np.ndarray:
+def _read_bits(answers: pa.Table, kind: str, ids: np.ndarray, hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Both bits of every key, in two rows."""
     found = {s.as_py(): b for k, s, b in zip(answers.column("kind"), answers.column("shard"), answers.column("bits")) if k.as_py() == kind}
-    bits = np.zeros(len(keys), dtype=bool)
-    for shard, which in _deal(keys, shards):
-        bits[which] = np.unpackbits(np.frombuffer(found[shard].as_buffer(), dtype=np.uint8), count=len(which))
-    return bits
+    bits = np.zeros((len(ids), 2), dtype=bool)
+    for shard, which in _deal(hashes, ids, shards):
+        bits[which] = np.unpackbits(np.frombuffer(found[shard].as_buffer(), dtype=np.uint8), count=2 * len(which)).reshape(-1, 2)
+    return bits.T
 
 
 def _chunks(batches):
@@ -196,13 +211,6 @@ def _chunks(batches):
             serial, at = serial + 1, upto
 
 
-def _bucketed_chunks(docs: DataFrame, buckets: int) -> DataFrame:
-    chunks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, data binary")
-    name = f"text_chunks_{uuid.uuid4().hex}"
-    chunks.write.bucketBy(buckets, "chunk").option("compression", "zstd").saveAsTable(name)
-    return docs.sparkSession.table(name)
-
-
 def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``spans`` (start and end of each removed run) and ``kept`` bytes.
 
@@ -214,31 +222,31 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     n_bytes = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(8, n_bytes // SHARD_BYTES)
-    chunks = _bucketed_chunks(docs, max(8, n_bytes // CHUNK_BYTES))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chunks = texts.mapInArrow(_chunks, "chunk long, doc_ids array<long>, sizes array<long>, data binary")
+    chunks = bucketed(chunks, "chunk", max(8, n_bytes // CHUNK_BYTES), "text_chunks")
 
     def open_chunk(table: pa.Table) -> Chunk:
         return Chunk({name: table.column(name)[0] for name in table.schema.names}, width)
 
-    def ask_runs(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                table, number = pa.Table.from_batches([batch.slice(row, 1)]), batch.column("chunk")[row].as_py()
-                chunk = open_chunk(table)
-                _, _, digit, whole, doc = chunk.runs()
-                keys, least, _ = _least_by_key(whole, chunk.ids[doc])
-                yield _questions("run", number, keys, least, shards)
-                short = (whole >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-                keys, least, which = _least_by_key(digit, short)
-                least[which[short != least[which]]] = 0
-                yield _questions("digit", number, keys, least, shards)
+    def distinct_runs(chunk: Chunk, digit: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Keys of half digit and half run, their least document ids, digits, and which of them each run has."""
+        low = np.uint64(0xFFFFFFFF)
+        keys, least, entry, which = _least_by_key(digit << np.uint64(32) | whole & low, chunk.ids[doc])
+        return keys, least, digit[entry], which
+
+    def ask_runs(table: pa.Table) -> pa.Table:
+        chunk = open_chunk(table)
+        keys, least, digits, _ = distinct_runs(chunk, *chunk.runs()[2:])
+        return _questions("run", table.column("chunk")[0].as_py(), keys, least, digits, shards)
 
     def settle_runs(table: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = open_chunk(table)
         start, end, digit, whole, doc = chunk.runs()
-        keys, least, which = _least_by_key(whole, chunk.ids[doc])
-        repeated = _read_bits(answers, "run", keys, shards)[which] | (chunk.ids[doc] > least[which])
-        keys, which = np.unique(digit, return_inverse=True)
-        open_runs = ~repeated & _read_bits(answers, "digit", keys, shards)[which]
+        _, least, digits, which = distinct_runs(chunk, digit, whole, doc)
+        smaller, shared = _read_bits(answers, "run", least, digits, shards)
+        repeated = smaller[which] | (chunk.ids[doc] > least[which])
+        open_runs = ~repeated & shared[which]
         pack = lambda a: pa.array([a.astype(np.int32).tobytes()], pa.binary())
         return pa.table(
             {
@@ -258,15 +266,16 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def ask_windows(table: pa.Table, settled: pa.Table) -> pa.Table:
         chunk = open_chunk(table)
         _, hashes, ids = open_windows(chunk, {k: settled.column(k)[0] for k in settled.schema.names})
-        keys, least, _ = _least_by_key(hashes, ids)
-        return pa.Table.from_batches([_questions("window", table.column("chunk")[0].as_py(), keys, least, shards)])
+        keys, least, _, _ = _least_by_key(hashes, ids)
+        return _questions("window", table.column("chunk")[0].as_py(), keys, least, keys, shards)
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
         chunk = open_chunk(table)
         settled = next({k: found.column(k)[i] for k in found.schema.names} for i in range(found.num_rows) if found.column("start")[i].is_valid)
         starts, hashes, ids = open_windows(chunk, settled)
-        keys, least, which = _least_by_key(hashes, ids)
-        hit = starts[_read_bits(found, "window", keys, shards)[which] | (ids > least[which])]
+        keys, least, _, which = _least_by_key(hashes, ids)
+        smaller, _ = _read_bits(found, "window", least, keys, shards)
+        hit = starts[smaller[which] | (ids > least[which])]
         a, b = (np.frombuffer(settled[k].as_buffer(), dtype=np.int32) for k in ("start", "end"))
         depth = np.zeros(len(chunk.data) + 1, dtype=np.int32)
         np.add.at(depth, np.concatenate([a, hit]), 1)
@@ -294,7 +303,7 @@ def find_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return stored(by_shard.applyInArrow(_answer, ANSWERED), purpose)
 
     by_chunk = chunks.groupBy("chunk")
-    runs = answered(chunks.mapInArrow(ask_runs, ASKED), "repeated-runs")
+    runs = answered(by_chunk.applyInArrow(ask_runs, ASKED), "repeated-runs")
     settled = stored(
         by_chunk.cogroup(runs.groupBy("chunk")).applyInArrow(settle_runs, "chunk long, start binary, end binary, open_start binary, open_end binary"),
         "settled-runs",

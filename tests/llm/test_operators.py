@@ -19,7 +19,7 @@ from revcast.llm.language_model import BACKOFF, _sum_counts, score_texts
 from revcast.llm.line_runs import remove_repeated_lines
 from revcast.llm.mixing import mix, mix_documents
 from revcast.llm.quality_rules import cascade_order, keep_good, repeated_window_words
-from revcast.llm.repeated_bytes import find_repeats
+from revcast.llm.repeated_bytes import find_repeats, pack_ids, unpack_ids
 from revcast.llm.store import bucketed
 from revcast.llm.simhash import drop_near_copies
 from revcast.llm.text import split_words
@@ -326,6 +326,13 @@ def test_counts_beyond_32_bits_add_up():
     assert np.frombuffer(totals[0], dtype="<u8").tolist() == [6 * 10**9, 2] and totals[2] is None
 
 
+def test_packed_ids_stay_whole_and_small():
+    ids = np.sort(np.random.default_rng(5).integers(0, 50_000, 10_000))
+    assert len(pack_ids(ids)) <= len(ids) + 8
+    for some in (ids, ids[:1], np.array([-(2**63), -1, 0, 2**63 - 1])):
+        assert (unpack_ids(pa.py_buffer(pack_ids(some)), len(some)) == some).all()
+
+
 def test_large_rows_reach_tasks_one_group_at_a_time(spark):
     # Made-up rows that one split of a file could hold together.
     rows = bucketed(spark.range(40).select("id", F.repeat(F.lit("x"), 10_000).alias("data")), "id", 8, "large_rows")
