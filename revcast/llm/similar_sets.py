@@ -1,14 +1,15 @@
 """Links documents whose sets of word shingles have a high Jaccard similarity.
 
-Shingles are put in several global orders.  Two sets that are similar enough have
-a shingle in common among the first few of each, under every order.  Documents that
-meet under the first order become candidates; those that do not meet under the
-others too are dropped, and the rest are compared exactly.
-
-All orders put common shingles last, as counted over all documents, so passages
-that many texts share bring few of them together.  In groups too large for all
-pairs, every document is compared with some others first; after that only pairs
-that are not yet connected are left.
+The hash range of shingles is cut into more cells than two similar sets can have
+differences, so such sets have a cell with the same shingles.  Documents that share
+a cell's content become candidates, which are compared by sketches and then exactly.
+Unrelated texts rarely have all shingles of a cell in common, however many there are.
+
+Short sets have too few shingles to fill cells.  They are put in a global order with
+common shingles last; similar ones share one of the first few.
+
+In groups too large for all pairs, every document is compared with some others first;
+after that only pairs that are not yet connected are left.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.llm.components import connect
@@ -26,14 +27,17 @@ from revcast.llm.words import scramble, slices, window_sets
 SHINGLE = 4
 #: Least intersection in per cent of the union.
 PERCENT = 85
-ORDERS = 3
+#: Shingles up to which sets are found by their first shingles, not by cells.
+SHORT = 64
+#: Least per cent for cells; below, all sets are found by their first shingles.
+LEAST_FOR_CELLS = 80
 #: Slots in which shingles are counted to tell common ones.
 SLOTS = 1 << 18
-#: Documents under one shingle up to which all pairs are compared at once.
+#: Documents under one token up to which all pairs are compared at once.
 PAIRWISE = 3
 #: Documents of a larger group with which all others are compared first.
 HUBS = 2
-#: Documents from which on a group's shingles get different hubs.
+#: Documents from which on a group's tokens get different hubs.
 CROWD = 32
 #: Shingles that a task handles at once, unless a single set has more.
 AT_ONCE = 200_000
@@ -99,16 +103,68 @@ def common_levels(sets: DataFrame) -> bytes:
     return np.where(high, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8).tobytes()
 
 
-def first_shingles(flat: np.ndarray, sizes: np.ndarray, levels: np.ndarray, order: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of each set that a similar set must share one of, under one of the orders."""
+def first_shingles(flat: np.ndarray, sizes: np.ndarray, levels: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of each set that a similar set must share one of, and how many each set has."""
     level = levels[(flat % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
-    ranks = level << np.uint64(58) | scramble(flat, 100 + order) >> np.uint64(6)
+    ranks = level << np.uint64(58) | scramble(flat, 100) >> np.uint64(6)
     takes = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
     ends = np.cumsum(sizes)
     parts = [np.partition(ranks[e - s : e], t - 1)[:t] for e, s, t in zip(ends.tolist(), sizes.tolist(), takes.tolist()) if s]
     return np.concatenate(parts) if parts else ranks, takes
 
 
+def most_unlike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """The most shingles in which similar sets of ``a`` and ``b`` shingles differ."""
+    return (100 - percent) * (a + b) // (100 + percent)
+
+
+def cell_counts(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Into how many cells the hash range is cut for sets of these sizes.
+
+    A larger set has the cells of a smaller one, but some of them halved.  The
+    cells that two similar sets have in common outnumber their differences, with
+    some to spare for cells with few shingles.
+    """
+    return np.ceil(1.05 * (100 - percent) / (2 * percent - 100) * sizes + 0.6 * np.sqrt(sizes)).astype(np.int64)
+
+
+def first_cells(flat: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of cell contents of which similar sets share one, and the place of the set that each belongs to.
+
+    ``flat`` holds each set's shingles in ascending order.  Every set leaves out as
+    many cells as it surely shares with a similar one, less one: those with the fewest
+    shingles, as single shingles are often common.
+    """
+    cells = cell_counts(sizes, percent)
+    depth = np.frexp(cells)[1]  # bits that number the halved cells; the others have one bit less
+    halved = cells - (1 << (depth - 1))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = (flat >> (64 - depth)[owner].astype(np.uint64)).astype(np.int64)
+    place = np.where(place >> 1 < halved[owner], place, place & ~1)
+    starts = np.flatnonzero(np.append(True, (np.diff(place) != 0) | (np.diff(owner) != 0)))
+    contents, owners = np.add.reduceat(scramble(flat, 11), starts), owner[starts]
+    held = np.diff(np.append(starts, len(flat)))
+
+    # Cells that a set may not share with a similar one: halved in one of them, or with a difference.
+    least, most = -(-sizes * percent // 100), sizes * 100 // percent
+    above = cell_counts(most, percent) - cells + most_unlike(sizes, most, percent)
+    below = 2 * (cells - cell_counts(least, percent)) + most_unlike(least, sizes, percent) + 1
+    takes = np.maximum(above, below) + 1
+    ends = np.cumsum(sizes)
+    for at in np.flatnonzero(np.bincount(owners, minlength=len(sizes)) < takes).tolist():  # few sets need empty cells too
+        every = np.arange(1 << depth[at])
+        every = every[(every >> 1 < halved[at]) | (every & 1 == 0)]
+        empty = np.setdiff1d(every, place[ends[at] - sizes[at] : ends[at]])
+        bits = np.where(empty >> 1 < halved[at], depth[at], depth[at] - 1).astype(np.uint64)
+        first = empty.astype(np.uint64) << np.uint64(64 - depth[at])  # the least hash in the cell
+        contents, owners = np.append(contents, scramble(first + bits, 12)), np.append(owners, np.full(len(empty), at))
+        held = np.append(held, np.zeros(len(empty), dtype=held.dtype))
+    order = np.lexsort((contents, -held, owners))
+    contents, owners = contents[order], owners[order]
+    rank = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    return contents[rank < takes[owners]], owners[rank < takes[owners]]
+
+
 def sketch_words(sizes: np.ndarray) -> np.ndarray:
     """64-bit words for a sketch with at least twice as many cells as shingles, a power of two."""
     return 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
@@ -137,49 +193,59 @@ def _unlike(a: Column, b: Column) -> Column:
 
 
 def _entries(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
-    """``token, node, n`` for the first shingles of every set under the first order."""
+    """``token, node``: similar sets have a token in common."""
+    short = SHORT if percent >= LEAST_FOR_CELLS else np.inf
 
     def find(batches):
         table = np.frombuffer(levels, dtype=np.uint8)
         for some in _pieces(batches):
-            tokens, takes = first_shingles(*_lists(some.column("shingles")), table, 0, percent)
-            rows = some.select(["node", "n"]).take(pa.array(np.repeat(np.arange(len(takes)), takes)))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), *rows.columns], names=["token", "node", "n"])
+            sizes = some.column("n").to_numpy()
+            nodes = some.column("node").to_numpy()
+            few, many = np.flatnonzero(sizes * percent <= short * 100), np.flatnonzero(sizes > short)
+            if len(few):
+                tokens, takes = first_shingles(*_lists(some.column("shingles").take(pa.array(few))), table, percent)
+                yield pa.RecordBatch.from_pydict({"token": tokens.view(np.int64), "node": np.repeat(nodes[few], takes)})
+            if len(many):
+                tokens, owners = first_cells(*_lists(some.column("shingles").take(pa.array(many))), percent)
+                yield pa.RecordBatch.from_pydict({"token": tokens.view(np.int64), "node": nodes[many][owners]})
+
+    return sets.select("node", "n", "shingles").mapInArrow(find, "token long, node long")
 
-    return sets.select("node", "n", "shingles").mapInArrow(find, "token long, node long, n long")
+
+def _meetings(entries: DataFrame) -> DataFrame:
+    """``token, node, docs`` of the tokens that ``docs`` sets share, once for all tokens of the same sets."""
+    own = Window.partitionBy("token")
+    ends = entries.select("token", "node", F.min("node").over(own).alias("least"), F.max("node").over(own).alias("most"))
+    shared = ends.where("least < most").select("token", "node").distinct()
+    members = F.bit_xor(F.xxhash64("node")).over(own)
+    return shared.select(members.alias("token"), "node", F.count("*").over(own).alias("docs")).distinct()
 
 
 def _marks(sets: DataFrame) -> DataFrame:
-    """``node, marks``: the short sketch of every set."""
+    """``node, n, marks``: the size and short sketch of every set."""
 
     def find(batches):
         for some in _pieces(batches):
             bits = parity_sketches(*_lists(some.column("shingles")), np.full(some.num_rows, MARKS))
             ends = pa.array(np.arange(0, len(bits) + 1, MARKS, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([some.column("node"), pa.ListArray.from_arrays(ends, pa.array(bits))], names=["node", "marks"])
+            marks = pa.ListArray.from_arrays(ends, pa.array(bits))
+            yield pa.RecordBatch.from_arrays([some.column("node"), some.column("n"), marks], names=["node", "n", "marks"])
 
-    return sets.select("node", "n", "shingles").mapInArrow(find, "node long, marks array<long>").dropDuplicates(["node"])
+    return sets.select("node", "n", "shingles").mapInArrow(find, "node long, n long, marks array<long>").dropDuplicates(["node"])
 
 
-def _profiles(sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
-    """``node, firsts, sketch``: the first shingles under each further order, cut to 16 bits, and the sketch."""
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``node, n, sketch``: the size and long sketch of every set."""
 
     def find(batches):
-        table = np.frombuffer(levels, dtype=np.uint8)
         for some in _pieces(batches):
             flat, sizes = _lists(some.column("shingles"))
-            columns = [some.column("node"), some.column("n")]
-            for order in range(1, ORDERS):
-                tokens, takes = first_shingles(flat, sizes, table, order, percent)
-                ends = pa.array(np.append(0, np.cumsum(takes)).astype(np.int32))
-                columns.append(pa.ListArray.from_arrays(ends, pa.array((tokens & np.uint64(0xFFFF)).astype(np.uint16).view(np.int16))))
             words = sketch_words(sizes)
-            bits = parity_sketches(flat, sizes, words)
-            columns.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(words)).astype(np.int32)), pa.array(bits)))
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", *(f"first_{o}" for o in range(1, ORDERS)), "sketch"])
+            ends = pa.array(np.append(0, np.cumsum(words)).astype(np.int32))
+            sketch = pa.ListArray.from_arrays(ends, pa.array(parity_sketches(flat, sizes, words)))
+            yield pa.RecordBatch.from_arrays([some.column("node"), some.column("n"), sketch], names=["node", "n", "sketch"])
 
-    firsts = ", ".join(f"first_{o} array<short>" for o in range(1, ORDERS))
-    return sets.select("node", "n", "shingles").mapInArrow(find, f"node long, n long, {firsts}, sketch array<long>")
+    return sets.select("node", "n", "shingles").mapInArrow(find, "node long, n long, sketch array<long>")
 
 
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
@@ -212,12 +278,10 @@ def _both_sides(pairs: DataFrame, of_node: DataFrame) -> DataFrame:
     return pairs.join(left, F.col("a") == F.col("node_a")).join(right, F.col("b") == F.col("node_b"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, levels: bytes, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that meet under every order and are similar enough."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that are similar enough."""
     pairs = stored(pairs.distinct(), "set-pairs")
-    meet = _both_sides(pairs, stored(_profiles(_of_nodes(sets, pairs), levels, percent), "set-profiles"))
-    for order in range(1, ORDERS):
-        meet = meet.where(F.arrays_overlap(f"first_{order}_a", f"first_{order}_b"))
+    meet = _both_sides(pairs, stored(_sketches(_of_nodes(sets, pairs)), "set-sketches")).where(_sizes_fit(F.col("n_a"), F.col("n_b"), percent))
     unlike = _unlike(F.col("sketch_a"), F.col("sketch_b"))
     near = stored(meet.where(_within(unlike, F.col("n_a"), F.col("n_b"), percent)).select("a", "b"), "near-sets")
     both = _both_sides(near, _of_nodes(sets, near))
@@ -230,27 +294,22 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Sets without shingles are linked with nothing.
     """
-    levels = common_levels(sets)
-    entries = _entries(sets, levels, percent)
-    shared = stored(entries.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1"), "shared-shingles")
-    entries = stored(entries.join(shared, "token").distinct(), "set-entries")
-
-    a, b = (entries.select("token", "docs", F.col("node").alias(s), F.col("n").alias(f"n_{s}")) for s in "ab")
-    fits = _sizes_fit(F.col("n_a"), F.col("n_b"), percent)
-    few = a.where(F.col("docs") <= PAIRWISE).join(b.drop("docs"), "token").where("a < b").where(fits).select("a", "b")
+    entries = stored(_meetings(_entries(sets, common_levels(sets), percent)), "set-entries")
+    a, b = (entries.where(F.col("docs") <= PAIRWISE).select("token", F.col("node").alias(side)) for side in "ab")
+    few = a.join(b, "token").where("a < b").select("a", "b")
     large = entries.where(F.col("docs") > PAIRWISE)
     if large.isEmpty():
-        return connect(_linked(few, sets, levels, percent))
+        return connect(_linked(few, sets, percent))
     large = stored(large.join(_marks(sets), "node"), "crowded-entries")
-    # Shingles of a small group have the same hubs, so most of its pairs come up once; those of
-    # a large one have different hubs, so each document meets many others.
+    # Tokens of small groups have the same hubs, so most of their pairs come up once; those of
+    # large ones have different hubs, so each document meets many others.
     kind = F.pmod("token", F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("docs") / CROWD, F.lit(1))))).cast("long"))
     drawn = [F.min_by(F.struct("node", "n", "marks"), F.xxhash64("node", kind, F.lit(i))) for i in range(HUBS)]
     hubs = large.groupBy("token").agg(F.array(*drawn).alias("hubs")).select("token", F.explode("hubs").alias("hub"))
     own = F.struct("n", "marks")
     with_hubs = large.join(hubs, "token").where((F.col("node") != F.col("hub.node")) & _marks_fit(own, F.col("hub"), percent))
     first = with_hubs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
-    links = _linked(few.union(first), sets, levels, percent)
+    links = _linked(few.union(first), sets, percent)
 
     # Pairs that no chain of links connects yet: one of them is outside its group's main component.
     roots = stored(connect(links), "set-roots")
@@ -264,7 +323,7 @@ def link_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         .where(F.expr("a.root != b.root and (b.is_main or a.node < b.node)") & _marks_fit(*sides, percent))
         .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     )
-    return connect(links.union(_linked(open_pairs, sets, levels, percent)))
+    return connect(links.union(_linked(open_pairs, sets, percent)))
 
 
 def group_similar(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from revcast.llm import similar_sets
@@ -63,3 +64,33 @@ def test_empty_table_null_keys_and_repeated_rows(spark):
     found = sorted((r.n_shingles, r.doc_id or 0, r.component_id or 0) for r in similar_sets.group_similar(docs).collect())
     assert found == [(0, 0, 0), (2, 0, 4), (2, 4, 4), (2, 4, 4)]
     assert similar_sets.group_similar(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85, 95])
+def test_sets_at_the_limit_share_a_cell(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(2000):
+        a = int(draw.integers(similar_sets.SHORT + 1, 300))
+        b = int(draw.integers(a, a * 100 // percent + 1))
+        both = -(-percent * (a + b) // (100 + percent))  # the least intersection of similar sets
+        hashes = draw.integers(0, 1 << 64, a + b - both, dtype=np.uint64)
+        pair = [np.sort(hashes[:a]), np.sort(np.append(hashes[:both], hashes[a:]))]
+        contents, owners = similar_sets.first_cells(np.concatenate(pair), np.array([a, b]), percent)
+        assert np.intersect1d(contents[owners == 0], contents[owners == 1]).size
+
+
+def test_texts_with_only_single_shingles_in_common_do_not_meet(spark, monkeypatch):
+    random.seed(6)
+    texts = [" ".join(random.choice("abcdefghijkl") for _ in range(300)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    kept, stored = {}, similar_sets.stored
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        kept[purpose] = max(kept.get(purpose, 0), table.count())
+        return table
+
+    monkeypatch.setattr(similar_sets, "stored", counted)
+    found = similar_sets.group_similar(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(200)}
+    assert kept["set-entries"] < 10 * len(texts)
